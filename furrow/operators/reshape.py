@@ -48,13 +48,13 @@ def lookup(map_col: str, week: Column) -> Column:
 
 
 def header_values(df: DataFrame, column: str, order: Sequence[Column] | None = None) -> list:
-    """Distinct non-null values of a pivot column, in ``order``; at most ``MAX_WIDE_COLUMNS``.
+    """Non-null values of a pivot column, in ``order``; ``df`` holds each value once.
 
-    Only these headers reach the driver.  A wider result is refused with a
-    clear error: keep such data in its long form.
+    At most ``MAX_WIDE_COLUMNS`` headers reach the driver.  A wider result is
+    refused with a clear error: keep such data in its long form.
     """
-    vals = df.select(column).filter(F.col(column).isNotNull()).distinct()
-    rows = vals.orderBy(*(order or [F.col(column)])).limit(MAX_WIDE_COLUMNS + 1).collect()
+    keys = df.filter(F.col(column).isNotNull())
+    rows = keys.orderBy(*(order or [F.col(column)])).select(column).limit(MAX_WIDE_COLUMNS + 1).collect()
     if len(rows) > MAX_WIDE_COLUMNS:
         raise ValueError(f"{column} has more than {MAX_WIDE_COLUMNS} values; use the long layout")
     return [r[0] for r in rows]
