@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from furrow.operators.offers import stated_lines
 from furrow.operators.totals import totals_by
-from furrow.session import output_dir, shared_dir
+from furrow.session import output_dir
 from furrow.sources.tables import SCHEMAS
 
 TOTAL_COLUMNS = ("item", "season_week", "availability", "order_qty", "lines")
@@ -81,11 +81,12 @@ def offer_archive_stream(
 ) -> DataFrame:
     """Stream the offer archive under ``root`` into per-item, per-week totals.
 
-    The default checkpoint and output live in the session's shared folder, one
-    per source location, so a rerun over the same archive resumes its query.
+    The default checkpoint and output live in the job's output folder (see
+    ``furrow.session.output_dir``), one pair per source location, so a rerun
+    over the same archive resumes its query.
     """
     source = archive_source(root)
-    key = hashlib.sha1(source.encode()).hexdigest()[:16]
-    checkpoint = checkpoint or posixpath.join(shared_dir(spark), "furrow-streams", key)
-    out_dir = out_dir or posixpath.join(output_dir(spark, "offer_archive_stream"), key)
+    home = posixpath.join(output_dir(spark, "offer_archive_stream"), hashlib.sha1(source.encode()).hexdigest()[:16])
+    checkpoint = checkpoint or posixpath.join(home, "checkpoint")
+    out_dir = out_dir or posixpath.join(home, "totals")
     return run_archive_stream(spark, source, checkpoint, out_dir, max_files_per_trigger)
