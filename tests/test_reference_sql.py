@@ -1,0 +1,92 @@
+"""Every query against its reference SQL, run by DuckDB over the same tables."""
+
+from pathlib import Path
+
+import pytest
+
+import furrow
+from furrow.operators import calendar, lookups, offers, pricing, sales, shares, snapshots, totals
+from furrow.plans import history, jobs, series, supply
+from furrow.sources import sheets
+from furrow.streaming import archive
+from frames import compare, duck
+
+SQL = Path(furrow.__file__).parent
+
+CASES = {
+    "typed_scan": (sheets.typed_scan, "sources/typed_scan.sql"),
+    "scan_skip_columns": (sheets.scan_skip_columns, "sources/scan_skip_columns.sql"),
+    "scan_skip_rows": (sheets.scan_skip_rows, "sources/scan_skip_rows.sql"),
+    "offer_export_ingest": (jobs.offer_export_ingest, "sources/offer_rows.sql"),
+    "high_water_marks": (snapshots.high_water_marks, "operators/high_water_marks.sql"),
+    "snapshot_gate": (snapshots.snapshot_gate, "operators/snapshot_gate.sql"),
+    "current_snapshot": (snapshots.current_snapshot, "operators/current_snapshot.sql"),
+    "availability": (offers.line_availability, "operators/line_availability.sql"),
+    "stated_offers": (offers.stated_offers, "operators/stated_offers.sql"),
+    "positive_offers": (offers.positive_offers, "operators/positive_offers.sql"),
+    "priced_offers": (offers.priced_offers, "operators/priced_offers.sql"),
+    "offered_items": (offers.offered_items, "operators/offered_items.sql"),
+    "default_date_range": (offers.default_date_range, "operators/default_date_range.sql"),
+    "active_weeks": (calendar.active_weeks, "operators/active_weeks.sql"),
+    "week_date_lookup": (calendar.week_date_lookup, "operators/week_date_lookup.sql"),
+    "item_unit_lookup": (lookups.item_unit_lookup, "operators/item_unit_lookup.sql"),
+    "farm_tier_lookup": (lookups.farm_tier_lookup, "operators/farm_tier_lookup.sql"),
+    "farm_item_totals": (totals.farm_item_totals, "operators/farm_item_totals.sql"),
+    "item_week_totals": (totals.item_week_totals, "operators/item_week_totals.sql"),
+    "recorded_sales": (sales.recorded_sales, "operators/recorded_sales.sql"),
+    "complete_share_lines": (shares.complete_share_lines, "operators/complete_share_lines.sql"),
+    "group_members": (shares.group_members, "operators/group_members.sql"),
+    "share_members_join": (shares.share_members_join, "operators/share_members_join.sql"),
+    "share_rollup": (shares.share_rollup, "operators/share_rollup.sql"),
+    "catalog_share_pairs": (shares.catalog_share_pairs, "operators/catalog_share_pairs.sql"),
+    "all_groups_scaffold": (shares.all_groups_scaffold, "operators/all_groups_scaffold.sql"),
+    "week_group_scaffold": (shares.week_group_scaffold, "operators/week_group_scaffold.sql"),
+    "cost_quartiles": (pricing.cost_quartiles, "operators/cost_quartiles.sql"),
+    "item_card": (pricing.item_card, "operators/item_card.sql"),
+    "item_card_text": (pricing.item_card_text, "operators/item_card_text.sql"),
+    "price_distribution": (pricing.price_distribution, "operators/price_distribution.sql"),
+    "price_distribution_text": (pricing.price_distribution_text, "operators/price_distribution_text.sql"),
+    "price_histogram": (pricing.price_histogram, "operators/price_histogram.sql"),
+    "available_matrix": (supply.available_matrix, "plans/available_matrix.sql"),
+    "ordered_matrix": (supply.ordered_matrix, "plans/ordered_matrix.sql"),
+    "order_rate_matrix": (supply.order_rate_matrix, "plans/order_rate_matrix.sql"),
+    "matrix_farm_totals": (supply.matrix_farm_totals, "plans/matrix_farm_totals.sql"),
+    "plain_matrix": (supply.plain_matrix, "plans/plain_matrix.sql"),
+    "bounds_matrix": (supply.bounds_matrix, "plans/bounds_matrix.sql"),
+    "weekly_series": (series.weekly_series, "plans/weekly_series.sql"),
+    "plain_series": (series.plain_series, "plans/plain_series.sql"),
+    "bounds_series": (series.bounds_series, "plans/bounds_series.sql"),
+    "item_trend": (series.item_trend, "plans/item_trend.sql"),
+    "combined_trend": (series.combined_trend, "plans/combined_trend.sql"),
+    "season_series": (series.season_series, "plans/season_series.sql"),
+    "as_of_replay": (series.as_of_replay, "plans/as_of_replay.sql"),
+    "produce_items": (history.produce_items, "plans/produce_items.sql"),
+    "item_slugs": (history.item_slugs, "plans/item_slugs.sql"),
+    "sales_history": (history.sales_history, "plans/sales_history.sql"),
+    "share_history": (history.share_history, "plans/share_history.sql"),
+    "single_item_card": (history.single_item_card, "plans/single_item_card.sql"),
+    "single_item_prices": (history.single_item_prices, "plans/single_item_prices.sql"),
+    "single_item_sales": (history.single_item_sales, "plans/single_item_sales.sql"),
+    "single_item_shares": (history.single_item_shares, "plans/single_item_shares.sql"),
+    "dashboard_refresh": (jobs.dashboard_refresh, "plans/weekly_series.sql"),
+    "farm_matrix_report": (jobs.farm_matrix_report, "plans/farm_matrix_report.sql"),
+    "trend_report": (jobs.trend_report, "plans/trend_report.sql"),
+    "item_report": (jobs.item_report, "operators/item_card.sql"),
+    "legacy_availability_refresh": (jobs.legacy_availability_refresh, "plans/plain_series.sql"),
+    "legacy_item_deepdive": (jobs.legacy_item_deepdive, "plans/single_item_card.sql"),
+    "offer_archive_stream": (archive.offer_archive_stream, "streaming/archive_totals.sql"),
+}
+
+
+@pytest.fixture(scope="module", params=["odd", "sf0.001"])
+def tables(request, data_dir):
+    root = f"{data_dir}/{request.param}"
+    return root, duck(root)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, tables, name):
+    root, con = tables
+    fn, sql = CASES[name]
+    diffs = compare(fn(spark, root), con, (SQL / sql).read_text())
+    assert not diffs, "\n".join(diffs)
