@@ -25,10 +25,28 @@ CARD_NAMES = ("Category", "Per", "Note", "Average Cost", "75th % Cost", "50th %
 DEFAULT_ITEM = "Lettuce - Salad Mix"
 
 
+# Exact type of cost sums: ten decimals, far more than any price carries.
+COST_SUM_TYPE = "decimal(24,10)"
+
+
 def price_counts(t: HubTables, items: Items = None) -> DataFrame:
-    """Number of priced lines per (item, cost), costs compared unrounded."""
+    """Number of priced lines per (item, cost), costs compared unrounded, and their exact sum."""
     lines = keep_items(priced_lines(t.farm_produce).select("item", "cost"), items)
-    return lines.groupBy("item", "cost").agg(F.count(F.lit(1)).alias("count"))
+    return lines.groupBy("item", "cost").agg(
+        F.count(F.lit(1)).alias("count"),
+        F.sum(F.col("cost").cast(COST_SUM_TYPE)).alias("cost_total"),
+    )
+
+
+def exact_mean(total, n):
+    """Mean from an exact decimal total: the total rounded once to a double, then divided.
+
+    A double sum would depend on the order Spark adds the partitions in, and a
+    mean that lands on a cent boundary would then print differently from run
+    to run.  The decimal goes through its text form, whose parse to double is
+    correctly rounded.
+    """
+    return total.cast("string").cast("double") / n
 
 
 def price_stats(counts: DataFrame) -> DataFrame:
@@ -37,7 +55,7 @@ def price_stats(counts: DataFrame) -> DataFrame:
     qs = F.percentile(F.col("cost"), [0.75, 0.5, 0.25], F.col("count"))
     stats = counts.groupBy("item").agg(
         n.alias("lines"),
-        (F.sum(F.col("cost") * F.col("count")) / n).alias("avg_cost"),
+        exact_mean(F.sum("cost_total"), n).alias("avg_cost"),
         qs.alias("qs"),
         F.max("cost").alias("max_cost"),
     )
