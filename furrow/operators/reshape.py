@@ -80,3 +80,15 @@ def pivot_wide(
         *[F.col(f"`{c}`") for c in index],
         *[F.coalesce(F.col(f"`{n}`"), F.lit(fill)).alias(n) for n in names],
     )
+
+
+def wide_from_map(keyed: DataFrame, index: Sequence[str], headers: Sequence[str], cell, fill) -> DataFrame:
+    """Wide layout straight from a week-keyed map: one column per header, no pivot, no shuffle.
+
+    ``cell`` turns the map's entry for a header (a column, null when absent)
+    into the cell value; missing cells become ``fill``.
+    """
+    if len(headers) > MAX_WIDE_COLUMNS:
+        raise ValueError(f"more than {MAX_WIDE_COLUMNS} columns; use the long layout")
+    cols = [F.coalesce(cell(lookup("by_week", F.lit(h))), F.lit(fill)).alias(str(h)) for h in headers]
+    return keyed.select(*[F.col(c) for c in index], *cols)

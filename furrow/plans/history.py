@@ -45,37 +45,52 @@ def item_slugs(spark: SparkSession, root: str) -> DataFrame:
     return slugged.select("item", "slug", F.count("item").over(Window.partitionBy("slug")).alias("shared"))
 
 
-def sales_frame(t: HubTables, items: Items = None) -> DataFrame:
-    """Chosen catalog items x active weeks with each distinct recorded sold text, or null."""
+def sales_keyed(t: HubTables, items: Items = None) -> DataFrame:
+    """One row per chosen catalog item with a map from week to its distinct recorded sold texts."""
     chosen = chosen_catalog_items(t, items)
     sold = week_lists(recorded(t).join(chosen, "item", "left_semi"), ["item"], "season_week", "sold")
-    keyed = chosen.join(sold, "item", "left")
-    dense = expand_over(keyed, axis(active_week_names(t), "season_week"))
+    return chosen.join(sold, "item", "left").select("item", item_slug("item").alias("slug"), "by_week")
+
+
+def sales_dense(keyed: DataFrame, weeks) -> DataFrame:
+    """Long sales history: each item x week of ``weeks``, one row per sold text or one null row."""
+    dense = expand_over(keyed, weeks)
     return dense.select(
-        "item",
-        item_slug("item").alias("slug"),
-        "season_week",
-        F.explode_outer(lookup("by_week", F.col("season_week"))).alias("sold"),
+        "item", "slug", "season_week", F.explode_outer(lookup("by_week", F.col("season_week"))).alias("sold")
     )
 
 
+def sales_frame(t: HubTables, items: Items = None) -> DataFrame:
+    """Chosen catalog items x active weeks with each distinct recorded sold text, or null."""
+    return sales_dense(sales_keyed(t, items), axis(active_week_names(t), "season_week"))
+
+
 def sales_history(spark: SparkSession, root: str, items: Items = None) -> DataFrame:
     """Store purchase history of chosen catalog items in every active delivery week."""
     return sales_frame(HubTables(spark, root), items)
 
 
-def share_frame(t: HubTables, items: Items = None) -> DataFrame:
-    """Current groups x their chosen items x active weeks, with members served and labels."""
+def share_keyed(t: HubTables, items: Items = None) -> DataFrame:
+    """Current groups with each chosen item they received (or none), and a week-keyed map of rollups."""
     chosen = chosen_catalog_items(t, items)
     lines = complete_lines(t).join(chosen, "item", "left_semi")
     roll = rolled_up(lines_with_members(lines, t), "season_week", "item", "group_id")
     maps = week_map(roll, ["group_id", "item"], "season_week", list(SHARE_VALUES))
-    keyed = groups_scaffold(t, items).join(maps, ["group_id", "item"], "left")
-    dense = expand_over(keyed, axis(active_week_names(t), "season_week"))
+    return groups_scaffold(t, items).join(maps, ["group_id", "item"], "left")
+
+
+def share_dense(keyed: DataFrame, weeks) -> DataFrame:
+    """Long share history: each (group, item) x week of ``weeks``."""
+    dense = expand_over(keyed, weeks)
     found = lookup("by_week", F.col("season_week"))
     return dense.select("group_id", "item", "season_week", *[found[v].alias(v) for v in SHARE_VALUES])
 
 
+def share_frame(t: HubTables, items: Items = None) -> DataFrame:
+    """Current groups x their chosen items x active weeks, with members served and labels."""
+    return share_dense(share_keyed(t, items), axis(active_week_names(t), "season_week"))
+
+
 def share_history(spark: SparkSession, root: str, items: Items = None) -> DataFrame:
     """Which current share groups received chosen items, per active week."""
     return share_frame(HubTables(spark, root), items)

@@ -28,7 +28,7 @@ from furrow.operators.pricing import (
     distribution_text,
     price_counts,
 )
-from furrow.operators.reshape import header_values, pivot_wide
+from furrow.operators.reshape import header_values, pivot_wide, wide_from_map
 from furrow.operators.shares import chosen_catalog_items
 from furrow.operators.snapshots import check_snapshots, current_rows
 from furrow.plans import history, supply
@@ -131,11 +131,14 @@ def item_report(spark: SparkSession, root: str, items: Items = None, out_dir: st
     chosen = items if items is not None else chosen_catalog_items(t)
     dist = spark.read.parquet(write(distribution(distribution_items(t, chosen)), posixpath.join(base, "price_distribution")))
     write(distribution_text(dist), posixpath.join(base, "price_distribution_text"))
-    sales = spark.read.parquet(write(history.sales_frame(t, items), posixpath.join(base, "sales_history")))
-    shares = spark.read.parquet(write(history.share_frame(t, items), posixpath.join(base, "share_history")))
     weeks = _weeks_newest_first(t)
-    write(pivot_wide(sales, ["item", "slug"], "season_week", "sold", weeks, fill=""), posixpath.join(base, "wide_sales"))
-    write(pivot_wide(shares, ["group_id", "item"], "season_week", "label", weeks, fill=""),
+    axis_weeks = F.array(*[F.struct(F.lit(w).alias("season_week")) for w in weeks])
+    sales = spark.read.parquet(write(history.sales_keyed(t, items), posixpath.join(base, "sales_by_week")))
+    write(history.sales_dense(sales, axis_weeks), posixpath.join(base, "sales_history"))
+    write(wide_from_map(sales, ["item", "slug"], weeks, F.array_max, ""), posixpath.join(base, "wide_sales"))
+    shares = spark.read.parquet(write(history.share_keyed(t, items), posixpath.join(base, "shares_by_week")))
+    write(history.share_dense(shares, axis_weeks), posixpath.join(base, "share_history"))
+    write(wide_from_map(shares, ["group_id", "item"], weeks, lambda c: c["label"], ""),
           posixpath.join(base, "wide_shares"))
     return card
 

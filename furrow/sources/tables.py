@@ -75,7 +75,9 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read table ``name`` from ``path`` with its fixed column types, extra columns ignored."""
     schema = SCHEMAS[name]
-    df = spark.read.parquet(path)
+    # Passing the schema skips footer-based schema inference on the driver; columns
+    # are matched by name, so extra columns in the files are never read.
+    df = spark.read.schema(schema).parquet(path)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
