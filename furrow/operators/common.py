@@ -9,6 +9,20 @@ from pyspark.sql import functions as F
 
 Items = Sequence[str] | DataFrame | None
 
+# Most rows a dimension table may have to be broadcast to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when a count shows at most ``max_rows`` rows.
+
+    The count stops at ``max_rows + 1``.  A larger table is returned
+    unmarked, and Spark then picks the join (a shuffle join, or a broadcast
+    that adaptive execution proves small at run time).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where a null key matches a null key.

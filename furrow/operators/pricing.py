@@ -75,8 +75,11 @@ def cost_quartiles(spark: SparkSession, root: str) -> DataFrame:
     return price_stats(price_counts(HubTables(spark, root)))
 
 
-def card_rows(t: HubTables, items: Items = None) -> DataFrame:
-    """Current catalog rows of the chosen items with all-history price statistics."""
+def card_rows(t: HubTables, items: Items = None, counts: DataFrame | None = None) -> DataFrame:
+    """Current catalog rows of the chosen items with all-history price statistics.
+
+    ``counts`` may supply already computed (item, cost) counts covering the items.
+    """
     catalog = keep_items(current_rows(t, "master_item_list"), items).select(
         "item",
         "category",
@@ -84,7 +87,8 @@ def card_rows(t: HubTables, items: Items = None) -> DataFrame:
         note_or_placeholder("farmer_dashboard_notes").alias("note"),
     )
     chosen = catalog.select("item").distinct()
-    stats = price_stats(price_counts(t, chosen)).select("item", "avg_cost", "p75", "p50", "p25")
+    counts = price_counts(t, chosen) if counts is None else counts.join(chosen, "item", "left_semi")
+    stats = price_stats(counts).select("item", "avg_cost", "p75", "p50", "p25")
     return catalog.join(stats, "item", "left")
 
 

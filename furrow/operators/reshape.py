@@ -17,18 +17,19 @@ from pyspark.sql import functions as F
 MAX_WIDE_COLUMNS = 10_000
 
 
+def week_entries(week: str, values: Sequence[str]) -> Column:
+    """Map entry (week -> struct of ``values``); null, and so skipped by ``collect_list``, for a null week."""
+    return F.when(F.col(week).isNotNull(), F.struct(F.col(week), F.struct(*[F.col(v) for v in values])))
+
+
 def week_map(facts: DataFrame, keys: Sequence[str], week: str, values: Sequence[str], name: str = "by_week") -> DataFrame:
     """One row per key: a map from week to the struct of ``values``.
 
-    ``facts`` must hold at most one row per (keys, week); rows with a null
-    week are left out, since they match no calendar week.
+    ``facts`` must hold at most one row per (keys, week).  Rows with a null
+    week match no calendar week and add no entry, but their key still gets a
+    (possibly empty) map.
     """
-    entry = F.struct(F.col(week), F.struct(*[F.col(v) for v in values]))
-    return (
-        facts.filter(F.col(week).isNotNull())
-        .groupBy(*keys)
-        .agg(F.map_from_entries(F.collect_list(entry)).alias(name))
-    )
+    return facts.groupBy(*keys).agg(F.map_from_entries(F.collect_list(week_entries(week, values))).alias(name))
 
 
 def week_lists(facts: DataFrame, keys: Sequence[str], week: str, value: str, name: str = "by_week") -> DataFrame:

@@ -24,7 +24,6 @@ from furrow.operators.pricing import (
     card_rows,
     card_text,
     distribution,
-    distribution_items,
     distribution_text,
     price_counts,
 )
@@ -32,7 +31,7 @@ from furrow.operators.reshape import header_values, pivot_wide, wide_from_map
 from furrow.operators.shares import chosen_catalog_items
 from furrow.operators.snapshots import check_snapshots, current_rows
 from furrow.plans import history, supply
-from furrow.plans.series import combined_frame, plain_frame, trend_frame, weekly_frame
+from furrow.plans.series import combined_rows, item_trend_rows, plain_frame, trend_input, weekly_frame
 from furrow.session import output_dir
 from furrow.sources.sheets import offer_rows
 from furrow.sources.tables import DATED_LISTS, HubTables
@@ -68,8 +67,9 @@ def dashboard_refresh(spark: SparkSession, root: str, out_dir: str | None = None
     base = _base(spark, "dashboard_refresh", out_dir, t)
     for name in DATED_LISTS:
         write(current_rows(t, name), posixpath.join(base, f"current_{name}"))
-    write(stated_lines(t.farm_produce), posixpath.join(base, "stated_offers"))
-    path = write(weekly_frame(t), posixpath.join(base, "weekly_series"))
+    stated = write(stated_lines(t.farm_produce), posixpath.join(base, "stated_offers"))
+    # Positive offers are stated offers too, so the series needs only the written stated lines.
+    path = write(weekly_frame(t.with_offers(stated)), posixpath.join(base, "weekly_series"))
     return spark.read.parquet(path)
 
 
@@ -80,7 +80,7 @@ def farm_matrix_report(
     t = HubTables(spark, root)
     check_snapshots(t)
     base = _base(spark, "farm_matrix_report", out_dir, t)
-    cells = supply.farm_cells(t, start, end, items)
+    cells = spark.read.parquet(write(supply.farm_cells(t, start, end, items), posixpath.join(base, "cells")))
     parts = [
         ("available", supply.available_cells(cells, t)),
         ("ordered", supply.ordered_cells(cells, t)),
@@ -108,10 +108,10 @@ def trend_report(
     t = HubTables(spark, root)
     check_snapshots(t)
     base = _base(spark, "trend_report", out_dir, t)
-    per_item = spark.read.parquet(write(trend_frame(t, items, start, end, grain), posixpath.join(base, "item_trend")))
-    combined = spark.read.parquet(
-        write(combined_frame(t, items, start, end, grain), posixpath.join(base, "combined_trend"))
-    )
+    rows, start_col = trend_input(t, items, start, end, grain)
+    weekly = spark.read.parquet(write(rows, posixpath.join(base, "trend_input")))
+    per_item = spark.read.parquet(write(item_trend_rows(weekly, start_col, grain), posixpath.join(base, "item_trend")))
+    combined = spark.read.parquet(write(combined_rows(weekly), posixpath.join(base, "combined_trend")))
     cols = ("date", "item", "per", "availability", "order_qty", "ratio")
     a = per_item.select(F.lit("item").alias("scope"), *cols)
     b = combined.select(
@@ -126,10 +126,12 @@ def item_report(spark: SparkSession, root: str, items: Items = None, out_dir: st
     t = HubTables(spark, root)
     check_snapshots(t)
     base = _base(spark, "item_report", out_dir, t)
-    card = spark.read.parquet(write(card_rows(t, items).select(*CARD_COLUMNS), posixpath.join(base, "item_card")))
-    write(card_text(card), posixpath.join(base, "item_card_text"))
     chosen = items if items is not None else chosen_catalog_items(t)
-    dist = spark.read.parquet(write(distribution(distribution_items(t, chosen)), posixpath.join(base, "price_distribution")))
+    counts = spark.read.parquet(write(price_counts(t, chosen), posixpath.join(base, "price_counts")))
+    card = card_rows(t, items, counts).select(*CARD_COLUMNS)
+    card = spark.read.parquet(write(card, posixpath.join(base, "item_card")))
+    write(card_text(card), posixpath.join(base, "item_card_text"))
+    dist = spark.read.parquet(write(distribution(counts), posixpath.join(base, "price_distribution")))
     write(distribution_text(dist), posixpath.join(base, "price_distribution_text"))
     weeks = _weeks_newest_first(t)
     axis_weeks = F.array(*[F.struct(F.lit(w).alias("season_week")) for w in weeks])

@@ -27,7 +27,7 @@ from furrow.operators.calendar import active_week_dates
 from furrow.operators.common import Items, axis, expand_over, keep_items
 from furrow.operators.lookups import with_units
 from furrow.operators.offers import earliest_stated_date, stated_lines
-from furrow.operators.reshape import lookup, week_map
+from furrow.operators.reshape import lookup, week_entries, week_map
 from furrow.operators.snapshots import SnapshotMismatchError
 from furrow.sources.tables import DATED_LISTS, HubTables
 
@@ -67,27 +67,33 @@ def week_axis(t: HubTables, start=None, end=None) -> Column:
     return axis(weeks, "season_week", "date")
 
 
-def densify(t: HubTables, items: DataFrame, facts: DataFrame, values: dict[str, float], weeks: Column) -> DataFrame:
-    """Every item x unit x week of ``weeks``, with ``values`` looked up from ``facts``.
+def expand_items(t: HubTables, keyed: DataFrame, values: dict[str, float], weeks: Column) -> DataFrame:
+    """Every keyed item x unit x week of ``weeks``, with ``values`` looked up in its week map.
 
-    ``facts`` holds at most one row per (item, season_week); a missing value
-    (no row, or a null total) becomes its default.
+    ``keyed`` holds one row per item with its ``by_week`` map; a week with no
+    entry, or a null total, takes the value's default.
     """
-    maps = week_map(facts, ["item"], "season_week", list(values))
-    keyed = with_units(items, t).join(maps, "item", "left")
-    dense = expand_over(keyed, weeks)
+    dense = expand_over(with_units(keyed, t), weeks)
     found = lookup("by_week", F.col("season_week"))
     cols = [F.coalesce(found[v], F.lit(d)).alias(v) for v, d in values.items()]
     return dense.select("season_week", "date", "item", "per", *cols)
 
 
 def weekly_frame(t: HubTables, items: Items = None, start=None, end=None) -> DataFrame:
-    """The dense weekly series of offered items, cut to ``items`` and [start, end]."""
-    totals = week_item_totals(t.farm_produce)
-    offered = totals.filter(F.col("positive") & F.col("item").isNotNull()).select("item").distinct()
-    facts = totals.filter(F.col("stated") > 0).select("item", "season_week", "availability", "order_qty")
+    """The dense weekly series of offered items, cut to ``items`` and [start, end].
+
+    The archive is read once: per (item, week) totals, then per item the
+    'offered' flag and the week map in a single aggregate.
+    """
+    totals = week_item_totals(t.farm_produce).filter(F.col("item").isNotNull())
+    stated = totals.withColumn("season_week", F.when(F.col("stated") > 0, F.col("season_week")))
+    per_item = stated.groupBy("item").agg(
+        F.max("positive").alias("offered"),
+        F.map_from_entries(F.collect_list(week_entries("season_week", ["availability", "order_qty"]))).alias("by_week"),
+    )
+    keyed = keep_items(per_item.filter(F.col("offered")).select("item", "by_week"), items)
     values = {"availability": 0.0, "order_qty": 0.0}
-    return densify(t, keep_items(offered, items), facts, values, week_axis(t, start, end))
+    return expand_items(t, keyed, values, week_axis(t, start, end))
 
 
 def weekly_series(spark: SparkSession, root: str) -> DataFrame:
@@ -95,18 +101,19 @@ def weekly_series(spark: SparkSession, root: str) -> DataFrame:
     return weekly_frame(HubTables(spark, root))
 
 
-def stated_item_names(t: HubTables) -> DataFrame:
-    """Distinct non-null items with any stated offer, zero offers included."""
-    return stated_lines(t.farm_produce).select("item").filter(F.col("item").isNotNull()).distinct()
+def stated_week_maps(t: HubTables, availability_total: Column) -> DataFrame:
+    """Per item with any stated offer (zeros included): a week map of ``availability_total``."""
+    lines = stated_lines(t.farm_produce).filter(F.col("item").isNotNull())
+    facts = lines.groupBy("item", "season_week").agg(availability_total.alias("availability"))
+    return week_map(facts, ["item"], "season_week", ["availability"])
 
 
 def plain_frame(t: HubTables, items: Items = None, start=None, end=None) -> DataFrame:
     """Older series: items with any stated offer, availability only."""
     start = earliest_stated_date(t) if start is None else start
     end = t.as_of if end is None else end
-    facts = stated_lines(t.farm_produce).groupBy("item", "season_week").agg(F.sum("availability").alias("availability"))
-    names = keep_items(stated_item_names(t), items)
-    return densify(t, names, facts, {"availability": 0.0}, week_axis(t, start, end))
+    keyed = keep_items(stated_week_maps(t, F.sum("availability")), items)
+    return expand_items(t, keyed, {"availability": 0.0}, week_axis(t, start, end))
 
 
 def plain_series(spark: SparkSession, root: str, items: Items = None, start=None, end=None) -> DataFrame:
@@ -119,18 +126,13 @@ def bounds_series(spark: SparkSession, root: str, items: Items = None, start=Non
     t = HubTables(spark, root)
     start = earliest_stated_date(t) if start is None else start
     end = t.as_of if end is None else end
-    lo = strict_sum("av_min")
-    hi = strict_sum("av_max")
-    facts = (
-        stated_lines(t.farm_produce)
-        .groupBy("item", "season_week")
-        .agg(F.coalesce(hi, lo, F.lit(0.0)).alias("availability"))
-    )
-    names = keep_items(stated_item_names(t), items)
-    return densify(t, names, facts, {"availability": 0.0}, week_axis(t, start, end))
+    total = F.coalesce(strict_sum("av_max"), strict_sum("av_min"), F.lit(0.0))
+    keyed = keep_items(stated_week_maps(t, total), items)
+    return expand_items(t, keyed, {"availability": 0.0}, week_axis(t, start, end))
 
 
 def trend_input(t: HubTables, items: Items, start, end, grain: str) -> tuple[DataFrame, Column]:
+    """Weekly-series rows cut to the items and range, dates floored to months for 'month'."""
     if grain not in ("week", "month"):
         raise ValueError("grain must be 'week' or 'month'")
     start_col = earliest_stated_date(t) if start is None else F.lit(start)
@@ -145,9 +147,8 @@ def with_ratio(df: DataFrame) -> DataFrame:
     return df.withColumn("ratio", order_ratio("order_qty", "availability"))
 
 
-def trend_frame(t: HubTables, items: Items = None, start=None, end=None, grain: str = "week") -> DataFrame:
-    """Per-item trend: sums per (date, item, per); monthly buckets starting before ``start`` vanish."""
-    rows, start_col = trend_input(t, items, start, end, grain)
+def item_trend_rows(rows: DataFrame, start_col: Column, grain: str) -> DataFrame:
+    """Per (date, item, per) sums of trend input rows; monthly buckets starting before ``start`` vanish."""
     if grain == "month":
         rows = rows.filter(F.col("date") >= start_col)
     sums = rows.groupBy("date", "item", "per").agg(
@@ -156,13 +157,24 @@ def trend_frame(t: HubTables, items: Items = None, start=None, end=None, grain:
     return with_ratio(sums).select("date", "item", "per", "availability", "order_qty", "ratio")
 
 
-def combined_frame(t: HubTables, items: Items = None, start=None, end=None, grain: str = "week") -> DataFrame:
-    """Combined trend: sums per date across the chosen items, whatever their units."""
-    rows, _ = trend_input(t, items, start, end, grain)
+def combined_rows(rows: DataFrame) -> DataFrame:
+    """Per-date sums of trend input rows across items, whatever their units."""
     sums = rows.groupBy("date").agg(F.sum("availability").alias("availability"), F.sum("order_qty").alias("order_qty"))
     return with_ratio(sums).select("date", "availability", "order_qty", "ratio")
 
 
+def trend_frame(t: HubTables, items: Items = None, start=None, end=None, grain: str = "week") -> DataFrame:
+    """Per-item trend of the chosen items and dates."""
+    rows, start_col = trend_input(t, items, start, end, grain)
+    return item_trend_rows(rows, start_col, grain)
+
+
+def combined_frame(t: HubTables, items: Items = None, start=None, end=None, grain: str = "week") -> DataFrame:
+    """Combined trend: sums per date across the chosen items."""
+    rows, _ = trend_input(t, items, start, end, grain)
+    return combined_rows(rows)
+
+
 def item_trend(spark: SparkSession, root: str, items: Items = None, start=None, end=None, grain: str = "week") -> DataFrame:
     """Per-item weekly or monthly availability, orders and order ratio."""
     return trend_frame(HubTables(spark, root), items, start, end, grain)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.expressions import order_ratio, round2, strict_sum, whole_number
 from furrow.operators.calendar import calendar_week_dates
-from furrow.operators.common import Items, keep_items
+from furrow.operators.common import Items, broadcast_if_small, keep_items
 from furrow.operators.lookups import with_tiers
 from furrow.operators.offers import stated_lines
 from furrow.sources.tables import HubTables
@@ -121,7 +121,7 @@ def plain_cells(t: HubTables, start=None, end=None, items: Items = None) -> Data
     if items is not None and not isinstance(items, DataFrame) and len(list(items)) == 0:
         items = None
     weekly = keep_items(weekly, items)
-    dated = weekly.join(calendar_week_dates(t), "season_week", "left")
+    dated = weekly.join(broadcast_if_small(calendar_week_dates(t)), "season_week", "left")
     kept = in_range(dated, "cal_date", start, end)
     return kept.groupBy("item", "farm").agg(F.sum("availability").alias("value"))
 

@@ -146,6 +146,13 @@ class HubTables:
             self._as_of = self.farm_produce.agg(F.max("archive_date")).first()[0]
         return self._as_of
 
+    def with_offers(self, path: str) -> "HubTables":
+        """The same tables, with offer lines read from ``path`` and the as-of date kept."""
+        other = HubTables(self.spark, self.root, {**self.paths, "farm_produce": path})
+        other._as_of = self.as_of
+        other._archived_by = self._archived_by
+        return other
+
     def as_archived_on(self, as_of: dt.date) -> "HubTables":
         """The tables as they stood on ``as_of``: only offers archived by then count."""
         other = HubTables(self.spark, self.root, self.paths)

@@ -72,3 +72,9 @@ def test_repartitioned_input_changes_nothing(spark, root, scratch):
     a = sorted(map(tuple, supply.available_cells(supply.farm_cells(base), base).collect()), key=str)
     b = sorted(map(tuple, supply.available_cells(supply.farm_cells(moved), moved).collect()), key=str)
     assert a == b
+
+
+def test_weekly_series_reads_the_archive_once(spark, root):
+    scans = [line for line in plan(series.weekly_series(spark, root)).splitlines()
+             if line.startswith("Location:") and "farm_produce" in line]
+    assert len(scans) == 1
