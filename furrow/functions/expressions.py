@@ -164,6 +164,14 @@ def month_start(d: ColumnOrName = "date") -> Column:
     return F.trunc(_col(d), "month")
 
 
+def cell_band(value: ColumnOrName, cut: float = 1.0) -> Column:
+    """Display band of a matrix cell: '<= 1' for empty or token cells, '> 1' for real quantities."""
+    v = _col(value)
+    return F.when(v.isNull(), F.lit(None).cast("string")).when(v <= cut, F.lit(f"<= {cut:g}")).otherwise(
+        F.lit(f"> {cut:g}")
+    )
+
+
 def blank_to_null(c: ColumnOrName) -> Column:
     """Trim leading and trailing white space; an empty result becomes null."""
     t = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
@@ -208,6 +216,7 @@ __all__ = [
     "TIER_MARKS",
     "availability",
     "blank_to_null",
+    "cell_band",
     "farm_label",
     "is_positive_offer",
     "item_slug",

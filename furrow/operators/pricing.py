@@ -70,6 +70,17 @@ def price_stats(counts: DataFrame) -> DataFrame:
     )
 
 
+def item_price_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Priced offer lines per item and unrounded cost, over all history."""
+    return price_counts(HubTables(spark, root)).select("item", "cost", "count")
+
+
+def item_price_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Priced offer lines and highest cost per item, over all history."""
+    counts = price_counts(HubTables(spark, root))
+    return counts.groupBy("item").agg(F.sum("count").alias("lines"), F.max("cost").alias("max_cost"))
+
+
 def cost_quartiles(spark: SparkSession, root: str) -> DataFrame:
     """Price statistics for every offered item over priced offers of all history."""
     return price_stats(price_counts(HubTables(spark, root)))

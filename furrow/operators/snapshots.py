@@ -93,3 +93,17 @@ def current_rows(t: HubTables, name: str) -> DataFrame:
 def current_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The current item catalog: rows dated exactly the offers' latest archive date."""
     return current_rows(HubTables(spark, root), "master_item_list")
+
+
+def table_preview(t: HubTables, name: str, n: int = 6) -> DataFrame:
+    """The first ``n`` rows of a table in ascending order of all its columns (nulls last).
+
+    A quick look at a table; Spark keeps only a top-``n`` per task before merging.
+    """
+    df = t.table(name)
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in df.columns]).limit(n)
+
+
+def offer_preview(spark: SparkSession, root: str, n: int = 6) -> DataFrame:
+    """The first six offer lines, a quick look at the archive."""
+    return table_preview(HubTables(spark, root), "farm_produce", n)

@@ -15,7 +15,7 @@ from furrow.functions.expressions import PRODUCE_CATEGORIES, item_slug, legacy_s
 from furrow.operators.calendar import active_week_names
 from furrow.operators.common import Items, axis, byte_rank, expand_over, keep_items, null_safe_join
 from furrow.operators.pricing import DEFAULT_ITEM, card_rows, card_text, distribution, distribution_text, price_counts
-from furrow.operators.reshape import lookup, week_lists, week_map
+from furrow.operators.reshape import header_values, lookup, week_lists, week_map, wide_from_map
 from furrow.operators.sales import recorded
 from furrow.operators.shares import (
     chosen_catalog_items,
@@ -70,6 +70,16 @@ def sales_history(spark: SparkSession, root: str, items: Items = None) -> DataFr
     return sales_frame(HubTables(spark, root), items)
 
 
+def sales_history_wide(spark: SparkSession, root: str, items: Items = None) -> DataFrame:
+    """The store history as displayed: one row per item, one column per active week, newest first.
+
+    Each cell shows the item's sold text that week (the greater of two), or ''.
+    """
+    t = HubTables(spark, root)
+    weeks = header_values(active_week_names(t), "season_week", [F.col("season_week").desc()])
+    return wide_from_map(sales_keyed(t, items), ["item", "slug"], weeks, F.array_max, "")
+
+
 def share_keyed(t: HubTables, items: Items = None) -> DataFrame:
     """Current groups with each chosen item they received (or none), and a week-keyed map of rollups."""
     chosen = chosen_catalog_items(t, items)

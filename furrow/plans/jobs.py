@@ -27,7 +27,7 @@ from furrow.operators.pricing import (
     distribution_text,
     price_counts,
 )
-from furrow.operators.reshape import header_values, pivot_wide, wide_from_map
+from furrow.operators.reshape import header_values, wide_from_map
 from furrow.operators.shares import chosen_catalog_items
 from furrow.operators.snapshots import check_snapshots, current_rows
 from furrow.plans import history, supply
@@ -50,12 +50,6 @@ def write(df: DataFrame, path: str) -> str:
     return path
 
 
-def farm_headers(matrix: DataFrame) -> list[str]:
-    """Wide-matrix column names: farm labels ordered by unmarked farm name (capped, see ``header_values``)."""
-    pairs = matrix.filter(F.col("farm_label").isNotNull()).groupBy("farm_label").agg(F.min("farm").alias("farm"))
-    return header_values(pairs, "farm_label", [F.col("farm"), F.col("farm_label")])
-
-
 def _weeks_newest_first(t: HubTables) -> list[str]:
     return header_values(active_week_names(t), "season_week", [F.col("season_week").desc()])
 
@@ -94,8 +88,7 @@ def farm_matrix_report(
     matrix = spark.read.parquet(write(long, posixpath.join(base, "matrix")))
     for metric, _ in parts:
         rows = matrix.filter(F.col("metric") == metric)
-        labels = farm_headers(rows)
-        wide = pivot_wide(rows, ["item"], "farm_label", "value", labels, fill=0.0)
+        wide = supply.wide_matrix(rows)
         write(wide.orderBy(F.col("item").asc_nulls_last()), posixpath.join(base, f"wide_{metric}"))
     return matrix
 

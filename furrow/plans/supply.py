@@ -16,6 +16,7 @@ from furrow.functions.expressions import order_ratio, round2, strict_sum, whole_
 from furrow.operators.calendar import calendar_week_dates
 from furrow.operators.common import Items, broadcast_if_small, keep_items
 from furrow.operators.lookups import with_tiers
+from furrow.operators.reshape import header_values, pivot_wide
 from furrow.operators.offers import stated_lines
 from furrow.sources.tables import HubTables
 
@@ -145,3 +146,20 @@ def bounds_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Notebook farm matrix with summed-bounds availability over all stated lines."""
     lines = stated_lines(HubTables(spark, root).farm_produce)
     return bounds_cells(lines, "item", "farm").select("item", "farm", "value")
+
+
+def wide_matrix(matrix: DataFrame, fill: float = 0.0) -> DataFrame:
+    """One row per item, one column per farm label (ordered by unmarked farm name), gaps ``fill``.
+
+    Only the capped list of farm labels reaches the driver; the pivot itself
+    is one shuffle on the item.
+    """
+    pairs = matrix.filter(F.col("farm_label").isNotNull()).groupBy("farm_label").agg(F.min("farm").alias("farm"))
+    labels = header_values(pairs, "farm_label", [F.col("farm"), F.col("farm_label")])
+    return pivot_wide(matrix, ["item"], "farm_label", "value", labels, fill=fill)
+
+
+def available_matrix_wide(spark: SparkSession, root: str, start=None, end=None, items: Items = None) -> DataFrame:
+    """The availability matrix as displayed: items down, tier-marked farms across, gaps 0."""
+    t = HubTables(spark, root)
+    return wide_matrix(available_cells(farm_cells(t, start, end, items), t))

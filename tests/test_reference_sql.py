@@ -75,6 +75,9 @@ CASES = {
     "legacy_availability_refresh": (jobs.legacy_availability_refresh, "plans/plain_series.sql"),
     "legacy_item_deepdive": (jobs.legacy_item_deepdive, "plans/single_item_card.sql"),
     "offer_archive_stream": (archive.offer_archive_stream, "streaming/archive_totals.sql"),
+    "price_counts": (pricing.item_price_counts, "operators/item_price_counts.sql"),
+    "item_price_totals": (pricing.item_price_totals, "operators/item_price_totals.sql"),
+    "offer_preview": (snapshots.offer_preview, "operators/offer_preview.sql"),
 }
 
 
