@@ -172,9 +172,13 @@ def cell_band(value: ColumnOrName, cut: float = 1.0) -> Column:
     )
 
 
+# White space trimmed from sheet cells: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def blank_to_null(c: ColumnOrName) -> Column:
     """Trim leading and trailing white space; an empty result becomes null."""
-    t = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    t = F.btrim(_col(c), F.lit(WHITE_SPACE))
     return F.when(t == "", F.lit(None).cast("string")).otherwise(t)
 
 

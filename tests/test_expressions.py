@@ -93,3 +93,9 @@ def test_cell_parsers(spark):
     dates = spark.createDataFrame([("2024-07-08",), (" 2024-07-08 ",), ("TBD",), ("2024-13-01",), ("",)], "c string")
     got = [r[0] for r in dates.select(parse_date(F.col("c"))).collect()]
     assert [str(d) if d else None for d in got] == ["2024-07-08", "2024-07-08", None, None, None]
+
+
+def test_cells_trim_tabs_and_line_breaks(spark):
+    df = spark.createDataFrame([("\t7\r",), ("\n 12.5 \f",), (" 12",)], "c string")
+    got = [tuple(r) for r in df.select(parse_whole("c"), parse_double("c")).collect()]
+    assert got == [(7, 7.0), (None, 12.5), (None, None)]
