@@ -98,4 +98,4 @@ def test_cell_parsers(spark):
 def test_cells_trim_tabs_and_line_breaks(spark):
     df = spark.createDataFrame([("\t7\r",), ("\n 12.5 \f",), (" 12",)], "c string")
     got = [tuple(r) for r in df.select(parse_whole("c"), parse_double("c")).collect()]
-    assert got == [(7, 7.0), (None, 12.5), (None, None)]
+    assert got == [(7, 7.0), (None, 12.5), (12, 12.0)]
