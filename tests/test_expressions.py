@@ -96,6 +96,8 @@ def test_cell_parsers(spark):
 
 
 def test_cells_trim_tabs_and_line_breaks(spark):
-    df = spark.createDataFrame([("\t7\r",), ("\n 12.5 \f",), (" 12",)], "c string")
+    # A no-break space (U+00A0) is not trimmed: only the ASCII white-space characters are.
+    cells = ["\t7\r", "\n 12.5 \f", " 12", "\u00a012"]
+    df = spark.createDataFrame([(c,) for c in cells], "c string")
     got = [tuple(r) for r in df.select(parse_whole("c"), parse_double("c")).collect()]
-    assert got == [(7, 7.0), (None, 12.5), (12, 12.0)]
+    assert got == [(7, 7.0), (None, 12.5), (12, 12.0), (None, None)]
