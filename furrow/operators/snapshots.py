@@ -77,6 +77,8 @@ def check_snapshots(t: HubTables, lists: tuple[str, ...] = DATED_LISTS) -> list[
     if failed:
         detail = ", ".join(f"{r[0]} latest {r[1]}" for r in failed)
         raise SnapshotMismatchError(f"snapshots disagree with the offers' latest archive date {as_of}: {detail}")
+    # A passing gate has seen every archive date, so its mark is the as-of date: no second scan.
+    t.remember_as_of(as_of)
     return rows
 
 

@@ -146,6 +146,11 @@ class HubTables:
             self._as_of = self.farm_produce.agg(F.max("archive_date")).first()[0]
         return self._as_of
 
+    def remember_as_of(self, as_of: dt.date) -> None:
+        """Record an as-of date already computed from the same offers (e.g. by the snapshot gate)."""
+        if self._as_of is None and self._archived_by is None:
+            self._as_of = as_of
+
     def with_offers(self, path: str) -> "HubTables":
         """The same tables, with offer lines read from ``path`` and the as-of date kept."""
         other = HubTables(self.spark, self.root, {**self.paths, "farm_produce": path})
