@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.expressions import PRODUCE_CATEGORIES, item_slug, legacy_share_label
 from furrow.operators.calendar import active_week_names
-from furrow.operators.common import Items, axis, byte_rank, expand_over, keep_items, null_safe_join
+from furrow.operators.common import Items, axis, byte_rank, expand_over, null_safe_join
 from furrow.operators.pricing import DEFAULT_ITEM, card_rows, card_text, distribution, distribution_text, price_counts
 from furrow.operators.reshape import header_values, lookup, week_lists, week_map, wide_from_map
 from furrow.operators.sales import recorded
@@ -149,5 +149,3 @@ def single_item_shares(spark: SparkSession, root: str, item: str = DEFAULT_ITEM)
         "group_id", "season_week", "served", "partial_lines",
         legacy_share_label("served", "partial_lines").alias("label"),
     )
-
-

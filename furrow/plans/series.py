@@ -224,4 +224,3 @@ def as_of_replay(spark: SparkSession, root: str, as_of: dt.date | None = None) -
         as_of = t.as_of - dt.timedelta(days=28)
     check_lists_dated(t, as_of)
     return weekly_frame(t.as_archived_on(as_of))
-
