@@ -50,7 +50,7 @@ def keep_items(df: DataFrame, items: Items, column: str = "item") -> DataFrame:
     if isinstance(items, DataFrame):
         chosen = items.select(F.col(items.columns[0]).alias(column)).distinct()
         return df.join(chosen, column, "left_semi")
-    items = list(items)
+    items = [items] if isinstance(items, str) else list(items)
     if not items:
         return df.filter(F.lit(False))
     return df.filter(F.col(column).isin(items))

@@ -78,3 +78,14 @@ def test_weekly_series_reads_the_archive_once(spark, root):
     scans = [line for line in plan(series.weekly_series(spark, root)).splitlines()
              if line.startswith("Location:") and "farm_produce" in line]
     assert len(scans) == 1
+
+
+def test_broadcast_only_behind_the_row_bound(spark):
+    from furrow.operators.common import broadcast_if_small, keep_items
+
+    small = spark.range(10)
+    assert "ResolvedHint" in small.transform(broadcast_if_small)._jdf.queryExecution().analyzed().toString()
+    big = broadcast_if_small(small, max_rows=5)
+    assert "ResolvedHint" not in big._jdf.queryExecution().analyzed().toString()
+    items = spark.createDataFrame([("Plum",), ("Leek",)], "item string")
+    assert keep_items(items, "Plum").count() == 1
