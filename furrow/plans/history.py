@@ -111,16 +111,33 @@ def ranked_active_weeks(t: HubTables) -> DataFrame:
     return active_week_names(t).select("season_week", byte_rank(F.col("season_week").desc(), "week_rank"))
 
 
-def single_item_card(spark: SparkSession, root: str, item: str = DEFAULT_ITEM) -> DataFrame:
-    """Older item card for one item: names and text values."""
-    text = card_text(card_rows(HubTables(spark, root), [item]))
+def single_item_card(spark: SparkSession, root: str, item: str = DEFAULT_ITEM, item_row: bool = False) -> DataFrame:
+    """Older item card for one item: names and text values.
+
+    With ``item_row`` (the exploratory notebook's layout) only fruit and
+    vegetable items qualify, and each entry starts with an 'Item' row naming it.
+    """
+    t = HubTables(spark, root)
+    chosen = [item]
+    if item_row:
+        produce = current_rows(t, "master_item_list").filter(F.col("category").isin(list(PRODUCE_CATEGORIES)))
+        chosen = produce.filter(F.col("item") == item).select("item")
+    text = card_text(card_rows(t, chosen))
+    if item_row:
+        heading = text.filter(F.col("line") == 1).select(
+            "entry", F.lit(0).alias("line"), F.lit("Item").alias("names"), F.col("item").alias("variables")
+        )
+        text = heading.unionByName(text.select("entry", "line", "names", "variables"))
     return text.select("entry", "names", "variables")
 
 
-def single_item_prices(spark: SparkSession, root: str, item: str = DEFAULT_ITEM) -> DataFrame:
-    """Older price table for one item, without an item column."""
+def single_item_prices(
+    spark: SparkSession, root: str, item: str = DEFAULT_ITEM, item_column: bool = False
+) -> DataFrame:
+    """Older price table for one item, without an item column unless ``item_column`` asks for one."""
     text = distribution_text(distribution(price_counts(HubTables(spark, root), [item])))
-    return text.select("rank", "cost_text", "count", "percent_text")
+    cols = ["rank", "cost_text", "count", "percent_text"]
+    return text.select(*(["item"] if item_column else []), *cols)
 
 
 def single_item_sales(spark: SparkSession, root: str, item: str = DEFAULT_ITEM) -> DataFrame:

@@ -147,3 +147,23 @@ def test_default_range_and_replay(spark, root):
     assert (start, end) == (D("2021-05-24"), D("2021-06-14"))
     with pytest.raises(SnapshotMismatchError):
         series.as_of_replay(spark, root, as_of=dt.date(2021, 6, 1))
+
+
+def test_replay_uses_offers_and_lists_of_that_day(spark, root):
+    got = rows(series.as_of_replay(spark, root, as_of=D("2021-06-07")),
+               "season_week", "item", "per", "availability", "order_qty")
+    assert got == [
+        ("14.01", LEEK, "case", 28.0, 0.0),
+        ("14.01", "Plum", None, 0.0, 0.0),
+        ("14.02", LEEK, "case", 20.0, 0.0),
+        ("14.02", "Plum", None, 0.0, 3.0),
+    ]
+
+
+def test_notebook_layouts_of_single_item_views(spark, root):
+    card = rows(history.single_item_card(spark, root, item=LEEK, item_row=True), "names", "variables")
+    assert ("Item", LEEK) in card and len(card) == 8
+    assert history.single_item_card(spark, root, item="Honey", item_row=True).count() == 0
+    assert history.single_item_card(spark, root, item="Honey").count() == 7
+    prices = history.single_item_prices(spark, root, item=LEEK, item_column=True)
+    assert prices.columns[0] == "item" and {r["item"] for r in prices.collect()} == {LEEK}
