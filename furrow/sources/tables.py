@@ -67,9 +67,9 @@ SCHEMAS: dict[str, T.StructType] = {
 DATED_LISTS = ("master_item_list", "share_list", "farmer_list")
 
 
-def table_path(root: str, name: str) -> str:
-    """Location of a table under ``root``: ``<root>/<name>.parquet`` (a file or a folder of parts)."""
-    return posixpath.join(root, f"{name}.parquet")
+def table_path(root: str, name: str, fmt: str = "parquet") -> str:
+    """Location of a table under ``root``: ``<root>/<name>.<fmt>`` (a file or a folder of parts)."""
+    return posixpath.join(root, f"{name}.{fmt}")
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -81,24 +81,59 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read table ``name`` from CSV exports with a header row, matching columns by header name.
+
+    Every cell is read as text, trimmed, and a blank cell becomes null; text
+    that does not parse as the column's type becomes null instead of failing
+    the job.  Extra columns are ignored.
+    """
+    from furrow.functions.expressions import blank_to_null, parse_date, parse_double, parse_whole
+
+    def parse(cell, kind):
+        if isinstance(kind, T.StringType):
+            return blank_to_null(cell)
+        if isinstance(kind, T.DoubleType):
+            return parse_double(cell)
+        if isinstance(kind, T.IntegerType):
+            return parse_whole(cell)
+        if isinstance(kind, T.LongType):
+            d = parse_double(cell)
+            return F.when(d == F.floor(d), d.cast("long"))
+        return parse_date(cell)
+
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return raw.select(
+        *[parse(F.col(f"`{f.name}`"), f.dataType).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields]
+    )
+
+
 class HubTables:
     """The hub's tables under one root folder, read lazily with fixed types.
 
-    ``paths`` may override where individual tables live.  ``as_of`` - the
+    ``paths`` may override where individual tables live, and ``fmt`` picks
+    Parquet (the default) or CSV exports with a header row.  ``as_of`` - the
     offers' latest archive date - is computed once, on first use, as a single
     aggregate; every view treats it as a literal so that snapshot filters are
     pushed into the scans.
     """
 
-    def __init__(self, spark: SparkSession, root: str, paths: dict[str, str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, paths: dict[str, str] | None = None, fmt: str = "parquet"):
+        if fmt not in ("parquet", "csv"):
+            raise ValueError("fmt must be 'parquet' or 'csv'")
         self.spark = spark
         self.root = root
         self.paths = dict(paths or {})
+        self.fmt = fmt
+        self.formats: dict[str, str] = {}
         self._as_of: dt.date | None = None
         self._archived_by: dt.date | None = None
 
     def table(self, name: str) -> DataFrame:
-        df = read_table(self.spark, self.paths.get(name) or table_path(self.root, name), name)
+        fmt = self.formats.get(name, self.fmt)
+        path = self.paths.get(name) or table_path(self.root, name, fmt)
+        reader = read_csv_table if fmt == "csv" else read_table
+        df = reader(self.spark, path, name)
         if name == "farm_produce" and self._archived_by is not None:
             df = df.filter(F.col("archive_date") <= F.lit(self._archived_by))
         return df
@@ -153,19 +188,21 @@ class HubTables:
 
     def with_offers(self, path: str) -> "HubTables":
         """The same tables, with offer lines read from ``path`` and the as-of date kept."""
-        other = HubTables(self.spark, self.root, {**self.paths, "farm_produce": path})
+        other = HubTables(self.spark, self.root, {**self.paths, "farm_produce": path}, self.fmt)
+        other.formats = {**self.formats, "farm_produce": "parquet"}
         other._as_of = self.as_of
         other._archived_by = self._archived_by
         return other
 
     def as_archived_on(self, as_of: dt.date) -> "HubTables":
         """The tables as they stood on ``as_of``: only offers archived by then count."""
-        other = HubTables(self.spark, self.root, self.paths)
+        other = HubTables(self.spark, self.root, self.paths, self.fmt)
+        other.formats = dict(self.formats)
         other._as_of = as_of
         other._archived_by = as_of
         return other
 
 
-def hub_tables(spark: SparkSession, root: str) -> HubTables:
-    """The hub's tables under ``root``."""
-    return HubTables(spark, root)
+def hub_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> HubTables:
+    """The hub's tables under ``root``, as Parquet or as CSV exports."""
+    return HubTables(spark, root, fmt=fmt)
