@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.operators.common import broadcast_if_small, byte_rank
-from furrow.sources.tables import HubTables
+from furrow.sources.tables import HubTables, hub_tables
 
 # Group id of a holiday week's placeholder rows.
 SKIP_GROUP = "skip"
@@ -37,7 +37,7 @@ def active_week_names(t: HubTables) -> DataFrame:
 
 def active_weeks(spark: SparkSession, root: str) -> DataFrame:
     """Active delivery weeks with their rank, latest week first in text order."""
-    weeks = active_week_dates(HubTables(spark, root))
+    weeks = active_week_dates(hub_tables(spark, root))
     return weeks.select("season_week", "date", byte_rank(F.col("season_week").desc(), "week_rank"))
 
 
@@ -53,7 +53,7 @@ def week_date_lookup(spark: SparkSession, root: str) -> DataFrame:
     a null date.  The calendar's distinct week-date pairs are broadcast after a
     count bounds them, so the archive is never shuffled on its few week keys.
     """
-    t = HubTables(spark, root)
+    t = hub_tables(spark, root)
     lines = t.farm_produce.select("line_id", "season_week")
     weeks = broadcast_if_small(calendar_week_dates(t))
     return lines.join(weeks, "season_week", "left").select("line_id", "season_week", "cal_date")

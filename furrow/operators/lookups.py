@@ -9,7 +9,7 @@ from furrow.functions.expressions import farm_label
 from furrow.operators.common import null_safe_join
 from furrow.operators.offers import offered_item_names
 from furrow.operators.snapshots import current_rows
-from furrow.sources.tables import HubTables
+from furrow.sources.tables import HubTables, hub_tables
 
 
 def unit_pairs(t: HubTables) -> DataFrame:
@@ -39,12 +39,12 @@ def with_tiers(cells: DataFrame, t: HubTables) -> DataFrame:
 
 def item_unit_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Each offered item with its preferred unit(s) from the current catalog."""
-    t = HubTables(spark, root)
+    t = hub_tables(spark, root)
     return with_units(offered_item_names(t.farm_produce), t).select("item", "per")
 
 
 def farm_tier_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Each offering farm with its current tier(s) and tier-marked name."""
-    t = HubTables(spark, root)
+    t = hub_tables(spark, root)
     farms = t.farm_produce.select("farm").filter(F.col("farm").isNotNull()).distinct()
     return with_tiers(farms, t).select("farm", "detail", "farm_label")

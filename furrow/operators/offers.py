@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.expressions import availability, is_positive_offer
 from furrow.operators.common import byte_rank
-from furrow.sources.tables import HubTables
+from furrow.sources.tables import HubTables, hub_tables
 
 
 def with_availability(offers: DataFrame) -> DataFrame:
@@ -37,30 +37,30 @@ def offered_item_names(offers: DataFrame) -> DataFrame:
 
 def line_availability(spark: SparkSession, root: str) -> DataFrame:
     """Availability of every offer line."""
-    fp = HubTables(spark, root).farm_produce
+    fp = hub_tables(spark, root).farm_produce
     return with_availability(fp).select("line_id", "av_min", "av_max", "availability")
 
 
 def stated_offers(spark: SparkSession, root: str) -> DataFrame:
     """Offer lines with a stated bound, all columns plus availability."""
-    return stated_lines(HubTables(spark, root).farm_produce)
+    return stated_lines(hub_tables(spark, root).farm_produce)
 
 
 def positive_offers(spark: SparkSession, root: str) -> DataFrame:
     """Offer lines where either bound is above zero."""
-    fp = HubTables(spark, root).farm_produce
+    fp = hub_tables(spark, root).farm_produce
     return positive_lines(fp).select("line_id", "farm", "item", "season_week", "date", "av_min", "av_max")
 
 
 def priced_offers(spark: SparkSession, root: str) -> DataFrame:
     """Offer lines with a stated bound and a cost."""
-    fp = HubTables(spark, root).farm_produce
+    fp = hub_tables(spark, root).farm_produce
     return priced_lines(fp).select("line_id", "item", "cost", "availability", "archive_date")
 
 
 def offered_items(spark: SparkSession, root: str) -> DataFrame:
     """Item picker of the availability views: positively offered items in byte order."""
-    items = offered_item_names(HubTables(spark, root).farm_produce)
+    items = offered_item_names(hub_tables(spark, root).farm_produce)
     return items.select("item", byte_rank(F.col("item")))
 
 
@@ -72,7 +72,7 @@ def default_range(t: HubTables) -> DataFrame:
 
 def default_date_range(spark: SparkSession, root: str) -> DataFrame:
     """Default date range of the availability views."""
-    return default_range(HubTables(spark, root))
+    return default_range(hub_tables(spark, root))
 
 
 def earliest_stated_date(t: HubTables):

@@ -16,7 +16,7 @@ from furrow.functions.expressions import money_text, note_or_placeholder, percen
 from furrow.operators.common import Items, keep_items
 from furrow.operators.offers import priced_lines
 from furrow.operators.snapshots import current_rows
-from furrow.sources.tables import HubTables
+from furrow.sources.tables import HubTables, hub_tables
 
 # Rows of the item card's text layout, in display order.
 CARD_NAMES = ("Category", "Per", "Note", "Average Cost", "75th % Cost", "50th % Cost", "25th % Cost")
@@ -72,18 +72,18 @@ def price_stats(counts: DataFrame) -> DataFrame:
 
 def item_price_counts(spark: SparkSession, root: str) -> DataFrame:
     """Priced offer lines per item and unrounded cost, over all history."""
-    return price_counts(HubTables(spark, root)).select("item", "cost", "count")
+    return price_counts(hub_tables(spark, root)).select("item", "cost", "count")
 
 
 def item_price_totals(spark: SparkSession, root: str) -> DataFrame:
     """Priced offer lines and highest cost per item, over all history."""
-    counts = price_counts(HubTables(spark, root))
+    counts = price_counts(hub_tables(spark, root))
     return counts.groupBy("item").agg(F.sum("count").alias("lines"), F.max("cost").alias("max_cost"))
 
 
 def cost_quartiles(spark: SparkSession, root: str) -> DataFrame:
     """Price statistics for every offered item over priced offers of all history."""
-    return price_stats(price_counts(HubTables(spark, root)))
+    return price_stats(price_counts(hub_tables(spark, root)))
 
 
 def card_rows(t: HubTables, items: Items = None, counts: DataFrame | None = None) -> DataFrame:
@@ -105,7 +105,7 @@ def card_rows(t: HubTables, items: Items = None, counts: DataFrame | None = None
 
 def item_card(spark: SparkSession, root: str, items: Items = None) -> DataFrame:
     """Catalog facts with mean and quartiles of offered cost, per current catalog row."""
-    return card_rows(HubTables(spark, root), items).select(
+    return card_rows(hub_tables(spark, root), items).select(
         "item", "category", "per", "note", "avg_cost", "p75", "p50", "p25"
     )
 
@@ -140,7 +140,7 @@ def card_text(card: DataFrame) -> DataFrame:
 
 def item_card_text(spark: SparkSession, root: str, items: Items = None) -> DataFrame:
     """The item card as displayed: seven name and value rows per catalog row."""
-    return card_text(card_rows(HubTables(spark, root), items))
+    return card_text(card_rows(hub_tables(spark, root), items))
 
 
 def distribution(counts: DataFrame) -> DataFrame:
@@ -164,7 +164,7 @@ def distribution_items(t: HubTables, items: Items) -> DataFrame:
 
 def price_distribution(spark: SparkSession, root: str, items: Items = None) -> DataFrame:
     """Wholesale price range per item: count and share of each price, highest first."""
-    return distribution(distribution_items(HubTables(spark, root), items))
+    return distribution(distribution_items(hub_tables(spark, root), items))
 
 
 def distribution_text(dist: DataFrame) -> DataFrame:
@@ -181,7 +181,7 @@ def distribution_text(dist: DataFrame) -> DataFrame:
 
 def price_distribution_text(spark: SparkSession, root: str, items: Items = None) -> DataFrame:
     """The price table as displayed."""
-    return distribution_text(distribution(distribution_items(HubTables(spark, root), items)))
+    return distribution_text(distribution(distribution_items(hub_tables(spark, root), items)))
 
 
 def histogram(counts: DataFrame, bins: int = 30) -> DataFrame:
@@ -222,6 +222,6 @@ def histogram(counts: DataFrame, bins: int = 30) -> DataFrame:
 
 def price_histogram(spark: SparkSession, root: str, items: Items = None, bins: int = 30) -> DataFrame:
     """Binned histogram of offered costs per item."""
-    return histogram(distribution_items(HubTables(spark, root), items), bins).select(
+    return histogram(distribution_items(hub_tables(spark, root), items), bins).select(
         "item", "bin", "bin_start", "bin_end", "lines"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.sources.tables import HubTables
+from furrow.sources.tables import HubTables, hub_tables
 
 
 def recorded(t: HubTables) -> DataFrame:
@@ -15,4 +15,4 @@ def recorded(t: HubTables) -> DataFrame:
 
 def recorded_sales(spark: SparkSession, root: str) -> DataFrame:
     """Store sales rows with a recorded sold text."""
-    return recorded(HubTables(spark, root))
+    return recorded(hub_tables(spark, root))

@@ -9,7 +9,7 @@ from furrow.functions.expressions import members_served, partial_share, share_la
 from furrow.operators.calendar import active_week_names
 from furrow.operators.common import Items, keep_items, null_safe_join
 from furrow.operators.snapshots import current_rows
-from furrow.sources.tables import HubTables
+from furrow.sources.tables import HubTables, hub_tables
 
 
 def complete_lines(t: HubTables) -> DataFrame:
@@ -70,17 +70,17 @@ def groups_scaffold(t: HubTables, items: Items = None) -> DataFrame:
 
 def complete_share_lines(spark: SparkSession, root: str) -> DataFrame:
     """Share lines that share histories count."""
-    return complete_lines(HubTables(spark, root))
+    return complete_lines(hub_tables(spark, root))
 
 
 def group_members(spark: SparkSession, root: str) -> DataFrame:
     """Head count and slot count per share group and week."""
-    return head_counts(HubTables(spark, root)).select("season_week", "group_id", "members", "slots")
+    return head_counts(hub_tables(spark, root)).select("season_week", "group_id", "members", "slots")
 
 
 def share_members_join(spark: SparkSession, root: str) -> DataFrame:
     """Each complete share line with its group's head count, members served and partial flag."""
-    t = HubTables(spark, root)
+    t = hub_tables(spark, root)
     return lines_with_members(complete_lines(t), t).select(
         "season_week", "item", "group_id", "amt_share", "prcnt_amnt", "members", "served", "partial"
     )
@@ -88,19 +88,19 @@ def share_members_join(spark: SparkSession, root: str) -> DataFrame:
 
 def share_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Members served, partial lines, head count and label per week, item and group."""
-    t = HubTables(spark, root)
+    t = hub_tables(spark, root)
     out = rolled_up(lines_with_members(complete_lines(t), t), "season_week", "item", "group_id")
     return out.select("season_week", "item", "group_id", "served", "partial_lines", "members", "label")
 
 
 def catalog_share_pairs(spark: SparkSession, root: str, items: Items = None) -> DataFrame:
     """Which groups ever received each chosen catalog item."""
-    return share_pairs(HubTables(spark, root), items).select("item", "group_id")
+    return share_pairs(hub_tables(spark, root), items).select("item", "group_id")
 
 
 def all_groups_scaffold(spark: SparkSession, root: str, items: Items = None) -> DataFrame:
     """Every current share group with the chosen items it received, or one item-less row."""
-    return groups_scaffold(HubTables(spark, root), items)
+    return groups_scaffold(hub_tables(spark, root), items)
 
 
 def week_groups(t: HubTables) -> DataFrame:
@@ -111,4 +111,4 @@ def week_groups(t: HubTables) -> DataFrame:
 
 def week_group_scaffold(spark: SparkSession, root: str) -> DataFrame:
     """Older share scaffold: groups with any share line, per active week."""
-    return week_groups(HubTables(spark, root)).select("season_week", "group_id")
+    return week_groups(hub_tables(spark, root)).select("season_week", "group_id")

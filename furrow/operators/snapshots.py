@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from furrow.sources.tables import DATED_LISTS, HubTables
+from furrow.sources.tables import DATED_LISTS, HubTables, hub_tables
 
 # Date column of each table that carries a high-water mark.
 MARK_COLUMNS = {
@@ -57,7 +57,7 @@ def marks_frame(t: HubTables, tables: tuple[str, ...] = tuple(MARK_COLUMNS)) ->
 
 def high_water_marks(spark: SparkSession, root: str) -> DataFrame:
     """Latest archive or snapshot date, and row count, of the offers and each dated list."""
-    return marks_frame(HubTables(spark, root))
+    return marks_frame(hub_tables(spark, root))
 
 
 def check_snapshots(t: HubTables, lists: tuple[str, ...] = DATED_LISTS) -> list[tuple]:
@@ -84,7 +84,7 @@ def check_snapshots(t: HubTables, lists: tuple[str, ...] = DATED_LISTS) -> list[
 
 def snapshot_gate(spark: SparkSession, root: str) -> DataFrame:
     """The gate's verdict per dated list; raises ``SnapshotMismatchError`` when any disagrees."""
-    return spark.createDataFrame(check_snapshots(HubTables(spark, root)), GATE_SCHEMA)
+    return spark.createDataFrame(check_snapshots(hub_tables(spark, root)), GATE_SCHEMA)
 
 
 def current_rows(t: HubTables, name: str) -> DataFrame:
@@ -94,7 +94,7 @@ def current_rows(t: HubTables, name: str) -> DataFrame:
 
 def current_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The current item catalog: rows dated exactly the offers' latest archive date."""
-    return current_rows(HubTables(spark, root), "master_item_list")
+    return current_rows(hub_tables(spark, root), "master_item_list")
 
 
 def table_preview(t: HubTables, name: str, n: int = 6) -> DataFrame:
@@ -108,4 +108,4 @@ def table_preview(t: HubTables, name: str, n: int = 6) -> DataFrame:
 
 def offer_preview(spark: SparkSession, root: str, n: int = 6) -> DataFrame:
     """The first six offer lines, a quick look at the archive."""
-    return table_preview(HubTables(spark, root), "farm_produce", n)
+    return table_preview(hub_tables(spark, root), "farm_produce", n)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.expressions import strict_sum
 from furrow.operators.offers import stated_lines
-from furrow.sources.tables import HubTables
+from furrow.sources.tables import hub_tables
 
 
 def totals_by(lines: DataFrame, *keys: str) -> DataFrame:
@@ -25,11 +25,11 @@ def totals_by(lines: DataFrame, *keys: str) -> DataFrame:
 
 def farm_item_totals(spark: SparkSession, root: str) -> DataFrame:
     """Available and ordered totals per farm and item over all stated offers."""
-    lines = stated_lines(HubTables(spark, root).farm_produce)
+    lines = stated_lines(hub_tables(spark, root).farm_produce)
     return totals_by(lines, "farm", "item").select("farm", "item", "availability", "order_qty", "lines")
 
 
 def item_week_totals(spark: SparkSession, root: str) -> DataFrame:
     """Available and ordered totals per item and season week over all farms' stated offers."""
-    lines = stated_lines(HubTables(spark, root).farm_produce)
+    lines = stated_lines(hub_tables(spark, root).farm_produce)
     return totals_by(lines, "item", "season_week").select("item", "season_week", "availability", "order_qty")

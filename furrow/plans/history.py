@@ -26,21 +26,21 @@ from furrow.operators.shares import (
     week_groups,
 )
 from furrow.operators.snapshots import current_rows
-from furrow.sources.tables import HubTables
+from furrow.sources.tables import HubTables, hub_tables
 
 SHARE_VALUES = ("served", "partial_lines", "members", "label")
 
 
 def produce_items(spark: SparkSession, root: str) -> DataFrame:
     """Item picker of the item search: current fruit and vegetable items in byte order."""
-    cat = current_rows(HubTables(spark, root), "master_item_list")
+    cat = current_rows(hub_tables(spark, root), "master_item_list")
     items = cat.filter(F.col("category").isin(list(PRODUCE_CATEGORIES)) & F.col("item").isNotNull())
     return items.select("item").distinct().select("item", byte_rank(F.col("item")))
 
 
 def item_slugs(spark: SparkSession, root: str) -> DataFrame:
     """Column-safe slugs of current catalog items and how many items share each slug."""
-    items = chosen_catalog_items(HubTables(spark, root))
+    items = chosen_catalog_items(hub_tables(spark, root))
     slugged = items.select("item", item_slug("item").alias("slug"))
     return slugged.select("item", "slug", F.count("item").over(Window.partitionBy("slug")).alias("shared"))
 
@@ -67,7 +67,7 @@ def sales_frame(t: HubTables, items: Items = None) -> DataFrame:
 
 def sales_history(spark: SparkSession, root: str, items: Items = None) -> DataFrame:
     """Store purchase history of chosen catalog items in every active delivery week."""
-    return sales_frame(HubTables(spark, root), items)
+    return sales_frame(hub_tables(spark, root), items)
 
 
 def sales_history_wide(spark: SparkSession, root: str, items: Items = None) -> DataFrame:
@@ -75,7 +75,7 @@ def sales_history_wide(spark: SparkSession, root: str, items: Items = None) -> D
 
     Each cell shows the item's sold text that week (the greater of two), or ''.
     """
-    t = HubTables(spark, root)
+    t = hub_tables(spark, root)
     weeks = header_values(active_week_names(t), "season_week", [F.col("season_week").desc()])
     return wide_from_map(sales_keyed(t, items), ["item", "slug"], weeks, F.array_max, "")
 
@@ -103,7 +103,7 @@ def share_frame(t: HubTables, items: Items = None) -> DataFrame:
 
 def share_history(spark: SparkSession, root: str, items: Items = None) -> DataFrame:
     """Which current share groups received chosen items, per active week."""
-    return share_frame(HubTables(spark, root), items)
+    return share_frame(hub_tables(spark, root), items)
 
 
 def ranked_active_weeks(t: HubTables) -> DataFrame:
@@ -117,7 +117,7 @@ def single_item_card(spark: SparkSession, root: str, item: str = DEFAULT_ITEM, i
     With ``item_row`` (the exploratory notebook's layout) only fruit and
     vegetable items qualify, and each entry starts with an 'Item' row naming it.
     """
-    t = HubTables(spark, root)
+    t = hub_tables(spark, root)
     chosen = [item]
     if item_row:
         produce = current_rows(t, "master_item_list").filter(F.col("category").isin(list(PRODUCE_CATEGORIES)))
@@ -135,14 +135,14 @@ def single_item_prices(
     spark: SparkSession, root: str, item: str = DEFAULT_ITEM, item_column: bool = False
 ) -> DataFrame:
     """Older price table for one item, without an item column unless ``item_column`` asks for one."""
-    text = distribution_text(distribution(price_counts(HubTables(spark, root), [item])))
+    text = distribution_text(distribution(price_counts(hub_tables(spark, root), [item])))
     cols = ["rank", "cost_text", "count", "percent_text"]
     return text.select(*(["item"] if item_column else []), *cols)
 
 
 def single_item_sales(spark: SparkSession, root: str, item: str = DEFAULT_ITEM) -> DataFrame:
     """Older store history for one item, newest week first, item name left out."""
-    t = HubTables(spark, root)
+    t = hub_tables(spark, root)
     chosen = chosen_catalog_items(t, [item])
     sold = week_lists(recorded(t).join(chosen, "item", "left_semi"), ["item"], "season_week", "sold")
     keyed = chosen.join(sold, "item", "left")
@@ -154,7 +154,7 @@ def single_item_sales(spark: SparkSession, root: str, item: str = DEFAULT_ITEM)
 
 def single_item_shares(spark: SparkSession, root: str, item: str = DEFAULT_ITEM) -> DataFrame:
     """Older share history for one item: only groups with some share line that week."""
-    t = HubTables(spark, root)
+    t = hub_tables(spark, root)
     chosen = chosen_catalog_items(t, [item])
     listed = chosen.select(F.count(F.lit(1))).scalar()
     lines = complete_lines(t).join(chosen, "item", "left_semi")

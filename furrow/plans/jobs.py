@@ -34,7 +34,7 @@ from furrow.plans import history, supply
 from furrow.plans.series import combined_rows, item_trend_rows, plain_frame, trend_input, weekly_frame
 from furrow.session import output_dir
 from furrow.sources.sheets import offer_rows
-from furrow.sources.tables import DATED_LISTS, HubTables
+from furrow.sources.tables import DATED_LISTS, HubTables, hub_tables
 
 CARD_COLUMNS = ("item", "category", "per", "note", "avg_cost", "p75", "p50", "p25")
 
@@ -56,7 +56,7 @@ def _weeks_newest_first(t: HubTables) -> list[str]:
 
 def dashboard_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Start-up job: gate the snapshots, write current lists, stated offers and the weekly series."""
-    t = HubTables(spark, root)
+    t = hub_tables(spark, root)
     check_snapshots(t)
     base = _base(spark, "dashboard_refresh", out_dir, t)
     for name in DATED_LISTS:
@@ -71,7 +71,7 @@ def farm_matrix_report(
     spark: SparkSession, root: str, start=None, end=None, items: Items = None, out_dir: str | None = None
 ) -> DataFrame:
     """Availability view: available, ordered and order-rate matrices, long and one wide table each."""
-    t = HubTables(spark, root)
+    t = hub_tables(spark, root)
     check_snapshots(t)
     base = _base(spark, "farm_matrix_report", out_dir, t)
     cells = spark.read.parquet(write(supply.farm_cells(t, start, end, items), posixpath.join(base, "cells")))
@@ -98,7 +98,7 @@ def trend_report(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Trend view: per-item and combined series, each written, returned together by scope."""
-    t = HubTables(spark, root)
+    t = hub_tables(spark, root)
     check_snapshots(t)
     base = _base(spark, "trend_report", out_dir, t)
     rows, start_col = trend_input(t, items, start, end, grain)
@@ -116,7 +116,7 @@ def trend_report(
 
 def item_report(spark: SparkSession, root: str, items: Items = None, out_dir: str | None = None) -> DataFrame:
     """Item search: card, price distribution, sales and share histories, text and wide layouts."""
-    t = HubTables(spark, root)
+    t = hub_tables(spark, root)
     check_snapshots(t)
     base = _base(spark, "item_report", out_dir, t)
     chosen = items if items is not None else chosen_catalog_items(t)
@@ -140,7 +140,7 @@ def item_report(spark: SparkSession, root: str, items: Items = None, out_dir: st
 
 def legacy_availability_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Older availability dashboard: catalog date check only, plain series and plain matrix."""
-    t = HubTables(spark, root)
+    t = hub_tables(spark, root)
     check_snapshots(t, ("master_item_list",))
     base = _base(spark, "legacy_availability_refresh", out_dir, t)
     path = write(plain_frame(t), posixpath.join(base, "plain_series"))
@@ -156,7 +156,7 @@ def legacy_item_deepdive(
     spark: SparkSession, root: str, item: str = DEFAULT_ITEM, out_dir: str | None = None
 ) -> DataFrame:
     """Older single-item dashboard: card, prices, sales and shares of one item, no date check."""
-    t = HubTables(spark, root)
+    t = hub_tables(spark, root)
     base = _base(spark, "legacy_item_deepdive", out_dir, t, f"item={_path_safe(item)}")
     card = card_text(card_rows(t, [item])).select("entry", "names", "variables")
     path = write(card, posixpath.join(base, "card"))
@@ -169,6 +169,6 @@ def legacy_item_deepdive(
 
 def offer_export_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Turn raw offer-sheet exports into typed offer rows in the main layout, and write them."""
-    t = HubTables(spark, root)
+    t = hub_tables(spark, root)
     path = posixpath.join(out_dir or output_dir(spark, "offer_export_ingest"), "offers")
     return spark.read.parquet(write(offer_rows(t.offer_sheet_export), path))

@@ -29,7 +29,7 @@ from furrow.operators.lookups import with_units
 from furrow.operators.offers import earliest_stated_date, stated_lines
 from furrow.operators.reshape import lookup, week_entries, week_map
 from furrow.operators.snapshots import SnapshotMismatchError
-from furrow.sources.tables import DATED_LISTS, HubTables
+from furrow.sources.tables import DATED_LISTS, HubTables, hub_tables
 
 SERIES_COLUMNS = ("season_week", "date", "item", "per", "availability", "order_qty")
 
@@ -98,7 +98,7 @@ def weekly_frame(t: HubTables, items: Items = None, start=None, end=None) -> Dat
 
 def weekly_series(spark: SparkSession, root: str) -> DataFrame:
     """Dense weekly series: active weeks x offered items x units, with summed availability and orders."""
-    return weekly_frame(HubTables(spark, root))
+    return weekly_frame(hub_tables(spark, root))
 
 
 def stated_week_maps(t: HubTables, availability_total: Column) -> DataFrame:
@@ -118,12 +118,12 @@ def plain_frame(t: HubTables, items: Items = None, start=None, end=None) -> Data
 
 def plain_series(spark: SparkSession, root: str, items: Items = None, start=None, end=None) -> DataFrame:
     """Older dense weekly series: every item with a stated offer, availability only."""
-    return plain_frame(HubTables(spark, root), items, start, end)
+    return plain_frame(hub_tables(spark, root), items, start, end)
 
 
 def bounds_series(spark: SparkSession, root: str, items: Items = None, start=None, end=None) -> DataFrame:
     """Notebook series: summed upper bounds per item and week, falling back to summed lower bounds."""
-    t = HubTables(spark, root)
+    t = hub_tables(spark, root)
     start = earliest_stated_date(t) if start is None else start
     end = t.as_of if end is None else end
     total = F.coalesce(strict_sum("av_max"), strict_sum("av_min"), F.lit(0.0))
@@ -177,21 +177,21 @@ def combined_frame(t: HubTables, items: Items = None, start=None, end=None, grai
 
 def item_trend(spark: SparkSession, root: str, items: Items = None, start=None, end=None, grain: str = "week") -> DataFrame:
     """Per-item weekly or monthly availability, orders and order ratio."""
-    return trend_frame(HubTables(spark, root), items, start, end, grain)
+    return trend_frame(hub_tables(spark, root), items, start, end, grain)
 
 
 def combined_trend(
     spark: SparkSession, root: str, items: Items = None, start=None, end=None, grain: str = "week"
 ) -> DataFrame:
     """Weekly or monthly totals across the chosen items."""
-    return combined_frame(HubTables(spark, root), items, start, end, grain)
+    return combined_frame(hub_tables(spark, root), items, start, end, grain)
 
 
 def season_series(
     spark: SparkSession, root: str, seasons: list[int] | None = None, weeks: list[int] | None = None
 ) -> DataFrame:
     """The weekly series cut to chosen seasons and week numbers, with both as columns."""
-    rows = weekly_frame(HubTables(spark, root))
+    rows = weekly_frame(hub_tables(spark, root))
     ok = F.col("season_week").rlike(SEASON_WEEK)
     season = F.regexp_extract("season_week", SEASON_WEEK, 1).cast("int")
     week = F.regexp_extract("season_week", SEASON_WEEK, 2).cast("int")
@@ -219,7 +219,7 @@ def check_lists_dated(t: HubTables, as_of: dt.date, lists: tuple[str, ...] = DAT
 
 def as_of_replay(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """The dense weekly series as it stood on an earlier archive date (default: 28 days back)."""
-    t = HubTables(spark, root)
+    t = hub_tables(spark, root)
     if as_of is None:
         as_of = t.as_of - dt.timedelta(days=28)
     check_lists_dated(t, as_of)

@@ -18,7 +18,7 @@ from furrow.operators.common import Items, broadcast_if_small, keep_items
 from furrow.operators.lookups import with_tiers
 from furrow.operators.reshape import header_values, pivot_wide
 from furrow.operators.offers import stated_lines
-from furrow.sources.tables import HubTables
+from furrow.sources.tables import HubTables, hub_tables
 
 MATRIX_COLUMNS = ("item", "farm", "detail", "farm_label", "value")
 
@@ -74,19 +74,19 @@ def order_rate_cells(cells: DataFrame, t: HubTables) -> DataFrame:
 
 def available_matrix(spark: SparkSession, root: str, start=None, end=None, items: Items = None) -> DataFrame:
     """Available quantity per farm and item over a date range, farms marked with their tier."""
-    t = HubTables(spark, root)
+    t = hub_tables(spark, root)
     return available_cells(farm_cells(t, start, end, items), t)
 
 
 def ordered_matrix(spark: SparkSession, root: str, start=None, end=None, items: Items = None) -> DataFrame:
     """Ordered quantity per farm and item over a date range; a blank order drops the cell."""
-    t = HubTables(spark, root)
+    t = hub_tables(spark, root)
     return ordered_cells(farm_cells(t, start, end, items), t)
 
 
 def order_rate_matrix(spark: SparkSession, root: str, start=None, end=None, items: Items = None) -> DataFrame:
     """Ordered share of each farm's offered quantity per item, as a whole percentage."""
-    t = HubTables(spark, root)
+    t = hub_tables(spark, root)
     return order_rate_cells(farm_cells(t, start, end, items), t)
 
 
@@ -102,7 +102,7 @@ def with_farm_totals(matrix: DataFrame) -> DataFrame:
 
 def matrix_farm_totals(spark: SparkSession, root: str, start=None, end=None, items: Items = None) -> DataFrame:
     """The availability matrix with a totals row per farm."""
-    t = HubTables(spark, root)
+    t = hub_tables(spark, root)
     return with_farm_totals(available_cells(farm_cells(t, start, end, items), t))
 
 
@@ -129,7 +129,7 @@ def plain_cells(t: HubTables, start=None, end=None, items: Items = None) -> Data
 
 def plain_matrix(spark: SparkSession, root: str, start=None, end=None, items: Items = None) -> DataFrame:
     """Older farm matrix: calendar-dated offers, zero totals kept, farm names unmarked."""
-    return plain_cells(HubTables(spark, root), start, end, items).select("item", "farm", "value")
+    return plain_cells(hub_tables(spark, root), start, end, items).select("item", "farm", "value")
 
 
 def bounds_cells(lines: DataFrame, *keys: str) -> DataFrame:
@@ -144,7 +144,7 @@ def bounds_cells(lines: DataFrame, *keys: str) -> DataFrame:
 
 def bounds_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Notebook farm matrix with summed-bounds availability over all stated lines."""
-    lines = stated_lines(HubTables(spark, root).farm_produce)
+    lines = stated_lines(hub_tables(spark, root).farm_produce)
     return bounds_cells(lines, "item", "farm").select("item", "farm", "value")
 
 
@@ -161,5 +161,5 @@ def wide_matrix(matrix: DataFrame, fill: float = 0.0) -> DataFrame:
 
 def available_matrix_wide(spark: SparkSession, root: str, start=None, end=None, items: Items = None) -> DataFrame:
     """The availability matrix as displayed: items down, tier-marked farms across, gaps 0."""
-    t = HubTables(spark, root)
+    t = hub_tables(spark, root)
     return wide_matrix(available_cells(farm_cells(t, start, end, items), t))

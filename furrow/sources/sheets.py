@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from furrow.functions.expressions import blank_to_null, padded_week, parse_date, parse_double, parse_whole
-from furrow.sources.tables import HubTables
+from furrow.sources.tables import hub_tables
 
 # Header names of the eleven cells, in sheet order.
 SHEET_COLUMNS = (
@@ -85,17 +85,17 @@ def offer_rows(cells: DataFrame) -> DataFrame:
 
 def typed_scan(spark: SparkSession, root: str) -> DataFrame:
     """Every export line with fixed positional types, banner and header lines included."""
-    return typed_cells(HubTables(spark, root).offer_sheet_export)
+    return typed_cells(hub_tables(spark, root).offer_sheet_export)
 
 
 def scan_skip_columns(spark: SparkSession, root: str, col_types: str = LEGACY_TYPES) -> DataFrame:
     """Export lines keeping only the positions ``col_types`` marks; '-' skips a cell."""
-    return typed_cells(HubTables(spark, root).offer_sheet_export, col_types)
+    return typed_cells(hub_tables(spark, root).offer_sheet_export, col_types)
 
 
 def scan_skip_rows(spark: SparkSession, root: str) -> DataFrame:
     """Export lines without each file's banner and header, as raw text."""
-    return data_lines(HubTables(spark, root).offer_sheet_export)
+    return data_lines(hub_tables(spark, root).offer_sheet_export)
 
 
 def read_sheet_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -203,6 +203,10 @@ class HubTables:
         return other
 
 
-def hub_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> HubTables:
-    """The hub's tables under ``root``, as Parquet or as CSV exports."""
-    return HubTables(spark, root, fmt=fmt)
+def hub_tables(spark: SparkSession, root: "str | HubTables", fmt: str = "parquet") -> HubTables:
+    """The hub's tables under ``root``, as Parquet or as CSV exports.
+
+    Every query accepts a ``HubTables`` bundle in place of the root folder, which
+    is how CSV exports or relocated tables reach them; a bundle is returned as is.
+    """
+    return root if isinstance(root, HubTables) else HubTables(spark, root, fmt=fmt)

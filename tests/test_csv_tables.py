@@ -46,3 +46,10 @@ def test_csv_tables_match_parquet(spark, roots):
     for view in views:
         x, y = view(a), view(b)
         assert rows(y, *y.columns) == rows(x, *x.columns)
+
+
+def test_queries_accept_a_table_bundle(spark, roots):
+    parquet, csv_root = roots
+    x = supply.available_matrix(spark, parquet)
+    y = supply.available_matrix(spark, HubTables(spark, csv_root, fmt="csv"))
+    assert rows(y, *y.columns) == rows(x, *x.columns)
