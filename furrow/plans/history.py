@@ -140,22 +140,45 @@ def single_item_prices(
     return text.select(*(["item"] if item_column else []), *cols)
 
 
-def single_item_sales(spark: SparkSession, root: str, item: str = DEFAULT_ITEM) -> DataFrame:
-    """Older store history for one item, newest week first, item name left out."""
+def single_item_chosen(t: HubTables, item: str, produce_only: bool) -> DataFrame:
+    """The item if it is in the current catalog (and, with ``produce_only``, a fruit or vegetable)."""
+    if not produce_only:
+        return chosen_catalog_items(t, [item])
+    cat = current_rows(t, "master_item_list").filter(F.col("category").isin(list(PRODUCE_CATEGORIES)))
+    return cat.filter(F.col("item") == item).select("item").distinct()
+
+
+def single_item_sales(
+    spark: SparkSession, root: str, item: str = DEFAULT_ITEM, keep_name: bool = False
+) -> DataFrame:
+    """Older store history for one item, newest week first, item name left out.
+
+    With ``keep_name`` (the exploratory notebook's layout) only fruit and
+    vegetable items qualify and each row keeps the item name.
+    """
     t = hub_tables(spark, root)
-    chosen = chosen_catalog_items(t, [item])
+    chosen = single_item_chosen(t, item, keep_name)
     sold = week_lists(recorded(t).join(chosen, "item", "left_semi"), ["item"], "season_week", "sold")
     keyed = chosen.join(sold, "item", "left")
     dense = expand_over(keyed, axis(ranked_active_weeks(t), "season_week", "week_rank"))
     return dense.select(
-        "season_week", "week_rank", F.explode_outer(lookup("by_week", F.col("season_week"))).alias("sold")
+        *(["item"] if keep_name else []),
+        "season_week",
+        "week_rank",
+        F.explode_outer(lookup("by_week", F.col("season_week"))).alias("sold"),
     )
 
 
-def single_item_shares(spark: SparkSession, root: str, item: str = DEFAULT_ITEM) -> DataFrame:
-    """Older share history for one item: only groups with some share line that week."""
+def single_item_shares(
+    spark: SparkSession, root: str, item: str = DEFAULT_ITEM, keep_name: bool = False
+) -> DataFrame:
+    """Older share history for one item: only groups with some share line that week.
+
+    With ``keep_name`` (the exploratory notebook's layout) only fruit and
+    vegetable items qualify and each row keeps the item name.
+    """
     t = hub_tables(spark, root)
-    chosen = chosen_catalog_items(t, [item])
+    chosen = single_item_chosen(t, item, keep_name)
     listed = chosen.select(F.count(F.lit(1))).scalar()
     lines = complete_lines(t).join(chosen, "item", "left_semi")
     roll = rolled_up(lines_with_members(lines, t), "season_week", "group_id")
@@ -163,6 +186,7 @@ def single_item_shares(spark: SparkSession, root: str, item: str = DEFAULT_ITEM)
     out = null_safe_join(scaffold, roll.select("season_week", "group_id", "served", "partial_lines"),
                          ["season_week", "group_id"], "left")
     return out.select(
+        *([F.lit(item).alias("item")] if keep_name else []),
         "group_id", "season_week", "served", "partial_lines",
         legacy_share_label("served", "partial_lines").alias("label"),
     )

@@ -15,6 +15,7 @@ import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from furrow.operators.offers import stated_lines
 from furrow.operators.totals import totals_by
@@ -34,18 +35,20 @@ def archive_totals(lines: DataFrame) -> DataFrame:
     return totals_by(stated_lines(lines), "item", "season_week").select(*TOTAL_COLUMNS)
 
 
-def run_archive_stream(
+def start_archive_stream(
     spark: SparkSession,
     source: str,
     checkpoint: str,
     out_dir: str,
     max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Process every archive file not yet seen, update the totals and return them.
-
-    Runs with an available-now trigger: it consumes what has arrived (in
-    batches of ``max_files_per_trigger`` files if given) and stops.  Calling it
-    again later picks up only the files that arrived since.
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Start the totals query over the archive files under ``source`` and return it.
+
+    With ``processing_time`` (such as ``"10 minutes"``) it keeps running and
+    picks up new files on that schedule; without it, it consumes what has
+    arrived (in batches of ``max_files_per_trigger`` files if given) and stops.
+    Each batch rewrites the complete totals table at ``out_dir``.
     """
     reader = spark.readStream.schema(SCHEMAS["farm_produce"])
     if max_files_per_trigger:
@@ -55,14 +58,23 @@ def run_archive_stream(
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out_dir)
 
-    query = (
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    writer = totals.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def run_archive_stream(
+    spark: SparkSession,
+    source: str,
+    checkpoint: str,
+    out_dir: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Process every archive file not yet seen, update the totals and return them.
+
+    Calling it again later picks up only the files that arrived since.
+    """
+    start_archive_stream(spark, source, checkpoint, out_dir, max_files_per_trigger).awaitTermination()
     return spark.read.schema(archive_totals_schema(spark)).parquet(out_dir)
 
 

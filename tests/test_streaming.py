@@ -50,3 +50,22 @@ def test_stream_matches_batch_across_restarts(spark, scratch):
     assert sum(r["lines"] for r in final.collect()) == sum(
         1 for r in lines if (r["av_max"] if r["av_max"] is not None else r["av_min"]) is not None
     )
+
+
+def test_scheduled_stream_keeps_running_until_stopped(spark, scratch):
+    from furrow.streaming.archive import start_archive_stream
+
+    arrivals = os.path.join(scratch, "archive")
+    os.makedirs(arrivals)
+    _drop(spark, arrivals, "part-a", _lines()[:30])
+    ck, out = os.path.join(scratch, "ck"), os.path.join(scratch, "out")
+    query = start_archive_stream(spark, os.path.join(arrivals, "*"), ck, out, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+        first = spark.read.parquet(out).count()
+        _drop(spark, arrivals, "part-b", _lines()[30:])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark.read.parquet(out).count() >= first

@@ -167,3 +167,12 @@ def test_notebook_layouts_of_single_item_views(spark, root):
     assert history.single_item_card(spark, root, item="Honey").count() == 7
     prices = history.single_item_prices(spark, root, item=LEEK, item_column=True)
     assert prices.columns[0] == "item" and {r["item"] for r in prices.collect()} == {LEEK}
+
+
+def test_notebook_layouts_of_single_item_histories(spark, root):
+    sales = history.single_item_sales(spark, root, item=LEEK, keep_name=True)
+    assert sales.columns == ["item", "season_week", "week_rank", "sold"] and sales.count() == 3
+    assert history.single_item_sales(spark, root, item="Honey", keep_name=True).count() == 0
+    assert history.single_item_sales(spark, root, item="Honey").count() == 3
+    got = rows(history.single_item_shares(spark, root, item=LEEK, keep_name=True), "item", "group_id", "season_week")
+    assert got == [(LEEK, "A", "14.01"), (LEEK, "A", "14.02"), (LEEK, "B", "14.01"), (LEEK, "B", "14.04")]
