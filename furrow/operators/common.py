@@ -64,13 +64,23 @@ def byte_rank(order: Column, name: str = "position") -> Column:
     return F.dense_rank().over(Window.orderBy(order)).cast("int").alias(name)
 
 
+# Most entries an axis may hold; calendar weeks stay far below it.
+MAX_AXIS_ROWS = 100_000
+
+
 def axis(df: DataFrame, *cols: str) -> Column:
     """The rows of a small dimension DataFrame as one array, a scalar subquery.
 
     ``expand_over`` densifies another DataFrame along it without a join: each
-    row is repeated once per element.  The array is computed once per query.
+    row is repeated once per element.  The array is computed once per query;
+    a dimension larger than ``MAX_AXIS_ROWS`` fails the query instead of being
+    gathered into one task.
     """
-    return df.select(F.sort_array(F.collect_list(F.struct(*cols))).alias("axis")).scalar()
+    agg = df.agg(F.sort_array(F.collect_list(F.struct(*cols))).alias("axis"), F.count(F.lit(1)).alias("n"))
+    guarded = F.when(F.col("n") <= MAX_AXIS_ROWS, F.col("axis")).otherwise(
+        F.raise_error(F.lit(f"axis longer than {MAX_AXIS_ROWS} entries"))
+    )
+    return agg.select(guarded.alias("axis")).scalar()
 
 
 def expand_over(df: DataFrame, along: Column) -> DataFrame:

@@ -101,3 +101,28 @@ def test_cells_trim_tabs_and_line_breaks(spark):
     df = spark.createDataFrame([(c,) for c in cells], "c string")
     got = [tuple(r) for r in df.select(parse_whole("c"), parse_double("c")).collect()]
     assert got == [(7, 7.0), (None, 12.5), (12, 12.0), (None, None)]
+
+
+def test_cell_band(spark):
+    from furrow.functions.expressions import cell_band
+
+    df = spark.createDataFrame([(0.0,), (1.0,), (1.5,), (400.0,), (None,)], "v double")
+    assert [r[0] for r in df.select(cell_band("v")).collect()] == ["<= 1", "<= 1", "> 1", "> 1", None]
+
+
+def test_axis_refuses_an_unbounded_dimension(spark):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from furrow.operators import common
+
+    weeks = spark.range(5).select(F.col("id").cast("string").alias("season_week"))
+    items = spark.createDataFrame([("Plum",)], "item string")
+    assert common.expand_over(items, common.axis(weeks, "season_week")).count() == 5
+    old = common.MAX_AXIS_ROWS
+    common.MAX_AXIS_ROWS = 3
+    try:
+        with pytest.raises(Exception, match="axis longer than 3 entries"):
+            common.expand_over(items, common.axis(weeks, "season_week")).collect()
+    finally:
+        common.MAX_AXIS_ROWS = old
