@@ -1,4 +1,4 @@
-"""Every query against its reference SQL, run by DuckDB over the same tables."""
+"""Every query against the SQL statement of its result, run by DuckDB over the same tables."""
 
 from pathlib import Path
 
@@ -88,7 +88,7 @@ def tables(request, data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, tables, name):
+def test_matches_its_sql(spark, tables, name):
     root, con = tables
     fn, sql = CASES[name]
     diffs = compare(fn(spark, root), con, (SQL / sql).read_text())
