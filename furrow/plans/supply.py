@@ -91,13 +91,17 @@ def order_rate_matrix(spark: SparkSession, root: str, start=None, end=None, item
 
 
 def with_farm_totals(matrix: DataFrame) -> DataFrame:
-    """Matrix cells plus one total row per (farm, detail, farm_label) of the kept cells."""
-    totals = matrix.groupBy("farm", "detail", "farm_label").agg(F.sum("value").alias("value"))
-    cells = matrix.select("item", "farm", "detail", "farm_label", F.lit(False).alias("is_total"), "value")
-    rows = totals.select(
-        F.lit(None).cast("string").alias("item"), "farm", "detail", "farm_label", F.lit(True).alias("is_total"), "value"
+    """Matrix cells plus one total row per (farm, detail, farm_label) of the kept cells.
+
+    One grouping-sets aggregate over the (small) matrix gives both levels, so
+    the offer lines behind it are read once.  Cells are unique per (item,
+    farm, detail), so their level reproduces each cell's value.
+    """
+    keys = ["farm", "detail", "farm_label"]
+    both = matrix.groupingSets([[*keys, "item"], keys], *keys, "item").agg(
+        F.sum("value").alias("value"), F.grouping("item").alias("level")
     )
-    return cells.unionByName(rows)
+    return both.select("item", "farm", "detail", "farm_label", (F.col("level") == 1).alias("is_total"), "value")
 
 
 def matrix_farm_totals(spark: SparkSession, root: str, start=None, end=None, items: Items = None) -> DataFrame:

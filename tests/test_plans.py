@@ -89,3 +89,9 @@ def test_broadcast_only_behind_the_row_bound(spark):
     assert "ResolvedHint" not in big._jdf.queryExecution().analyzed().toString()
     items = spark.createDataFrame([("Plum",), ("Leek",)], "item string")
     assert keep_items(items, "Plum").count() == 1
+
+
+def test_matrix_with_totals_reads_the_archive_once(spark, root):
+    scans = [line for line in plan(supply.matrix_farm_totals(spark, root)).splitlines()
+             if line.startswith("Location:") and "farm_produce" in line]
+    assert len(scans) == 1
