@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.expressions import availability, is_positive_offer, month_start, order_ratio, strict_sum
@@ -51,6 +51,7 @@ def week_item_totals(offers: DataFrame) -> DataFrame:
         F.count(a).alias("stated"),
         F.sum(a).alias("availability"),
         F.when(F.count(o) == F.count(F.when(stated, F.lit(1))), F.sum(o)).alias("order_qty"),
+        F.min(F.when(stated, F.col("date"))).alias("first_date"),
     )
 
 
@@ -67,33 +68,45 @@ def week_axis(t: HubTables, start=None, end=None) -> Column:
     return axis(weeks, "season_week", "date")
 
 
-def expand_items(t: HubTables, keyed: DataFrame, values: dict[str, float], weeks: Column) -> DataFrame:
+def expand_items(
+    t: HubTables, keyed: DataFrame, values: dict[str, float], weeks: Column, extra: tuple[str, ...] = ()
+) -> DataFrame:
     """Every keyed item x unit x week of ``weeks``, with ``values`` looked up in its week map.
 
     ``keyed`` holds one row per item with its ``by_week`` map; a week with no
-    entry, or a null total, takes the value's default.
+    entry, or a null total, takes the value's default.  ``extra`` columns of
+    ``keyed`` are carried along.
     """
     dense = expand_over(with_units(keyed, t), weeks)
     found = lookup("by_week", F.col("season_week"))
     cols = [F.coalesce(found[v], F.lit(d)).alias(v) for v, d in values.items()]
-    return dense.select("season_week", "date", "item", "per", *cols)
+    return dense.select("season_week", "date", "item", "per", *cols, *extra)
 
 
-def weekly_frame(t: HubTables, items: Items = None, start=None, end=None) -> DataFrame:
+def weekly_frame(t: HubTables, items: Items = None, start=None, end=None, carry_first: bool = False) -> DataFrame:
     """The dense weekly series of offered items, cut to ``items`` and [start, end].
 
     The archive is read once: per (item, week) totals, then per item the
-    'offered' flag and the week map in a single aggregate.
+    'offered' flag and the week map in a single aggregate.  With
+    ``carry_first`` each row also carries ``first_date``, the earliest date of
+    any stated line (the default start of the trend views), taken from the
+    same aggregate.
     """
-    totals = week_item_totals(t.farm_produce).filter(F.col("item").isNotNull())
+    totals = week_item_totals(t.farm_produce)
     stated = totals.withColumn("season_week", F.when(F.col("stated") > 0, F.col("season_week")))
     per_item = stated.groupBy("item").agg(
         F.max("positive").alias("offered"),
         F.map_from_entries(F.collect_list(week_entries("season_week", ["availability", "order_qty"]))).alias("by_week"),
+        F.min("first_date").alias("first_date"),
     )
-    keyed = keep_items(per_item.filter(F.col("offered")).select("item", "by_week"), items)
+    extra: tuple[str, ...] = ()
+    if carry_first:
+        # Over every item's row (unoffered and null items included): one row per item, a small window.
+        per_item = per_item.withColumn("first_date", F.min("first_date").over(Window.partitionBy()))
+        extra = ("first_date",)
+    offered = per_item.filter(F.col("offered") & F.col("item").isNotNull()).select("item", "by_week", *extra)
     values = {"availability": 0.0, "order_qty": 0.0}
-    return expand_items(t, keyed, values, week_axis(t, start, end))
+    return expand_items(t, keep_items(offered, items), values, week_axis(t, start, end), extra)
 
 
 def weekly_series(spark: SparkSession, root: str) -> DataFrame:
@@ -132,12 +145,21 @@ def bounds_series(spark: SparkSession, root: str, items: Items = None, start=Non
 
 
 def trend_input(t: HubTables, items: Items, start, end, grain: str) -> tuple[DataFrame, Column]:
-    """Weekly-series rows cut to the items and range, dates floored to months for 'month'."""
+    """Weekly-series rows cut to the items and range, dates floored to months for 'month'.
+
+    Returns the rows and the start as a column; without a start it is the
+    rows' carried ``first_date``, so the archive is still read only once.
+    """
     if grain not in ("week", "month"):
         raise ValueError("grain must be 'week' or 'month'")
-    start_col = earliest_stated_date(t) if start is None else F.lit(start)
     end = t.as_of if end is None else end
-    rows = weekly_frame(t, items, start_col, end)
+    if start is None:
+        rows = weekly_frame(t, items, None, end, carry_first=True)
+        start_col = F.col("first_date")
+        rows = rows.filter(F.col("date") >= start_col)
+    else:
+        start_col = F.lit(start)
+        rows = weekly_frame(t, items, start_col, end)
     if grain == "month":
         rows = rows.withColumn("date", month_start("date"))
     return rows, start_col

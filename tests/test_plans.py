@@ -95,3 +95,9 @@ def test_matrix_with_totals_reads_the_archive_once(spark, root):
     scans = [line for line in plan(supply.matrix_farm_totals(spark, root)).splitlines()
              if line.startswith("Location:") and "farm_produce" in line]
     assert len(scans) == 1
+
+
+def test_trend_with_default_start_reads_the_archive_once(spark, root):
+    scans = [line for line in plan(series.item_trend(spark, root)).splitlines()
+             if line.startswith("Location:") and "farm_produce" in line]
+    assert len(scans) == 1
