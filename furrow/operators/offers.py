@@ -74,7 +74,3 @@ def default_date_range(spark: SparkSession, root: str) -> DataFrame:
     """Default date range of the availability views."""
     return default_range(hub_tables(spark, root))
 
-
-def earliest_stated_date(t: HubTables):
-    """The earliest stated offer's date as a scalar-subquery column."""
-    return stated_lines(t.farm_produce).select(F.min("date")).scalar()

@@ -26,8 +26,8 @@ from furrow.functions.expressions import availability, is_positive_offer, month_
 from furrow.operators.calendar import active_week_dates
 from furrow.operators.common import Items, axis, expand_over, keep_items
 from furrow.operators.lookups import with_units
-from furrow.operators.offers import earliest_stated_date, stated_lines
-from furrow.operators.reshape import lookup, week_entries, week_map
+from furrow.operators.offers import stated_lines
+from furrow.operators.reshape import lookup, week_entries
 from furrow.operators.snapshots import SnapshotMismatchError
 from furrow.sources.tables import DATED_LISTS, HubTables, hub_tables
 
@@ -115,18 +115,40 @@ def weekly_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stated_week_maps(t: HubTables, availability_total: Column) -> DataFrame:
-    """Per item with any stated offer (zeros included): a week map of ``availability_total``."""
-    lines = stated_lines(t.farm_produce).filter(F.col("item").isNotNull())
-    facts = lines.groupBy("item", "season_week").agg(availability_total.alias("availability"))
-    return week_map(facts, ["item"], "season_week", ["availability"])
+    """Per item with any stated offer (zeros included): a week map of ``availability_total``.
+
+    Each row also carries ``first_date``, the earliest date of any stated line
+    of any item (null items included), from the same aggregate.
+    """
+    lines = stated_lines(t.farm_produce)
+    facts = lines.groupBy("item", "season_week").agg(
+        availability_total.alias("availability"), F.min("date").alias("first_date")
+    )
+    per_item = facts.groupBy("item").agg(
+        F.map_from_entries(F.collect_list(week_entries("season_week", ["availability"]))).alias("by_week"),
+        F.min("first_date").alias("first_date"),
+    )
+    # One row per item, a small window.
+    per_item = per_item.withColumn("first_date", F.min("first_date").over(Window.partitionBy()))
+    return per_item.filter(F.col("item").isNotNull())
+
+
+def availability_series(t: HubTables, total: Column, items: Items, start, end) -> DataFrame:
+    """Dense availability-only series of items with a stated offer, cut to items and [start, end]."""
+    end = t.as_of if end is None else end
+    keyed = keep_items(stated_week_maps(t, total), items)
+    values = {"availability": 0.0}
+    if start is None:
+        rows = expand_items(t, keyed, values, week_axis(t, None, end), ("first_date",))
+        rows = rows.filter(F.col("date") >= F.col("first_date"))
+    else:
+        rows = expand_items(t, keyed, values, week_axis(t, start, end))
+    return rows.select("season_week", "date", "item", "per", "availability")
 
 
 def plain_frame(t: HubTables, items: Items = None, start=None, end=None) -> DataFrame:
     """Older series: items with any stated offer, availability only."""
-    start = earliest_stated_date(t) if start is None else start
-    end = t.as_of if end is None else end
-    keyed = keep_items(stated_week_maps(t, F.sum("availability")), items)
-    return expand_items(t, keyed, {"availability": 0.0}, week_axis(t, start, end))
+    return availability_series(t, F.sum("availability"), items, start, end)
 
 
 def plain_series(spark: SparkSession, root: str, items: Items = None, start=None, end=None) -> DataFrame:
@@ -136,12 +158,8 @@ def plain_series(spark: SparkSession, root: str, items: Items = None, start=None
 
 def bounds_series(spark: SparkSession, root: str, items: Items = None, start=None, end=None) -> DataFrame:
     """Notebook series: summed upper bounds per item and week, falling back to summed lower bounds."""
-    t = hub_tables(spark, root)
-    start = earliest_stated_date(t) if start is None else start
-    end = t.as_of if end is None else end
     total = F.coalesce(strict_sum("av_max"), strict_sum("av_min"), F.lit(0.0))
-    keyed = keep_items(stated_week_maps(t, total), items)
-    return expand_items(t, keyed, {"availability": 0.0}, week_axis(t, start, end))
+    return availability_series(hub_tables(spark, root), total, items, start, end)
 
 
 def trend_input(t: HubTables, items: Items, start, end, grain: str) -> tuple[DataFrame, Column]:

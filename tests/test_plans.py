@@ -101,3 +101,10 @@ def test_trend_with_default_start_reads_the_archive_once(spark, root):
     scans = [line for line in plan(series.item_trend(spark, root)).splitlines()
              if line.startswith("Location:") and "farm_produce" in line]
     assert len(scans) == 1
+
+
+def test_older_series_read_the_archive_once(spark, root):
+    for build in (series.plain_series, series.bounds_series):
+        scans = [line for line in plan(build(spark, root)).splitlines()
+                 if line.startswith("Location:") and "farm_produce" in line]
+        assert len(scans) == 1
