@@ -15,7 +15,10 @@ TARGETS = {"good": 0.96, "poor": 0.03, "toxic": 0.01}
 
 # Words are hashed into so many counters, so the classifier has that size at any input.
 BUCKETS = 1 << 14
-SMOOTHING = 0.1
+# Documents' worth of the usual share of a word that each domain starts with.
+PRIOR = 2.0
+# Counters with fewer documents tell nothing: a large domain would seem to avoid their words.
+MIN_SEEN = 5
 # Words are not independent, so their sum overstates what they show.
 TEMPER = 0.3
 MAX_ROUNDS = 25
@@ -52,15 +55,19 @@ def domain_posteriors(docs: DataFrame, known: DataFrame, domains: Sequence[str])
     counts = {r.bucket: r[1:] for r in seen.groupBy("bucket").agg(*of).collect()}
     sizes = counts.get(-1, (0,) * len(domains))
 
-    def odds(i: int, bucket: int) -> float:
-        """Of a word in domain i against the first domain."""
+    def log_odds(i: int, bucket: int) -> float:
+        """Of a document having the word if it is of domain i, against the first domain."""
         row = counts.get(bucket, (0,) * len(domains))
-        return math.log((row[i] + SMOOTHING) / (sizes[i] + 1)) - math.log((row[0] + SMOOTHING) / (sizes[0] + 1))
+        if sum(row) < MIN_SEEN:
+            return 0.0
+        usual = sum(row) / sum(sizes)
+        here, first = ((row[k] + PRIOR * usual) / (sizes[k] + PRIOR) for k in (i, 0))
+        return math.log(here / first)
 
     scores = [F.lit(0.0)]
     for i in range(1, len(domains)):
         # One constant of text is quicker to plan with than thousands of numbers.
-        table = F.split(F.lit(",".join(f"{odds(i, b):.4f}" for b in range(BUCKETS))), ",").cast("array<double>")
+        table = F.split(F.lit(",".join(f"{log_odds(i, b):.4f}" for b in range(BUCKETS))), ",").cast("array<double>")
         total = F.aggregate("buckets", F.lit(0.0), _add_from(table))
         scores.append(F.lit(math.log((sizes[i] + 1) / (sizes[0] + 1))) + TEMPER * total)
     found = rows.select("doc_id", F.size(F.split("text", " ")).cast("long").alias("tokens"), _word_buckets(F.col("text")).alias("buckets"))
@@ -75,7 +82,8 @@ def fit_rates(posteriors: DataFrame, targets: Mapping[str, float], whole: str, m
 
     Least squares brings the expected words of each domain, which are the sum of words x
     posterior x rate, to their targets. The domain ``whole`` keeps as many words as it has, and
-    the others are measured against it. Each round of projected gradient sums a few numbers
+    the others are measured against it. With a ``max_rate``, a domain that is too small for its
+    target gives all it has. Each round of projected gradient sums a few numbers
     over all documents; the rates follow from those sums, so none are gathered.
     """
     names = list(targets)
@@ -87,19 +95,31 @@ def fit_rates(posteriors: DataFrame, targets: Mapping[str, float], whole: str, m
 
     have = sums([*p, *[p[i] * p[j] for i in size for j in size]])
     total = have[names.index(whole)] / targets[whole]
-    rate = F.lit(1.0)
-    if total > 0:
-        # The gradient is scaled by the inverse of how the domains overlap, as in a Newton step.
-        overlap = [[have[len(names) * (i + 1) + j] / total + (1e-6 if i == j else 0.0) for j in size] for i in size]
-        for _ in range(MAX_ROUNDS):
-            now = sums([x * rate for x in p])
-            off = [now[i] / total - targets[d] for i, d in enumerate(names)]
-            if max(map(abs, off)) < TOLERANCE:
-                break
-            step = _solve(overlap, off)
-            rate = F.greatest(F.lit(0.0), rate - sum((x * s for x, s in zip(p, step)), F.lit(0.0)))
-            if max_rate is not None:
-                rate = F.least(F.lit(max_rate), rate)
+    if not total:
+        return posteriors.withColumn("rate", F.lit(1.0))
+    most = math.inf if max_rate is None else max_rate
+    want = [min(targets[d], most * have[i] / total) for i, d in enumerate(names)]
+    # The gradient is scaled by the inverse of how the domains overlap, as in a Newton step.
+    overlap = [[have[len(names) * (i + 1) + j] / total + (1e-6 if i == j else 0.0) for j in size] for i in size]
+
+    def distance(rate: Column) -> tuple[float, list[float]]:
+        off = [now / total - w for now, w in zip(sums([x * rate for x in p]), want)]
+        return sum(x * x for x in off), off
+
+    rate, scale = F.lit(1.0), 1.0
+    error, off = distance(rate)
+    for _ in range(MAX_ROUNDS):
+        if math.sqrt(error) < TOLERANCE:
+            break
+        step = [scale * x for x in _solve(overlap, off)]
+        nearer = F.greatest(F.lit(0.0), rate - sum((x * s for x, s in zip(p, step)), F.lit(0.0)))
+        if max_rate is not None:
+            nearer = F.least(F.lit(max_rate), nearer)
+        new_error, new_off = distance(nearer)
+        if new_error < error:
+            rate, error, off = nearer, new_error, new_off
+        else:
+            scale /= 2
     return posteriors.withColumn("rate", rate)
 
 
