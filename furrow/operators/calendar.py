@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.operators.common import broadcast_if_small, byte_rank
+from furrow.operators.common import byte_rank
 from furrow.sources.tables import HubTables, hub_tables
 
 # Group id of a holiday week's placeholder rows.
@@ -50,10 +50,9 @@ def week_date_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Date every offer line by its week from the whole calendar (the older dashboards' rule).
 
     A week with two dates gives the line two rows; an unknown week one row with
-    a null date.  The calendar's distinct week-date pairs are broadcast after a
-    count bounds them, so the archive is never shuffled on its few week keys.
+    a null date.  Spark broadcasts the calendar's distinct week-date pairs when
+    their measured size allows, and splits hot weeks otherwise.
     """
     t = hub_tables(spark, root)
     lines = t.farm_produce.select("line_id", "season_week")
-    weeks = broadcast_if_small(calendar_week_dates(t))
-    return lines.join(weeks, "season_week", "left").select("line_id", "season_week", "cal_date")
+    return lines.join(calendar_week_dates(t), "season_week", "left").select("line_id", "season_week", "cal_date")

@@ -9,21 +9,6 @@ from pyspark.sql import functions as F
 
 Items = Sequence[str] | DataFrame | None
 
-# Most rows a dimension table may have to be broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when a count shows at most ``max_rows`` rows.
-
-    The count stops at ``max_rows + 1``.  A larger table is returned
-    unmarked, and Spark then picks the join (a shuffle join, or a broadcast
-    that adaptive execution proves small at run time).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where a null key matches a null key.
 
@@ -64,25 +49,21 @@ def byte_rank(order: Column, name: str = "position") -> Column:
     return F.dense_rank().over(Window.orderBy(order)).cast("int").alias(name)
 
 
-# Most entries an axis may hold; calendar weeks stay far below it.
-MAX_AXIS_ROWS = 100_000
-
-
 def axis(df: DataFrame, *cols: str) -> Column:
-    """The rows of a small dimension DataFrame as one array, a scalar subquery.
+    """The rows of a calendar-sized DataFrame as one array, a scalar subquery.
 
-    ``expand_over`` densifies another DataFrame along it without a join: each
-    row is repeated once per element.  The array is computed once per query;
-    a dimension larger than ``MAX_AXIS_ROWS`` fails the query instead of being
-    gathered into one task.
+    ``expand_over`` densifies another DataFrame along it without a join.  The
+    array is computed once per query and has about 52 entries per year.
     """
-    agg = df.agg(F.sort_array(F.collect_list(F.struct(*cols))).alias("axis"), F.count(F.lit(1)).alias("n"))
-    guarded = F.when(F.col("n") <= MAX_AXIS_ROWS, F.col("axis")).otherwise(
-        F.raise_error(F.lit(f"axis longer than {MAX_AXIS_ROWS} entries"))
-    )
-    return agg.select(guarded.alias("axis")).scalar()
+    return df.agg(F.sort_array(F.collect_list(F.struct(*cols))).alias("axis")).scalar()
 
 
-def expand_over(df: DataFrame, along: Column) -> DataFrame:
-    """Repeat every row of ``df`` once per element of the array ``along``."""
-    return df.select("*", F.inline(along))
+def expand_over(df: DataFrame, along: Column, *keys: str) -> DataFrame:
+    """Repeat every row of ``df`` once per element of the array ``along``.
+
+    The rows are dealt by ``keys`` over as many tasks as a shuffle has.  Before
+    the expansion they are few and small, so adaptive execution would otherwise
+    leave them in one task, which would then make and write every dense row.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, *keys).select("*", F.inline(along))

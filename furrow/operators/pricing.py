@@ -25,20 +25,30 @@ CARD_NAMES = ("Category", "Per", "Note", "Average Cost", "75th % Cost", "50th %
 DEFAULT_ITEM = "Lettuce - Salad Mix"
 
 
-# Exact type of cost sums: ten decimals, far more than any price carries.
+# Exact type of cost sums: ten decimals, more than most prices carry.
 COST_SUM_TYPE = "decimal(24,10)"
 
 
-def price_counts(t: HubTables, items: Items = None) -> DataFrame:
-    """Number of priced lines per (item, cost), costs compared unrounded, and their exact sum."""
-    lines = keep_items(priced_lines(t.farm_produce).select("item", "cost"), items)
-    return lines.groupBy("item", "cost").agg(
+def with_exact_cost(lines: DataFrame, *keys: str) -> DataFrame:
+    """Lines per ``keys``, and the sum of their costs in two parts that add up in any order.
+
+    These are an exact decimal, and what costs have beyond its ten decimals, which mostly is 0.
+    """
+    exact = F.col("cost").cast(COST_SUM_TYPE)
+    return lines.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("count"),
-        F.sum(F.col("cost").cast(COST_SUM_TYPE)).alias("cost_total"),
+        F.sum(exact).alias("cost_total"),
+        F.sum(F.col("cost") - exact.cast("string").cast("double")).alias("cost_rest"),
     )
 
 
-def exact_mean(total, n):
+def price_counts(t: HubTables, items: Items = None) -> DataFrame:
+    """Number of priced lines per (item, cost), costs compared unrounded, and their sum."""
+    lines = keep_items(priced_lines(t.farm_produce).select("item", "cost"), items)
+    return with_exact_cost(lines, "item", "cost")
+
+
+def exact_mean(total, rest, n):
     """Mean from an exact decimal total: the total rounded once to a double, then divided.
 
     A double sum would depend on the order Spark adds the partitions in, and a
@@ -46,7 +56,7 @@ def exact_mean(total, n):
     to run.  The decimal goes through its text form, whose parse to double is
     correctly rounded.
     """
-    return total.cast("string").cast("double") / n
+    return (total.cast("string").cast("double") + rest) / n
 
 
 def price_stats(counts: DataFrame) -> DataFrame:
@@ -55,7 +65,7 @@ def price_stats(counts: DataFrame) -> DataFrame:
     qs = F.percentile(F.col("cost"), [0.75, 0.5, 0.25], F.col("count"))
     stats = counts.groupBy("item").agg(
         n.alias("lines"),
-        exact_mean(F.sum("cost_total"), n).alias("avg_cost"),
+        exact_mean(F.sum("cost_total"), F.sum("cost_rest"), n).alias("avg_cost"),
         qs.alias("qs"),
         F.max("cost").alias("max_cost"),
     )

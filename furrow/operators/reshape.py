@@ -13,10 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Widest pivot we build; Spark's own limit on discovered pivot values is 10,000.
-MAX_WIDE_COLUMNS = 10_000
-
-
 def week_entries(week: str, values: Sequence[str]) -> Column:
     """Map entry (week -> struct of ``values``); null, and so skipped by ``collect_list``, for a null week."""
     return F.when(F.col(week).isNotNull(), F.struct(F.col(week), F.struct(*[F.col(v) for v in values])))
@@ -49,38 +45,8 @@ def lookup(map_col: str, week: Column) -> Column:
 
 
 def header_values(df: DataFrame, column: str, order: Sequence[Column] | None = None) -> list:
-    """Non-null values of a pivot column, in ``order``; ``df`` holds each value once.
-
-    At most ``MAX_WIDE_COLUMNS`` headers reach the driver.  A wider result is
-    refused with a clear error: keep such data in its long form.
-    """
-    keys = df.filter(F.col(column).isNotNull())
-    rows = keys.orderBy(*(order or [F.col(column)])).select(column).limit(MAX_WIDE_COLUMNS + 1).collect()
-    if len(rows) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"{column} has more than {MAX_WIDE_COLUMNS} values; use the long layout")
-    return [r[0] for r in rows]
-
-
-def pivot_wide(
-    long_df: DataFrame,
-    index: Sequence[str],
-    column: str,
-    value: str,
-    values: Sequence,
-    fill=None,
-) -> DataFrame:
-    """One row per ``index``, one column per header in ``values``; gaps become ``fill``.
-
-    Two long rows for one cell show the greater value.
-    """
-    wide = long_df.groupBy(*index).pivot(column, list(values)).agg(F.max(value))
-    if fill is None:
-        return wide
-    names = [str(v) for v in values]
-    return wide.select(
-        *[F.col(f"`{c}`") for c in index],
-        *[F.coalesce(F.col(f"`{n}`"), F.lit(fill)).alias(n) for n in names],
-    )
+    """Values of a column that become headers, in ``order``; ``df`` holds each value once."""
+    return [r[0] for r in df.orderBy(*(order or [F.col(column)])).select(column).collect()]
 
 
 def wide_from_map(keyed: DataFrame, index: Sequence[str], headers: Sequence[str], cell, fill) -> DataFrame:
@@ -89,7 +55,5 @@ def wide_from_map(keyed: DataFrame, index: Sequence[str], headers: Sequence[str]
     ``cell`` turns the map's entry for a header (a column, null when absent)
     into the cell value; missing cells become ``fill``.
     """
-    if len(headers) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"more than {MAX_WIDE_COLUMNS} columns; use the long layout")
     cols = [F.coalesce(cell(lookup("by_week", F.lit(h))), F.lit(fill)).alias(str(h)) for h in headers]
     return keyed.select(*[F.col(c) for c in index], *cols)

@@ -54,12 +54,17 @@ def sales_keyed(t: HubTables, items: Items = None) -> DataFrame:
 
 def sales_dense(keyed: DataFrame, weeks) -> DataFrame:
     """Long sales history: each item x week of ``weeks``, one row per sold text or one null row."""
-    dense = expand_over(keyed, weeks)
+    dense = expand_over(keyed, weeks, "item")
     return dense.select(
         "item", "slug", "season_week", F.explode_outer(lookup("by_week", F.col("season_week"))).alias("sold")
     )
 
 
+def sold_texts(texts):
+    """The distinct sold texts of a week in one cell."""
+    return F.array_join(texts, "; ")
+
+
 def sales_frame(t: HubTables, items: Items = None) -> DataFrame:
     """Chosen catalog items x active weeks with each distinct recorded sold text, or null."""
     return sales_dense(sales_keyed(t, items), axis(active_week_names(t), "season_week"))
@@ -73,11 +78,11 @@ def sales_history(spark: SparkSession, root: str, items: Items = None) -> DataFr
 def sales_history_wide(spark: SparkSession, root: str, items: Items = None) -> DataFrame:
     """The store history as displayed: one row per item, one column per active week, newest first.
 
-    Each cell shows the item's sold text that week (the greater of two), or ''.
+    Each cell shows the item's sold text that week, several in text order joined by '; ', or ''.
     """
     t = hub_tables(spark, root)
     weeks = header_values(active_week_names(t), "season_week", [F.col("season_week").desc()])
-    return wide_from_map(sales_keyed(t, items), ["item", "slug"], weeks, F.array_max, "")
+    return wide_from_map(sales_keyed(t, items), ["item", "slug"], weeks, sold_texts, "")
 
 
 def share_keyed(t: HubTables, items: Items = None) -> DataFrame:
@@ -91,7 +96,7 @@ def share_keyed(t: HubTables, items: Items = None) -> DataFrame:
 
 def share_dense(keyed: DataFrame, weeks) -> DataFrame:
     """Long share history: each (group, item) x week of ``weeks``."""
-    dense = expand_over(keyed, weeks)
+    dense = expand_over(keyed, weeks, "group_id", "item")
     found = lookup("by_week", F.col("season_week"))
     return dense.select("group_id", "item", "season_week", *[found[v].alias(v) for v in SHARE_VALUES])
 
@@ -106,6 +111,20 @@ def share_history(spark: SparkSession, root: str, items: Items = None) -> DataFr
     return share_frame(hub_tables(spark, root), items)
 
 
+def share_history_wide(spark: SparkSession, root: str, items: Items = None) -> DataFrame:
+    """The share history as displayed: groups and slugged items down, active weeks across, newest first."""
+    t = hub_tables(spark, root)
+    weeks = header_values(active_week_names(t), "season_week", [F.col("season_week").desc()])
+    return wide_shares(share_keyed(t, items), weeks)
+
+
+def wide_shares(keyed: DataFrame, weeks: list[str]) -> DataFrame:
+    """One row per (group, item) and one column per week with the share's label, or ''."""
+    slugged = keyed.withColumn("item", item_slug("item"))
+    wide = wide_from_map(slugged, ["group_id", "item"], weeks, lambda cell: cell["label"], "")
+    return wide.orderBy("group_id", "item")
+
+
 def ranked_active_weeks(t: HubTables) -> DataFrame:
     """Active weeks with their rank, latest first in text order."""
     return active_week_names(t).select("season_week", byte_rank(F.col("season_week").desc(), "week_rank"))
@@ -160,7 +179,7 @@ def single_item_sales(
     chosen = single_item_chosen(t, item, keep_name)
     sold = week_lists(recorded(t).join(chosen, "item", "left_semi"), ["item"], "season_week", "sold")
     keyed = chosen.join(sold, "item", "left")
-    dense = expand_over(keyed, axis(ranked_active_weeks(t), "season_week", "week_rank"))
+    dense = expand_over(keyed, axis(ranked_active_weeks(t), "season_week", "week_rank"), "item")
     return dense.select(
         *(["item"] if keep_name else []),
         "season_week",

@@ -10,6 +10,7 @@ session's shared ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import re
 
@@ -39,8 +40,12 @@ from furrow.sources.tables import DATED_LISTS, HubTables, hub_tables
 CARD_COLUMNS = ("item", "category", "per", "note", "avg_cost", "p75", "p50", "p25")
 
 
-def _base(spark: SparkSession, job: str, out_dir: str | None, t: HubTables, *parts: str) -> str:
+def _base(spark: SparkSession, job: str, out_dir: str | None, t: HubTables, *parts: str, **parameters) -> str:
+    """The job's output folder; calls with other ``parameters`` than the defaults get their own."""
     root = out_dir or output_dir(spark, job)
+    given = {k: f"plan {v.semanticHash()}" if isinstance(v, DataFrame) else str(v) for k, v in parameters.items() if v is not None}
+    if given:
+        parts = (f"parameters={hashlib.sha256(repr(sorted(given.items())).encode()).hexdigest()[:16]}", *parts)
     return posixpath.join(root, f"as_of={t.as_of}", *parts)
 
 
@@ -73,7 +78,7 @@ def farm_matrix_report(
     """Availability view: available, ordered and order-rate matrices, long and one wide table each."""
     t = hub_tables(spark, root)
     check_snapshots(t)
-    base = _base(spark, "farm_matrix_report", out_dir, t)
+    base = _base(spark, "farm_matrix_report", out_dir, t, start=start, end=end, items=items)
     cells = spark.read.parquet(write(supply.farm_cells(t, start, end, items), posixpath.join(base, "cells")))
     parts = [
         ("available", supply.available_cells(cells, t)),
@@ -100,7 +105,7 @@ def trend_report(
     """Trend view: per-item and combined series, each written, returned together by scope."""
     t = hub_tables(spark, root)
     check_snapshots(t)
-    base = _base(spark, "trend_report", out_dir, t)
+    base = _base(spark, "trend_report", out_dir, t, items=items, start=start, end=end, grain=None if grain == "week" else grain)
     rows, start_col = trend_input(t, items, start, end, grain)
     weekly = spark.read.parquet(write(rows, posixpath.join(base, "trend_input")))
     per_item = spark.read.parquet(write(item_trend_rows(weekly, start_col, grain), posixpath.join(base, "item_trend")))
@@ -118,7 +123,7 @@ def item_report(spark: SparkSession, root: str, items: Items = None, out_dir: st
     """Item search: card, price distribution, sales and share histories, text and wide layouts."""
     t = hub_tables(spark, root)
     check_snapshots(t)
-    base = _base(spark, "item_report", out_dir, t)
+    base = _base(spark, "item_report", out_dir, t, items=items)
     chosen = items if items is not None else chosen_catalog_items(t)
     counts = spark.read.parquet(write(price_counts(t, chosen), posixpath.join(base, "price_counts")))
     card = card_rows(t, items, counts).select(*CARD_COLUMNS)
@@ -130,11 +135,10 @@ def item_report(spark: SparkSession, root: str, items: Items = None, out_dir: st
     axis_weeks = F.array(*[F.struct(F.lit(w).alias("season_week")) for w in weeks])
     sales = spark.read.parquet(write(history.sales_keyed(t, items), posixpath.join(base, "sales_by_week")))
     write(history.sales_dense(sales, axis_weeks), posixpath.join(base, "sales_history"))
-    write(wide_from_map(sales, ["item", "slug"], weeks, F.array_max, ""), posixpath.join(base, "wide_sales"))
+    write(wide_from_map(sales, ["item", "slug"], weeks, history.sold_texts, ""), posixpath.join(base, "wide_sales"))
     shares = spark.read.parquet(write(history.share_keyed(t, items), posixpath.join(base, "shares_by_week")))
     write(history.share_dense(shares, axis_weeks), posixpath.join(base, "share_history"))
-    write(wide_from_map(shares, ["group_id", "item"], weeks, lambda c: c["label"], ""),
-          posixpath.join(base, "wide_shares"))
+    write(history.wide_shares(shares, weeks), posixpath.join(base, "wide_shares"))
     return card
 
 
@@ -149,7 +153,9 @@ def legacy_availability_refresh(spark: SparkSession, root: str, out_dir: str | N
 
 
 def _path_safe(text: str) -> str:
-    return re.sub(r"[^A-Za-z0-9_.-]+", "_", text)
+    """``text`` as a folder name; names that had to be changed get a digest, so no two are alike."""
+    plain = re.sub(r"[^A-Za-z0-9_.-]+", "_", text)
+    return plain if plain == text else f"{plain}-{hashlib.sha256(text.encode()).hexdigest()[:8]}"
 
 
 def legacy_item_deepdive(
@@ -162,8 +168,8 @@ def legacy_item_deepdive(
     path = write(card, posixpath.join(base, "card"))
     prices = distribution_text(distribution(price_counts(t, [item])))
     write(prices.select("rank", "cost_text", "count", "percent_text"), posixpath.join(base, "prices"))
-    write(history.single_item_sales(spark, root, item), posixpath.join(base, "sales"))
-    write(history.single_item_shares(spark, root, item), posixpath.join(base, "shares"))
+    write(history.single_item_sales(spark, t, item), posixpath.join(base, "sales"))
+    write(history.single_item_shares(spark, t, item), posixpath.join(base, "shares"))
     return spark.read.parquet(path)
 
 

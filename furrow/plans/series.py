@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.expressions import availability, is_positive_offer, month_start, order_ratio, strict_sum
@@ -77,7 +77,7 @@ def expand_items(
     entry, or a null total, takes the value's default.  ``extra`` columns of
     ``keyed`` are carried along.
     """
-    dense = expand_over(with_units(keyed, t), weeks)
+    dense = expand_over(with_units(keyed, t), weeks, "item", "per")
     found = lookup("by_week", F.col("season_week"))
     cols = [F.coalesce(found[v], F.lit(d)).alias(v) for v, d in values.items()]
     return dense.select("season_week", "date", "item", "per", *cols, *extra)
@@ -101,8 +101,7 @@ def weekly_frame(t: HubTables, items: Items = None, start=None, end=None, carry_
     )
     extra: tuple[str, ...] = ()
     if carry_first:
-        # Over every item's row (unoffered and null items included): one row per item, a small window.
-        per_item = per_item.withColumn("first_date", F.min("first_date").over(Window.partitionBy()))
+        per_item = per_item.withColumn("first_date", F.lit(t.first_stated))
         extra = ("first_date",)
     offered = per_item.filter(F.col("offered") & F.col("item").isNotNull()).select("item", "by_week", *extra)
     values = {"availability": 0.0, "order_qty": 0.0}
@@ -128,9 +127,7 @@ def stated_week_maps(t: HubTables, availability_total: Column) -> DataFrame:
         F.map_from_entries(F.collect_list(week_entries("season_week", ["availability"]))).alias("by_week"),
         F.min("first_date").alias("first_date"),
     )
-    # One row per item, a small window.
-    per_item = per_item.withColumn("first_date", F.min("first_date").over(Window.partitionBy()))
-    return per_item.filter(F.col("item").isNotNull())
+    return per_item.withColumn("first_date", F.lit(t.first_stated)).filter(F.col("item").isNotNull())
 
 
 def availability_series(t: HubTables, total: Column, items: Items, start, end) -> DataFrame:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from furrow.functions.expressions import order_ratio, round2, strict_sum, whole_number
 from furrow.operators.calendar import calendar_week_dates
-from furrow.operators.common import Items, broadcast_if_small, keep_items
+from furrow.operators.common import Items, keep_items
 from furrow.operators.lookups import with_tiers
-from furrow.operators.reshape import header_values, pivot_wide
+from furrow.operators.reshape import header_values
 from furrow.operators.offers import stated_lines
 from furrow.sources.tables import HubTables, hub_tables
 
@@ -126,7 +126,7 @@ def plain_cells(t: HubTables, start=None, end=None, items: Items = None) -> Data
     if items is not None and not isinstance(items, DataFrame) and len(list(items)) == 0:
         items = None
     weekly = keep_items(weekly, items)
-    dated = weekly.join(broadcast_if_small(calendar_week_dates(t)), "season_week", "left")
+    dated = weekly.join(calendar_week_dates(t), "season_week", "left")
     kept = in_range(dated, "cal_date", start, end)
     return kept.groupBy("item", "farm").agg(F.sum("availability").alias("value"))
 
@@ -152,15 +152,35 @@ def bounds_matrix(spark: SparkSession, root: str) -> DataFrame:
     return bounds_cells(lines, "item", "farm").select("item", "farm", "value")
 
 
+def farm_columns(matrix: DataFrame) -> list[tuple[str | None, str]]:
+    """(farm label, column name) of the wide layout, ordered by unmarked farm name.
+
+    Column names must differ in more than case.  A label that another one equals but for case,
+    and the null farm, get a name with a number or the text ``(no farm)``.
+    """
+    pairs = matrix.groupBy("farm_label").agg(F.min("farm").alias("farm"))
+    labels = header_values(pairs, "farm_label", [F.col("farm").asc_nulls_last(), F.col("farm_label").asc_nulls_last()])
+    taken, columns = {"item"}, []
+    for label in labels:
+        base = name = "(no farm)" if label is None else label
+        number = 2
+        while name.lower() in taken:
+            name, number = f"{base} ({number})", number + 1
+        taken.add(name.lower())
+        columns.append((label, name))
+    return columns
+
+
 def wide_matrix(matrix: DataFrame, fill: float = 0.0) -> DataFrame:
-    """One row per item, one column per farm label (ordered by unmarked farm name), gaps ``fill``.
+    """One row per item, one column per farm label as ``farm_columns`` names it, gaps ``fill``.
 
-    Only the capped list of farm labels reaches the driver; the pivot itself
-    is one shuffle on the item.
+    Only the list of farm labels reaches the driver; the table itself is one aggregate by item.
     """
-    pairs = matrix.filter(F.col("farm_label").isNotNull()).groupBy("farm_label").agg(F.min("farm").alias("farm"))
-    labels = header_values(pairs, "farm_label", [F.col("farm"), F.col("farm_label")])
-    return pivot_wide(matrix, ["item"], "farm_label", "value", labels, fill=fill)
+    cells = [
+        F.coalesce(F.max(F.when(F.col("farm_label").eqNullSafe(F.lit(label)), F.col("value"))), F.lit(fill)).alias(name)
+        for label, name in farm_columns(matrix)
+    ]
+    return matrix.groupBy("item").agg(*cells) if cells else matrix.select("item").distinct()
 
 
 def available_matrix_wide(spark: SparkSession, root: str, start=None, end=None, items: Items = None) -> DataFrame:

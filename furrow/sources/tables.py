@@ -127,6 +127,8 @@ class HubTables:
         self.fmt = fmt
         self.formats: dict[str, str] = {}
         self._as_of: dt.date | None = None
+        self._first_stated: dt.date | None = None
+        self._dates_read = False
         self._archived_by: dt.date | None = None
 
     def table(self, name: str) -> DataFrame:
@@ -178,9 +180,23 @@ class HubTables:
     def as_of(self) -> dt.date | None:
         """Latest archive date of the offers (null dates ignored)."""
         if self._as_of is None:
-            self._as_of = self.farm_produce.agg(F.max("archive_date")).first()[0]
+            self._read_dates()
         return self._as_of
 
+    @property
+    def first_stated(self) -> dt.date | None:
+        """Earliest date of an offer line with a stated bound: where the trend views start."""
+        if not self._dates_read:
+            self._read_dates()
+        return self._first_stated
+
+    def _read_dates(self) -> None:
+        """Both dates from one aggregate over the offers."""
+        stated = F.when(F.coalesce("av_max", "av_min").isNotNull(), F.col("date"))
+        latest, self._first_stated = self.farm_produce.agg(F.max("archive_date"), F.min(stated)).first()
+        self._as_of = self._as_of or latest
+        self._dates_read = True
+
     def remember_as_of(self, as_of: dt.date) -> None:
         """Record an as-of date already computed from the same offers (e.g. by the snapshot gate)."""
         if self._as_of is None and self._archived_by is None:

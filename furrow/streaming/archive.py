@@ -20,14 +20,14 @@ from pyspark.sql.streaming import StreamingQuery
 from furrow.operators.offers import stated_lines
 from furrow.operators.totals import totals_by
 from furrow.session import output_dir
-from furrow.sources.tables import SCHEMAS
+from furrow.sources.tables import SCHEMAS, HubTables
 
 TOTAL_COLUMNS = ("item", "season_week", "availability", "order_qty", "lines")
 
 
 def archive_source(root: str) -> str:
-    """File pattern of the offer archive under ``root`` (a single file or a folder of parts)."""
-    return posixpath.join(root, "farm_produce.parquet*")
+    """Pattern that only the offer archive under ``root`` matches, a single file or a folder of parts."""
+    return posixpath.join(root, "farm_produce.parque[t]")
 
 
 def archive_totals(lines: DataFrame) -> DataFrame:
@@ -94,11 +94,12 @@ def offer_archive_stream(
     """Stream the offer archive under ``root`` into per-item, per-week totals.
 
     The default checkpoint and output live in the job's output folder (see
-    ``furrow.session.output_dir``), one pair per source location, so a rerun
-    over the same archive resumes its query.
+    ``furrow.session.output_dir``), one per source location and output folder, so a
+    rerun over the same archive into the same folder resumes its query.
     """
-    source = archive_source(root)
+    source = archive_source(root.root if isinstance(root, HubTables) else root)
     home = posixpath.join(output_dir(spark, "offer_archive_stream"), hashlib.sha1(source.encode()).hexdigest()[:16])
-    checkpoint = checkpoint or posixpath.join(home, "checkpoint")
     out_dir = out_dir or posixpath.join(home, "totals")
+    # A new output folder starts anew, as it lacks the totals of the files read so far.
+    checkpoint = checkpoint or posixpath.join(home, "checkpoints", hashlib.sha1(out_dir.encode()).hexdigest()[:16])
     return run_archive_stream(spark, source, checkpoint, out_dir, max_files_per_trigger)

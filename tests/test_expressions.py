@@ -110,19 +110,12 @@ def test_cell_band(spark):
     assert [r[0] for r in df.select(cell_band("v")).collect()] == ["<= 1", "<= 1", "> 1", "> 1", None]
 
 
-def test_axis_refuses_an_unbounded_dimension(spark):
-    import pytest
+def test_expanding_repeats_each_row_along_the_axis(spark):
     from pyspark.sql import functions as F
 
     from furrow.operators import common
 
     weeks = spark.range(5).select(F.col("id").cast("string").alias("season_week"))
-    items = spark.createDataFrame([("Plum",)], "item string")
-    assert common.expand_over(items, common.axis(weeks, "season_week")).count() == 5
-    old = common.MAX_AXIS_ROWS
-    common.MAX_AXIS_ROWS = 3
-    try:
-        with pytest.raises(Exception, match="axis longer than 3 entries"):
-            common.expand_over(items, common.axis(weeks, "season_week")).collect()
-    finally:
-        common.MAX_AXIS_ROWS = old
+    items = spark.createDataFrame([("Plum",), ("Leek",)], "item string")
+    dense = common.expand_over(items, common.axis(weeks, "season_week"), "item")
+    assert sorted(map(tuple, dense.collect())) == [(i, str(w)) for i in ("Leek", "Plum") for w in range(5)]

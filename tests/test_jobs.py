@@ -61,13 +61,15 @@ def test_item_report_wide_weeks_newest_first(spark, root, scratch):
     card = jobs.item_report(spark, root, items=["Leek - Baby", "Plum"], out_dir=out)
     assert card.count() == 2
     base = os.path.join(out, "as_of=2021-06-14")
+    (parameters,) = os.listdir(base)  # other items have a folder of their own
+    base = os.path.join(base, parameters)
     sales = spark.read.parquet(os.path.join(base, "wide_sales"))
     assert sales.columns == ["item", "slug", "14.04", "14.02", "14.01"]
     leek = [r for r in sales.collect() if r["slug"] == "Leek_Baby"][0]
     assert (leek["14.04"], leek["14.02"], leek["14.01"]) == ("4/4", "", "3/10")
     share = spark.read.parquet(os.path.join(base, "wide_shares"))
     cells = {(r["group_id"], r["item"]): (r["14.04"], r["14.02"], r["14.01"]) for r in share.collect()}
-    assert cells[("B", "Leek - Baby")] == ("", "", "26(104%)")
+    assert cells[("B", "Leek_Baby")] == ("", "", "26(104%)")
     assert cells[("C", None)] == ("", "", "")
 
 
@@ -75,7 +77,8 @@ def test_legacy_item_deepdive_outputs(spark, root, scratch):
     out = os.path.join(scratch, "lid")
     card = jobs.legacy_item_deepdive(spark, root, item="Leek - Baby", out_dir=out)
     assert card.count() == 7
-    base = os.path.join(out, "as_of=2021-06-14", "item=Leek_-_Baby")
+    (folder,) = [f for f in os.listdir(os.path.join(out, "as_of=2021-06-14")) if f.startswith("item=Leek")]
+    base = os.path.join(out, "as_of=2021-06-14", folder)
     assert sorted(os.listdir(base)) == ["card", "prices", "sales", "shares"]
     absent = jobs.legacy_item_deepdive(spark, root, item="Okra", out_dir=out)
     assert absent.count() == 0

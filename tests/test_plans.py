@@ -80,15 +80,12 @@ def test_weekly_series_reads_the_archive_once(spark, root):
     assert len(scans) == 1
 
 
-def test_broadcast_only_behind_the_row_bound(spark):
-    from furrow.operators.common import broadcast_if_small, keep_items
-
-    small = spark.range(10)
-    assert "ResolvedHint" in small.transform(broadcast_if_small)._jdf.queryExecution().analyzed().toString()
-    big = broadcast_if_small(small, max_rows=5)
-    assert "ResolvedHint" not in big._jdf.queryExecution().analyzed().toString()
-    items = spark.createDataFrame([("Plum",), ("Leek",)], "item string")
-    assert keep_items(items, "Plum").count() == 1
+def test_dense_series_are_made_by_several_tasks(spark, root):
+    for frame in (series.weekly_series(spark, root), series.plain_series(spark, root), series.item_trend(spark, root)):
+        text = plan(frame)
+        grid = text.index("Generate")
+        assert "REPARTITION_BY_NUM" in text
+        assert "SinglePartition" not in text[:grid]
 
 
 def test_matrix_with_totals_reads_the_archive_once(spark, root):

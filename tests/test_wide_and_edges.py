@@ -16,7 +16,7 @@ def sf(data_dir):
 
 
 def test_wide_matrix_matches_long_cells(spark, sf):
-    long = {(r["item"], r["farm_label"]): r["value"] for r in supply.available_matrix(spark, sf).collect()}
+    long = {(r["item"], r["farm_label"] or "(no farm)"): r["value"] for r in supply.available_matrix(spark, sf).collect()}
     wide = supply.available_matrix_wide(spark, sf)
     labels = wide.columns[1:]
     assert wide.count() == len({i for i, _ in long})
@@ -27,17 +27,17 @@ def test_wide_matrix_matches_long_cells(spark, sf):
 
 def test_wide_sales_matches_long_history(spark, sf):
     long = history.sales_history(spark, sf)
-    best = {}
+    sold = {}
     for r in long.collect():
         key = (r["item"], r["season_week"])
-        if r["sold"] is not None and (key not in best or r["sold"] > best[key]):
-            best[key] = r["sold"]
+        if r["sold"] is not None:
+            sold.setdefault(key, []).append(r["sold"])
     wide = history.sales_history_wide(spark, sf)
     weeks = wide.columns[2:]
     assert weeks == sorted(weeks, reverse=True)
     for r in wide.collect():
         for w in weeks:
-            assert r[w] == best.get((r["item"], w), "")
+            assert r[w] == "; ".join(sorted(sold.get((r["item"], w), [])))
 
 
 def test_preview_is_the_first_six_in_sorted_order(spark, sf):
