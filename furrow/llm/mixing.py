@@ -69,7 +69,7 @@ def domain_posteriors(docs: DataFrame, known: DataFrame, domains: Sequence[str])
         # One constant of text is quicker to plan with than thousands of numbers.
         table = F.split(F.lit(",".join(f"{log_odds(i, b):.4f}" for b in range(BUCKETS))), ",").cast("array<double>")
         total = F.aggregate("buckets", F.lit(0.0), _add_from(table))
-        scores.append(F.lit(math.log((sizes[i] + 1) / (sizes[0] + 1))) + TEMPER * total)
+        scores.append(F.lit(math.log((sizes[i] + 0.1) / (sizes[0] + 0.1))) + TEMPER * total)
     found = rows.select("doc_id", F.size(F.split("text", " ")).cast("long").alias("tokens"), _word_buckets(F.col("text")).alias("buckets"))
     found = found.select("doc_id", "tokens", *[s.alias(f"s{i}") for i, s in enumerate(scores)])
     top = F.greatest(*[F.col(f"s{i}") for i in range(len(domains))])
