@@ -109,33 +109,56 @@ def paragraphs(batch: pa.Array) -> Paragraphs:
     return Paragraphs(text[enough], place[enough], first_word[enough], words[enough], ids.view(np.int64), size, starts, member)
 
 
+KEYS = [f"key{band}" for band in range(BANDS)]
+# Bits of the filter that tells which paragraphs are worth reading in full: 8 MB at any input.
+FILTER_BITS = 1 << 26
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
-    """(id, doc_id, n, keys) for each paragraph of each document."""
+    """(id, doc_id, n, and a table key for each band) for each paragraph of each document."""
     def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = paragraphs(batch.column("text"))
             if len(found.id):
                 band = np.arange(BANDS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
                 keys = (minhashes(found.members, found.starts, BANDS) ^ band).view(np.int64)
-                keys = pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel()), BANDS).cast(pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.id), batch.column("doc_id").take(pa.array(found.text)), pa.array(found.size), keys], names=["id", "doc_id", "n", "keys"]
+                    [pa.array(found.id), batch.column("doc_id").take(pa.array(found.text)), pa.array(found.size), *map(pa.array, keys.T)],
+                    names=["id", "doc_id", "n", *KEYS],
                 )
 
-    return docs.mapInArrow(key, "id long, doc_id long, n long, keys array<long>")
+    return docs.mapInArrow(key, ", ".join(f"{name} long" for name in ("id", "doc_id", "n", *KEYS)))
+
+
+def _id_filter(ids: DataFrame) -> np.ndarray:
+    """A bit for each id's remainder, in bytes: a filter that lets every one of ``ids`` pass."""
+    place = F.pmod("id", F.lit(FILTER_BITS)) + 1
+    parts = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    found = np.zeros((FILTER_BITS >> 15, 1 << 12), np.uint8)
+    for row in parts.collect():
+        found[row.part - 1] = np.frombuffer(row.bits, np.uint8)
+    return found.ravel()
 
 
-def _members(docs: DataFrame) -> DataFrame:
-    """(id, members): the shingle set of each paragraph of each document."""
+def _members(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """(id, members): the shingle sets of the paragraphs in ``ids``.
+
+    Tasks leave out nearly all other paragraphs by themselves, so neither texts nor their sets
+    are shuffled.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(_id_filter(ids))
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = paragraphs(batch.column("text"))
             if len(found.id):
+                place = found.id % FILTER_BITS
+                wanted = (shared.value[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
                 offsets = pa.array(np.append(found.starts, len(found.members)), pa.int32())
                 sets = pa.ListArray.from_arrays(offsets, pa.array(found.members.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([pa.array(found.id), sets], names=["id", "members"])
+                yield pa.RecordBatch.from_arrays([pa.array(found.id), sets], names=["id", "members"]).filter(pa.array(wanted))
 
-    return docs.mapInArrow(read, "id long, members array<long>")
+    return docs.mapInArrow(read, "id long, members array<long>").join(ids, "id", "left_semi").dropDuplicates(["id"])
 
 
 def _placed(docs: DataFrame) -> DataFrame:
@@ -168,16 +191,11 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     rows = texts(docs).where("doc_id is not null").withColumn("doc_id", F.col("doc_id").cast("long"))
     distinct = saved(
         _keyed(rows).groupBy("id").agg(
-            F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.any_value("n").alias("n"), F.any_value("keys").alias("keys")
+            F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.any_value("n").alias("n"), *[F.any_value(key).alias(key) for key in KEYS]
         )
     )
 
-    def members(ids: DataFrame) -> DataFrame:
-        within = distinct.select("id", "first").join(ids, "id").select("first").distinct()
-        found = _members(rows.join(within, rows["doc_id"] == within["first"], "left_semi"))
-        return found.join(ids, "id", "left_semi").dropDuplicates(["id"])
-
-    near = similar_components(distinct.select("id", "n", "keys"), members, PERCENT)
+    near = similar_components(distinct.select("id", "n", F.array(*KEYS).alias("keys")), lambda ids: _members(rows, ids), PERCENT)
     named = distinct.select("id", "first", "last").join(near, F.col("id") == F.col("node"), "left")
     named = saved(named.select("id", "first", "last", "component").where("component is not null or first < last"))
     joint = named.where("component is not null").groupBy("component").agg(F.min("first").alias("first"), F.max("last").alias("last"))
