@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -108,19 +109,23 @@ def similar_components(keyed: DataFrame, members: Callable[[DataFrame], DataFram
 def _links_between(met: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between the components of sets that met, by an exact prefix filter.
 
+    Each set was compared with the least of every key it has. Left to compare are sets that met
+    the same least one, lie in different components, and have sizes that allow a link: sizes in
+    the same step of a logarithmic scale or in the next.
+
     Members that no other component has come first in each set, then the others from the rarest
     to the most common. Two sets can only be similar if they share a member near the front of
     both, where near copies of different texts hold what sets them apart.
     """
-    def component(column: str) -> tuple[DataFrame, Column]:
-        return found.select(F.col("node").alias(column), F.col("component").alias(f"c_{column}")), F.coalesce(f"c_{column}", column)
-
-    (of_a, c_a), (of_b, c_b) = component("a"), component("b")
-    groups = met.join(of_a, "a", "left").join(of_b, "b", "left").select("a", "b", c_a.alias("c_a"), c_b.alias("c_b"))
-    mixed = groups.where("c_a <> c_b").select("b").distinct()
-    near = groups.join(mixed, "b")
-    near = near.select(F.explode(F.array(F.struct(F.col("a").alias("id"), F.col("c_a").alias("c")), F.struct(F.col("b").alias("id"), F.col("c_b").alias("c")))).alias("x"))
-    near = near.select("x.*").distinct()
+    scale = math.log(100 / percent) + 1e-9
+    named = found.select(F.col("node").alias("a"), "component")
+    groups = met.join(named, "a", "left").select(
+        "b", F.col("a").alias("id"), F.coalesce("component", "a").alias("c"), F.floor(F.log("n_a") / scale).alias("step")
+    )
+    around = Window.partitionBy("b").orderBy("step").rangeBetween(-1, 1)
+    steps = groups.groupBy("b", "step").agg(F.min("c").alias("c0"), F.max("c").alias("c1"))
+    steps = steps.select("b", "step", F.min("c0").over(around).alias("c0"), F.max("c1").over(around).alias("c1"))
+    near = groups.join(steps.where("c0 < c1").select("b", "step"), ["b", "step"]).select("id", "c").distinct()
     rows = sets.join(near, "id").select("id", "c", F.size("members").alias("n"), F.explode("members").alias("member"))
     shared = rows.groupBy("member").agg(F.count("*").alias("often"), F.min("c").alias("c0"), F.max("c").alias("c1"))
     shared = rows.join(shared.where("c0 < c1").select("member", "often"), "member")
