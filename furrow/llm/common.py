@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import posixpath
+import uuid
 from collections.abc import Callable, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
@@ -77,6 +78,17 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``saved``, but as Parquet: for large tables, which take half the space or less that way.
+
+    Readers load only the columns they use.
+    """
+    session = df.sparkSession
+    path = posixpath.join(session.sparkContext.getCheckpointDir() or shared_dir(session), f"table-{uuid.uuid4().hex}")
+    df.write.option("compression", "zstd").parquet(path)
+    return session.read.schema(df.schema).parquet(path)
+
+
 def spread_join(rows: DataFrame, table: DataFrame, on: Sequence[str], by: str, salts: int = 32) -> DataFrame:
     """Left join to a table with one row per key, when few keys may hold most of ``rows``.
 

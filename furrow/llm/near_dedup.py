@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +11,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm.common import documents, saved, spread_join, texts
+from furrow.llm.common import documents, spread_join, stored, texts
 from furrow.llm.shingles import minhashes, shingle_set, similar_components
+from furrow.llm.words import text_words
 
 # Each collection has 12 hashes of 3 MinHash values. The 144 pairs of one hash from either are
 # the table keys, for which 72 MinHash values suffice instead of 864. At a similarity of 0.8,
@@ -19,12 +21,17 @@ from furrow.llm.shingles import minhashes, shingle_set, similar_components
 HASHES, ROWS = 12, 3
 
 
+def _shingle_sets(batch: pa.Array, shingle_words: int) -> list[np.ndarray]:
+    words = text_words(batch)
+    return [shingle_set(words.hashes[a:b], shingle_words) for a, b in pairwise(words.texts)]
+
+
 def _signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     """(doc_id, n, same, left, right): the set's size, its digest and the two hash collections."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         longs = pa.list_(pa.int64())
         for batch in batches:
-            sets = [shingle_set(text.as_py().encode().lower().split(), shingle_words) for text in batch.column("text")]
+            sets = _shingle_sets(batch.column("text"), shingle_words)
             full = [i for i, s in enumerate(sets) if len(s)]
             hashes: list = [None] * len(sets)
             if full:
@@ -52,7 +59,7 @@ def _signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
 def _members(docs: DataFrame, shingle_words: int) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(text.as_py().encode().lower().split(), shingle_words).view(np.int64) for text in batch.column("text")]
+            sets = [s.view(np.int64) for s in _shingle_sets(batch.column("text"), shingle_words)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["id", "members"])
 
     return docs.mapInArrow(read, "id long, members array<long>")
@@ -71,12 +78,12 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     result.
     """
     rows = texts(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
-    signed = saved(_signatures(rows, shingle_words))
+    signed = stored(_signatures(rows, shingle_words))
     sets = signed.where("n > 0").groupBy("same").agg(
         F.min("doc_id").alias("id"), F.count("*").alias("size"), F.any_value("n").alias("n"),
         F.any_value("left").alias("left"), F.any_value("right").alias("right"),
     )
-    sets = saved(sets.where("id is not null"))
+    sets = stored(sets.where("id is not null"))
     keys = F.flatten(F.transform("left", lambda a, i: F.transform("right", lambda b, j: F.xxhash64(a, b, i, j))))
 
     def members(ids: DataFrame) -> DataFrame:

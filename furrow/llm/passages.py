@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from furrow.llm.common import documents, saved, spread_join, texts
+from furrow.llm.common import documents, saved, spread_join, stored, texts
 from furrow.llm.shingles import minhashes, similar_components, word_runs
+from furrow.llm.words import Words, text_words
 
 SHINGLE_WORDS, PERCENT = 5, 80
 # A sentence of so many words is a paragraph of its own; shorter ones in a row are put together.
@@ -21,7 +22,7 @@ PARAGRAPH_WORDS = 8
 MIN_SHINGLES = 4
 # Repeated paragraphs in a row make a passage from so many words on.
 PASSAGE_WORDS = 20
-SENTENCE_ENDS = (b".", b"!", b"?")
+SENTENCE_ENDS = np.isin(np.arange(256), list(b".!?"))
 
 
 def bands(similarity: float, rows: int, recall: float) -> int:
@@ -33,32 +34,31 @@ def bands(similarity: float, rows: int, recall: float) -> int:
 BANDS = bands(PERCENT / 100, 1, 0.998)
 
 
-def cut_paragraphs(text: str) -> tuple[list[bytes], list[int]]:
-    """The words of a text, A-Z in lower case, and the positions at which its paragraphs end.
+def paragraph_ends(words: Words) -> np.ndarray:
+    """How many words of a batch of texts stand before the end of each paragraph.
 
     Text is cut after sentences and lines, wherever it stands, so a passage yields the same
     paragraphs in each document that has it.
     """
-    words: list[bytes] = []
+    stop = SENTENCE_ENDS[words.data[words.ends - 1]]
+    before = np.searchsorted(words.begins, np.flatnonzero(words.data == ord("\n")))
+    stop[before[before > 0] - 1] = True
+    last = words.texts[1:][words.texts[1:] > 0] - 1
+    stop[last] = True
+    closed = np.zeros(len(stop), bool)
+    closed[last] = True
+    stops = np.flatnonzero(stop)
     ends: list[int] = []
-    done = 0  # words in paragraphs so far
-    for line in text.encode().lower().split(b"\n"):
-        start = at = len(words)
-        words += line.split()
-        stops = [i for i, w in enumerate(words[start:], start + 1) if w.endswith(SENTENCE_ENDS)]
-        if len(words) > start and (not stops or stops[-1] < len(words)):
-            stops.append(len(words))
-        for stop in stops:
-            if stop - at >= PARAGRAPH_WORDS and at > done:  # what came before stays apart
-                ends.append(at)
-                done = at
-            if stop - done >= PARAGRAPH_WORDS:
-                ends.append(stop)
-                done = stop
-            at = stop
-    if len(words) > done:
-        ends.append(len(words))
-    return words, ends
+    at = done = 0  # words before this sentence, and in paragraphs so far
+    for end, closes in zip((stops + 1).tolist(), closed[stops].tolist()):
+        if end - at >= PARAGRAPH_WORDS and at > done:  # what came before stays apart
+            ends.append(at)
+            done = at
+        if closes or end - done >= PARAGRAPH_WORDS:
+            ends.append(end)
+            done = end
+        at = end
+    return np.array(ends, np.int64)
 
 
 class Paragraphs(NamedTuple):
@@ -76,36 +76,28 @@ class Paragraphs(NamedTuple):
 
 def paragraphs(batch: pa.Array) -> Paragraphs:
     """The paragraphs of a batch of texts that have enough different shingles."""
-    rows, members, owners, count = [], [], [], 0
-    for number, text in enumerate(batch):
-        words, ends = cut_paragraphs(text.as_py())
-        if len(words) < SHINGLE_WORDS:
-            continue
-        stops = np.array(ends)
-        begins = np.concatenate([[0], stops[:-1]])
-        runs = word_runs(words, SHINGLE_WORDS)
-        # A run belongs to the paragraph it starts in, if it ends there too.
-        owner = np.searchsorted(stops, np.arange(len(runs)), "right")
-        inside = np.arange(len(runs)) + SHINGLE_WORDS <= stops[owner]
-        owners.append(count + owner[inside])
-        members.append(runs[inside])
-        rows.append((np.full(len(ends), number), np.arange(len(ends)), begins, stops - begins))
-        count += len(ends)
-    if not rows:
-        none = np.empty(0, np.int64)
-        return Paragraphs(*[none] * 8)
-    text, place, first_word, words = (np.concatenate(column) for column in zip(*rows))
-    owner, member = np.concatenate(owners), np.concatenate(members)
-    order = np.lexsort((member, owner))
-    owner, member = owner[order], member[order]
-    new = np.ones(len(owner), bool)
-    new[1:] = (owner[1:] != owner[:-1]) | (member[1:] != member[:-1])
-    owner, member = owner[new], member[new]
-    size = np.bincount(owner, minlength=len(text))
+    found = text_words(batch)
+    ends = paragraph_ends(found)
+    begins = np.append(0, ends)[:-1]
+    words = ends - begins
+    # A run belongs to the paragraph it starts in, if it ends there too.
+    starts = np.arange(max(0, len(found.hashes) - SHINGLE_WORDS + 1))
+    owner = np.repeat(np.arange(len(ends)), words)[: len(starts)]
+    inside = starts + SHINGLE_WORDS <= ends[owner]
+    owner, member = owner[inside], word_runs(found.hashes, SHINGLE_WORDS)[inside]
+    # Each paragraph counts a run once.
+    both = member ^ (owner.astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
+    order = np.argsort(both)
+    again = order[1:][both[order[1:]] == both[order[:-1]]]
+    owner, member = np.delete(owner, again), np.delete(member, again)
+    size = np.bincount(owner, minlength=len(ends))
     enough = size >= MIN_SHINGLES
     member, size = member[enough[owner]], size[enough]
     starts = np.cumsum(size) - size
     ids = np.add.reduceat(member * np.uint64(0xD6E8FEB86659FD93), starts) if len(size) else member
+    text = np.searchsorted(found.texts, begins, "right") - 1
+    place = np.arange(len(ends)) - np.searchsorted(begins, found.texts)[text]
+    first_word = begins - found.texts[text]
     return Paragraphs(text[enough], place[enough], first_word[enough], words[enough], ids.view(np.int64), size, starts, member)
 
 
@@ -189,7 +181,7 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     gives an empty result.
     """
     rows = texts(docs).where("doc_id is not null").withColumn("doc_id", F.col("doc_id").cast("long"))
-    distinct = saved(
+    distinct = stored(
         _keyed(rows).groupBy("id").agg(
             F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.any_value("n").alias("n"), *[F.any_value(key).alias(key) for key in KEYS]
         )

@@ -3,53 +3,37 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.llm.common import components, saved
+from furrow.llm.common import components, saved, stored
 
-MAX_CACHED_WORDS = 400_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-class WordHashes(dict):
-    """64-bit hashes of words; remembers those it has seen, up to a limit."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= MAX_CACHED_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_hashes = WordHashes()
-
-
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * _MULTIPLIER
     return x ^ (x >> np.uint64(29))
 
 
-def shingle_set(words: Sequence[bytes], size: int) -> np.ndarray:
-    """The distinct runs of ``size`` words, as sorted 64-bit hashes.
+def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
+    """The distinct runs of ``size`` words, as sorted 64-bit hashes, from the words' hashes.
 
     Fewer words form a single run, and no words an empty set. Two of a text's runs share a hash
     with a probability below 1e-7 even if it has a million words.
     """
-    return np.unique(word_runs(words, min(size, len(words)))) if words else np.empty(0, np.uint64)
+    return np.unique(word_runs(words, min(size, len(words)))) if len(words) else words
 
 
-def word_runs(words: Sequence[bytes], size: int) -> np.ndarray:
+def word_runs(words: np.ndarray, size: int) -> np.ndarray:
     """A 64-bit hash of each run of ``size`` words, in order."""
-    hashes = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
-    many = max(0, len(hashes) - size + 1)
-    runs = hashes[:many]
+    many = max(0, len(words) - size + 1)
+    runs = words[:many]
     for k in range(1, size):
-        runs = _mixed(runs) + hashes[k : many + k]
+        runs = _mixed(runs) + words[k : many + k]
     return _mixed(runs)
 
 
@@ -96,10 +80,10 @@ def similar_components(keyed: DataFrame, members: Callable[[DataFrame], DataFram
     rows = keyed.select("id", "n", F.explode("keys").alias("key"))
     least = F.min(F.struct("id", "n")).over(Window.partitionBy("key"))
     met = rows.select(F.col("id").alias("a"), F.col("n").alias("n_a"), least.alias("low")).where("a > low.id")
-    met = saved(met.select("a", F.col("low.id").alias("b"), "n_a", F.col("low.n").alias("n_b")).distinct())
+    met = stored(met.select("a", F.col("low.id").alias("b"), "n_a", F.col("low.n").alias("n_b")).distinct())
     likely = met.where(_sizes_allow(F.col("n_a"), F.col("n_b"), percent))
     ids = met.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = saved(members(ids))
+    sets = stored(members(ids))
     links = saved(_confirmed(likely, sets, percent))
     found = components(links)
     more = _links_between(met, found, sets, percent)
