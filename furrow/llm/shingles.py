@@ -87,7 +87,10 @@ def similar_components(keyed: DataFrame, members: Callable[[DataFrame], DataFram
     links = saved(_confirmed(likely, sets, percent))
     found = components(links)
     more = _links_between(met, found, sets, percent)
-    return found if more.isEmpty() else components(links.union(more))
+    if more.isEmpty():
+        return found
+    # Known components are stars already, so only the new links take rounds to settle.
+    return components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
 
 def _links_between(met: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
