@@ -6,7 +6,7 @@ import pytest
 
 import furrow
 from furrow.operators import calendar, lookups, offers, pricing, sales, shares, snapshots, totals
-from furrow.plans import history, jobs, series, supply
+from furrow.plans import history, jobs, planning, series, supply
 from furrow.sources import sheets
 from furrow.streaming import archive
 from frames import compare, duck
@@ -14,6 +14,10 @@ from frames import compare, duck
 SQL = Path(furrow.__file__).parent
 
 CASES = {
+    "farm_spend": (planning.farm_spend, "plans/farm_spend.sql"),
+    "availability_calendar": (planning.availability_calendar, "plans/availability_calendar.sql"),
+    "share_coverage": (planning.share_coverage, "plans/share_coverage.sql"),
+    "list_history": (planning.list_history, "plans/list_history.sql"),
     "typed_scan": (sheets.typed_scan, "sources/typed_scan.sql"),
     "scan_skip_columns": (sheets.scan_skip_columns, "sources/scan_skip_columns.sql"),
     "scan_skip_rows": (sheets.scan_skip_rows, "sources/scan_skip_rows.sql"),
