@@ -83,12 +83,12 @@ LOOKALIKES = str.maketrans(
     "aeopcyxijskmtbhAEOPCYXIJSKMTBHaopviktABEZHIKMNOPTYX",
 )
 DIGIT_NAMES = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
-_DIGIT = "(?:" + "|".join(DIGIT_NAMES) + ")"
+_DIGIT = "(?a:" + "|".join(DIGIT_NAMES) + ")"
 # Characters that take no room, and marks that may split a number or a name unseen.
 _INVISIBLE = re.compile("[­​-‏⁠﻿]")
 _SPELLED = re.compile(rf"(?i)\b(plus[\x20-]+)?({_DIGIT}(?:[\x20-]+{_DIGIT})*)\b")
-_SPELLED_RUN = re.compile(rf"(?i)\b{_DIGIT}[\x20-]+{_DIGIT}\b")
-_BRACKETED = re.compile(r"(?i)\x20*[\[({<]\x20*(at|@|dot|\.)\x20*[\])}>]\x20*")
+# Blanks are taken from the first of a row on, so that long rows of them cost linear time.
+_BRACKETED = re.compile(r"(?i)(?:(?<!\x20)\x20++)?[\[({<]\x20*(at|@|dot|\.)\x20*[\])}>]\x20*")
 _NAME = r"[A-Za-z0-9_%+-]+"
 _SPOKEN_EMAIL = re.compile(rf"(?i){_NAME}(?:(?:\.|\x20dot\x20){_NAME})*+\x20at\x20[A-Za-z0-9-]+(?:(?:\.|\x20dot\x20)[A-Za-z0-9-]+)*?\x20dot\x20[A-Za-z]{{2,}}\b")
 _SPOKEN_NUMBER = re.compile(r"(?i)[0-9]+(?:\x20dot\x20[0-9]+){3}")
@@ -142,23 +142,26 @@ def undisguise(text: str) -> Aligned | None:
     they stand for them.
     """
     foreign = not text.isascii() and _FOREIGN.search(text)
-    lower = text.lower()
-    spoken = "dot" in lower or any(mark in lower for mark in ("at)", "at]", "at}", "at>", "@)", "@]", ".)", ".]"))
-    if not (foreign or spoken or _SPELLED_RUN.search(text)):
+    # Spoken addresses and numbers all have a dot; the other steps tell by their own patterns.
+    if not (foreign or "dot" in text.lower() or _BRACKETED.search(text) or any(_spelled_numbers(text))):
         return None
     new = Aligned(text)
     if foreign:
         new.rewrite((m.start(), m.end(), "") for m in _INVISIBLE.finditer(new.text))
         new.rewrite((m.start(), m.end(), _plain(m[0])) for m in _FOREIGN.finditer(new.text))
-    # A single name, such as "one", is a word unless a number goes on beside it.
-    new.rewrite(_digits(m) for m in _SPELLED.finditer(new.text) if m[1] or " " in m[2] or "-" in m[2] or _beside_number(new.text, m))
+    new.rewrite(map(_digits, _spelled_numbers(new.text)))
     new.rewrite((m.start(), m.end(), "@" if m[1].lower() in ("at", "@") else ".") for m in _BRACKETED.finditer(new.text))
-    for form in (_SPOKEN_EMAIL, _SPOKEN_NUMBER):
+    for form in (_SPOKEN_EMAIL, _SPOKEN_NUMBER) if "\x20dot\x20" in new.text.lower() else ():
         marks = [x for m in form.finditer(new.text) for x in _SPOKEN_MARK.finditer(new.text, *m.span())]
         new.rewrite((x.start(), x.end(), "@" if x[1].lower() == "at" else ".") for x in marks)
     return new
 
 
+def _spelled_numbers(text: str) -> Iterator[re.Match]:
+    """Digits written as words. A single one, such as "one", is a word unless a number goes on beside it."""
+    return (m for m in _SPELLED.finditer(text) if m[1] or " " in m[2] or "-" in m[2] or _beside_number(text, m))
+
+
 def _beside_number(text: str, m: re.Match) -> bool:
     return bool(re.match(r"(?i)\x20dot\x20|[\x20-][0-9]", text[m.end() : m.end() + 5]) or re.search(r"(?i)\x20dot\x20$|[0-9][\x20-]$", text[max(0, m.start() - 5) : m.start()]))
 
