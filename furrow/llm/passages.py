@@ -172,7 +172,8 @@ def shared_passages(docs: DataFrame) -> DataFrame:
 
     Paragraphs are linked if the Jaccard similarity of their five-word shingle sets is at least
     0.8, and connected links make a cluster. Clusters in two or more documents count as repeated,
-    and repeated paragraphs that follow each other, 20 words or more in all, form a passage.
+    and repeated paragraphs that follow each other, 20 words or more in all, form a passage. So
+    do those with fewer than eight words between them, such as a sentence too short to compare.
 
     Returns (doc_id, first_word, words, clusters, original, removed): the passage's place and
     length in words, its paragraphs' clusters, and the least doc_id that has one of these. It can
@@ -197,10 +198,11 @@ def shared_passages(docs: DataFrame) -> DataFrame:
 
     found = spread_join(_placed(rows), repeated, ["id"], "doc_id").where("cluster is not null")
     order = Window.partitionBy("doc_id").orderBy("place")
-    found = found.withColumn("gap", (F.col("first_word") > F.lag(F.col("first_word") + F.col("words"), 1, -1).over(order)).cast("int"))
+    between = F.col("first_word") - F.lag(F.col("first_word") + F.col("words")).over(order)
+    found = found.withColumn("gap", F.coalesce(between >= PARAGRAPH_WORDS, F.lit(True)).cast("int"))
     found = found.withColumn("passage", F.sum("gap").over(order))
     whole = found.groupBy("doc_id", "passage").agg(
-        F.min("first_word").alias("first_word"), F.sum("words").alias("words"),
+        F.min("first_word").alias("first_word"), (F.max(F.col("first_word") + F.col("words")) - F.min("first_word")).alias("words"),
         F.collect_set("cluster").alias("clusters"), F.min("original").alias("original"),
     )
     return whole.where(F.col("words") >= PASSAGE_WORDS).select(

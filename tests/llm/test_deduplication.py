@@ -91,5 +91,14 @@ def test_shared_passages_leave_other_documents_alone(spark):
         assert set(docs[r.doc_id].split()[r.first_word : r.first_word + r.words]) <= set(passage.split())
 
 
+def test_short_sentences_do_not_break_a_passage(spark):
+    words = prose(2000, 60).replace(".", "").split()
+    for end in (12, 16, 28, 32, 44, 48, 60):
+        words[end - 1] += "."
+    docs = {i: f"{prose(i, 33)}. {' '.join(words)} {prose(10 + i, 33)}" for i in range(3)}
+    rows = shared_passages(table(spark, docs)).collect()
+    assert sorted((r.doc_id, r.first_word, r.words) for r in rows) == [(i, 33, 60) for i in range(3)]
+
+
 def test_bands_reach_the_recall():
     assert bands(0.8, 1, 0.998) == 4 and 1 - (1 - 0.8**3) ** bands(0.8, 3, 0.99) >= 0.99
