@@ -23,7 +23,8 @@ MIN_SEEN = 5
 TEMPER = 0.3
 MAX_ROUNDS = 25
 TOLERANCE = 1e-4
-# Rates this close to a whole number count as that number of copies.
+# Rates this close to a whole number from 1 on count as that number of copies. Lower ones are left
+# to chance, or a domain that should be thinned would vanish.
 NEAR_WHOLE = 0.05
 
 
@@ -138,7 +139,7 @@ def copies(rate: Column, doc_id: Column) -> Column:
     """How often to use a document: its rate, rounded up or down by chance, the same in each run."""
     near = F.round(rate)
     chance = F.pmod(F.xxhash64(doc_id, F.lit("copies")), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    return F.when(F.abs(rate - near) <= NEAR_WHOLE, near).otherwise(F.floor(rate + chance)).cast("int")
+    return F.when((near >= 1) & (F.abs(rate - near) <= NEAR_WHOLE), near).otherwise(F.floor(rate + chance)).cast("int")
 
 
 def document_rates(docs: DataFrame, known: DataFrame, targets: Mapping[str, float] = TARGETS, whole: str = "good", max_rate: float | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from documents import prose, table
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from furrow.llm.mixing import document_rates, fit_rates
+from furrow.llm.mixing import copies, document_rates, fit_rates
 from furrow.llm.packing import END_ID, best_fit, pack_documents
 
 
@@ -65,6 +65,14 @@ def test_rates_meet_the_targets(spark):
     assert fit_rates(table_, targets, "a").where("rate < 0").count() == 0
 
 
+def test_copies_thin_a_domain_to_its_rate(spark):
+    rows = spark.range(50_000).select((10 + F.col("id") % 7).alias("tokens"), copies(F.lit(0.02), F.col("id")).alias("copies"))
+    used, total = rows.agg(F.sum(F.col("tokens") * F.col("copies")), F.sum("tokens")).first()
+    assert used / total == pytest.approx(0.02, rel=0.15)
+    sure = spark.range(100).select(*[copies(F.lit(x), F.col("id")).alias(f"c{i}") for i, x in enumerate((0.0, 0.97, 2.04))])
+    assert {tuple(r) for r in sure.collect()} == {(0, 1, 2)}
+
+
 def test_mixing_odd_rows(spark):
     # Made-up labels and texts.
     docs = {i: prose(i % 40, 60) + (" gronk" if i % 4 == 0 else "") for i in range(80)} | {90: None, 91: ""}
