@@ -1,9 +1,9 @@
-"""Passages that documents have in common, by MinHash banding of short paragraphs."""
+"""Passages that documents have in common, by MinHash banding of short paragraphs and by exact runs of words."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +22,8 @@ PARAGRAPH_WORDS = 8
 MIN_SHINGLES = 4
 # Repeated paragraphs in a row make a passage from so many words on.
 PASSAGE_WORDS = 20
+# So many words in a row that documents share are found wherever sentences and lines end.
+SURE_WORDS = 50
 SENTENCE_ENDS = np.isin(np.arange(256), list(b".!?"))
 
 
@@ -65,7 +67,6 @@ class Paragraphs(NamedTuple):
     """Paragraphs of a batch of texts: arrays with an entry each, and their shingle sets in a row."""
 
     text: np.ndarray
-    place: np.ndarray
     first_word: np.ndarray
     words: np.ndarray
     id: np.ndarray
@@ -74,9 +75,8 @@ class Paragraphs(NamedTuple):
     members: np.ndarray
 
 
-def paragraphs(batch: pa.Array) -> Paragraphs:
+def paragraphs(found: Words) -> Paragraphs:
     """The paragraphs of a batch of texts that have enough different shingles."""
-    found = text_words(batch)
     ends = paragraph_ends(found)
     begins = np.append(0, ends)[:-1]
     words = ends - begins
@@ -96,9 +96,55 @@ def paragraphs(batch: pa.Array) -> Paragraphs:
     starts = np.cumsum(size) - size
     ids = np.add.reduceat(member * np.uint64(0xD6E8FEB86659FD93), starts) if len(size) else member
     text = np.searchsorted(found.texts, begins, "right") - 1
-    place = np.arange(len(ends)) - np.searchsorted(begins, found.texts)[text]
     first_word = begins - found.texts[text]
-    return Paragraphs(text[enough], place[enough], first_word[enough], words[enough], ids.view(np.int64), size, starts, member)
+    return Paragraphs(text[enough], first_word[enough], words[enough], ids.view(np.int64), size, starts, member)
+
+
+def _windows(pick: Callable, values: np.ndarray, length: int) -> np.ndarray:
+    """The least or greatest value, as ``pick`` says, of each ``length`` values in a row."""
+    done = 1
+    while done < length:
+        step = min(done, length - done)
+        values = pick(values[:-step], values[step:])
+        done += step
+    return values
+
+
+class Runs(NamedTuple):
+    """Runs of PASSAGE_WORDS words of a batch of texts: arrays with an entry each."""
+
+    text: np.ndarray
+    first_word: np.ndarray
+    words: np.ndarray
+    id: np.ndarray
+
+
+def runs(found: Words) -> Runs:
+    """Runs of words chosen by their content alone, so that texts in common yield the same ones.
+
+    Any SURE_WORDS words in a row hold a chosen run: the one that begins with the least shingle.
+    Runs with too few different shingles are left out, as for paragraphs.
+    """
+    windows = len(found.hashes) - SURE_WORDS + 1
+    if windows <= 0:
+        return Runs(*[np.empty(0, np.int64)] * 4)
+    shingles = word_runs(found.hashes, SHINGLE_WORDS)
+    places = SURE_WORDS - PASSAGE_WORDS + 1
+    begins = shingles[: windows + places - 1]
+    text_end = np.repeat(found.texts[1:], np.diff(found.texts))
+    within = np.arange(windows) + SURE_WORDS <= text_end[:windows]
+    least = np.where(within, _windows(np.minimum, begins, places), np.uint64(0))
+    chosen = np.flatnonzero(_windows(np.maximum, np.pad(least, places - 1), places) == begins)
+
+    def varied(some: np.ndarray) -> np.ndarray:
+        members = np.sort(shingles[some[:, None] + np.arange(PASSAGE_WORDS - SHINGLE_WORDS + 1)])
+        return 1 + np.count_nonzero(np.diff(members), axis=1) >= MIN_SHINGLES
+
+    chosen = chosen[np.concatenate([varied(some) for some in np.array_split(chosen, len(chosen) // 65_536 + 1)])]
+    parts = np.arange(0, PASSAGE_WORDS, SHINGLE_WORDS)
+    ids = word_runs(shingles[chosen[:, None] + parts].ravel(), len(parts))[:: len(parts)]
+    text = np.searchsorted(found.texts, chosen, "right") - 1
+    return Runs(text, chosen - found.texts[text], np.full(len(chosen), PASSAGE_WORDS), ids.view(np.int64))
 
 
 KEYS = [f"key{band}" for band in range(BANDS)]
@@ -107,10 +153,20 @@ FILTER_BITS = 1 << 26
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """(id, doc_id, n, and a table key for each band) for each paragraph of each document."""
+    """(id, doc_id, n, and a table key for each band) for each paragraph of each document.
+
+    Runs of words are only compared exactly: their n is 0, and they have no keys.
+    """
     def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = paragraphs(batch.column("text"))
+            words = text_words(batch.column("text"))
+            found, exact = paragraphs(words), runs(words)
+            if len(exact.id):
+                none = pa.nulls(len(exact.id), pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(exact.id), batch.column("doc_id").take(pa.array(exact.text)), pa.array(np.zeros_like(exact.id)), *[none] * BANDS],
+                    names=["id", "doc_id", "n", *KEYS],
+                )
             if len(found.id):
                 band = np.arange(BANDS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
                 keys = (minhashes(found.members, found.starts, BANDS) ^ band).view(np.int64)
@@ -132,6 +188,11 @@ def _id_filter(ids: DataFrame) -> np.ndarray:
     return found.ravel()
 
 
+def _passes(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    place = ids % FILTER_BITS
+    return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+
 def _members(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """(id, members): the shingle sets of the paragraphs in ``ids``.
 
@@ -142,29 +203,31 @@ def _members(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = paragraphs(batch.column("text"))
+            found = paragraphs(text_words(batch.column("text")))
             if len(found.id):
-                place = found.id % FILTER_BITS
-                wanted = (shared.value[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
                 offsets = pa.array(np.append(found.starts, len(found.members)), pa.int32())
                 sets = pa.ListArray.from_arrays(offsets, pa.array(found.members.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([pa.array(found.id), sets], names=["id", "members"]).filter(pa.array(wanted))
+                yield pa.RecordBatch.from_arrays([pa.array(found.id), sets], names=["id", "members"]).filter(pa.array(_passes(shared.value, found.id)))
 
     return docs.mapInArrow(read, "id long, members array<long>").join(ids, "id", "left_semi").dropDuplicates(["id"])
 
 
-def _placed(docs: DataFrame) -> DataFrame:
-    """(doc_id, place, first_word, words, id) for each paragraph of each document."""
-    names = ("place", "first_word", "words", "id")
+def _placed(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """(doc_id, first_word, words, id) for the paragraphs and runs of each document that are in
+    ``ids``, and for a few others."""
+    names = ("first_word", "words", "id")
+    shared = docs.sparkSession.sparkContext.broadcast(_id_filter(ids))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = paragraphs(batch.column("text"))
-            if len(found.id):
-                columns = [pa.array(getattr(found, name), pa.int64()) for name in names]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(found.text)), *columns], names=["doc_id", *names])
+            words = text_words(batch.column("text"))
+            for found in (paragraphs(words), runs(words)):
+                wanted = _passes(shared.value, found.id)
+                if wanted.any():
+                    columns = [pa.array(getattr(found, name)[wanted], pa.int64()) for name in names]
+                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(found.text[wanted])), *columns], names=["doc_id", *names])
 
-    return docs.mapInArrow(place, "doc_id long, place long, first_word long, words long, id long")
+    return docs.mapInArrow(place, "doc_id long, first_word long, words long, id long")
 
 
 def shared_passages(docs: DataFrame) -> DataFrame:
@@ -174,9 +237,11 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     0.8, and connected links make a cluster. Clusters in two or more documents count as repeated,
     and repeated paragraphs that follow each other, 20 words or more in all, form a passage. So
     do those with fewer than eight words between them, such as a sentence too short to compare.
+    Runs of 20 words that documents share exactly count like repeated paragraphs, so 50 words
+    in common are found in text without sentences too.
 
     Returns (doc_id, first_word, words, clusters, original, removed): the passage's place and
-    length in words, its paragraphs' clusters, and the least doc_id that has one of these. It can
+    length in words, the clusters of its paragraphs and runs, and the least doc_id that has one of these. It can
     be removed from all documents but that one. Documents without such passages have no rows.
     Null and empty texts have no passages. Rows with a null doc_id take no part. An empty table
     gives an empty result.
@@ -188,17 +253,17 @@ def shared_passages(docs: DataFrame) -> DataFrame:
         )
     )
 
-    near = similar_components(distinct.select("id", "n", F.array(*KEYS).alias("keys")), lambda ids: _members(rows, ids), PERCENT)
+    near = similar_components(distinct.where("n > 0").select("id", "n", F.array(*KEYS).alias("keys")), lambda ids: _members(rows, ids), PERCENT)
     named = distinct.select("id", "first", "last").join(near, F.col("id") == F.col("node"), "left")
     named = saved(named.select("id", "first", "last", "component").where("component is not null or first < last"))
     joint = named.where("component is not null").groupBy("component").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     alone = named.where("component is null").select("id", F.col("id").alias("cluster"), F.col("first").alias("original"))
     together = named.select("id", "component").join(joint.where("first < last"), "component")
-    repeated = alone.union(together.select("id", F.col("component").alias("cluster"), F.col("first").alias("original")))
+    repeated = saved(alone.union(together.select("id", F.col("component").alias("cluster"), F.col("first").alias("original"))))
 
-    found = spread_join(_placed(rows), repeated, ["id"], "doc_id").where("cluster is not null")
-    order = Window.partitionBy("doc_id").orderBy("place")
-    between = F.col("first_word") - F.lag(F.col("first_word") + F.col("words")).over(order)
+    found = spread_join(_placed(rows, repeated), repeated, ["id"], "doc_id").where("cluster is not null")
+    order = Window.partitionBy("doc_id").orderBy("first_word")
+    between = F.col("first_word") - F.max(F.col("first_word") + F.col("words")).over(order.rowsBetween(Window.unboundedPreceding, -1))
     found = found.withColumn("gap", F.coalesce(between >= PARAGRAPH_WORDS, F.lit(True)).cast("int"))
     found = found.withColumn("passage", F.sum("gap").over(order))
     whole = found.groupBy("doc_id", "passage").agg(

@@ -100,5 +100,20 @@ def test_short_sentences_do_not_break_a_passage(spark):
     assert sorted((r.doc_id, r.first_word, r.words) for r in rows) == [(i, 33, 60) for i in range(3)]
 
 
+def test_passages_in_text_without_sentences(spark):
+    def line(seed: int, words: int) -> str:
+        return prose(seed, words).replace(".", "")
+
+    docs = {}
+    for i in range(20):
+        for copy in (0, 100):
+            docs[i + copy] = f"{line(3000 + i + copy, 200 + copy)} {line(4000 + i, 50)} {line(5000 + i + copy, 220)}"
+    rows = shared_passages(table(spark, docs)).collect()
+    assert sorted(r.doc_id for r in rows) == sorted(docs)
+    for r in rows:
+        start = 200 + (100 if r.doc_id >= 100 else 0)
+        assert r.words >= 20 and start <= r.first_word and r.first_word + r.words <= start + 50
+
+
 def test_bands_reach_the_recall():
     assert bands(0.8, 1, 0.998) == 4 and 1 - (1 - 0.8**3) ** bands(0.8, 3, 0.99) >= 0.99
