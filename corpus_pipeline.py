@@ -10,8 +10,9 @@ import posixpath
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from furrow.llm.common import documents, keep_documents, labels
+from furrow.llm.common import documents, keep_rows, labels
 from furrow.llm.exact_dedup import exact_groups
 from furrow.llm.mixing import document_rates
 from furrow.llm.near_dedup import near_groups
@@ -22,22 +23,29 @@ from furrow.session import output_dir
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return keep_documents(docs, quality_verdicts(docs).where("kept"))
+    return keep_rows(docs, lambda rows: quality_verdicts(rows).where("kept"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text."""
-    return keep_documents(docs, exact_groups(docs).where("kept"))
+    return keep_rows(docs, lambda rows: exact_groups(rows).where("kept"), merge=True)
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return keep_documents(docs, near_groups(docs).where("kept"))
+    return keep_rows(docs, lambda rows: near_groups(rows).where("kept"), merge=True)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a mix with little poor and toxic text; none is used twice."""
-    return keep_documents(docs, document_rates(docs, labels(spark, sf_dir), max_rate=1.0).where("copies > 0"))
+    def used(rows: DataFrame) -> DataFrame:
+        known = labels(spark, sf_dir)
+        if "_own_id" in rows.columns:
+            ids = rows.select(F.col("doc_id").alias("_row"), F.col("_own_id").alias("doc_id"))
+            known = known.join(ids, "doc_id").select(F.col("_row").alias("doc_id"), "quality", "toxic")
+        return document_rates(rows, known, max_rate=1.0).where("copies > 0")
+
+    return keep_rows(docs, used)
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -100,10 +100,10 @@ def spread_join(rows: DataFrame, table: DataFrame, on: Sequence[str], by: str, s
     return salted.join(parts, [*on, "_salt"], "left").drop("_salt")
 
 
-def keep_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
+def keep_documents(docs: DataFrame, ids: DataFrame, merge: bool = True) -> DataFrame:
     """The rows of ``docs`` whose doc_id is in ``ids``; a null id matches a null id.
 
-    Where rows repeat a doc_id that stays, one of them is returned.
+    Where rows repeat a doc_id that stays, one of them is returned, or all without ``merge``.
     """
     chosen = saved(ids.groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").alias("_n")))
 
@@ -111,11 +111,24 @@ def keep_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
         return docs.join(few, docs["doc_id"].eqNullSafe(few["_id"]), "left_semi")
 
     repeated = chosen.where("_n > 1")
-    if repeated.isEmpty():
+    if not merge or repeated.isEmpty():
         return among(chosen)
     return among(chosen.where("_n = 1")).unionByName(among(repeated).dropDuplicates(["doc_id"]))
 
 
+def keep_rows(docs: DataFrame, chosen: Callable[[DataFrame], DataFrame], merge: bool = False) -> DataFrame:
+    """The rows of ``docs`` that ``chosen`` keeps, each by its own text even if its doc_id is null or repeated.
+
+    ``chosen`` gets the rows and returns the doc_id of those that stay. If ids are null or
+    repeated, it gets a hash of id and text as doc_id, and the id itself as _own_id. With
+    ``merge``, rows that are equal in id and text become one.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return keep_documents(docs, chosen(docs), merge)
+    named = docs.withColumns({"_own_id": F.col("doc_id"), "doc_id": F.xxhash64("doc_id", "text")})
+    return keep_documents(named, chosen(named), merge).withColumn("doc_id", F.col("_own_id")).drop("_own_id")
+
+
 def components(links: DataFrame) -> DataFrame:
     """The connected components of a graph: (node, component), component being its least node.
 

@@ -97,3 +97,15 @@ def test_stages_hand_on_documents(spark, tmp_path):
             left.write.parquet(str(tmp_path / name))
             left = spark.read.parquet(str(tmp_path / name))
     assert {r.doc_id for r in left.collect()} == {*range(30)} - {3} | {40}
+
+
+def test_stages_keep_texts_apart_whose_ids_are_null_or_repeated(spark, tmp_path):
+    spark.createDataFrame([(i, 1, 0) for i in range(9)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    good = [(i, prose(i, 70)) for i in range(6)] + [(None, prose(10 + i, 70)) for i in range(6)] + [(5, prose(20, 70))]
+    left = table(spark, [*good, (5, "short"), (None, "short"), (None, prose(10, 70))])
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:4]):
+        left = stage(spark, left, str(tmp_path))
+        left.write.parquet(str(tmp_path / str(number)))
+        left = spark.read.parquet(str(tmp_path / str(number)))
+        expected = good if number else [*good, (None, prose(10, 70))]
+        assert sorted((r.text, r.doc_id or -1) for r in left.collect()) == sorted((text, i or -1) for i, text in expected)
