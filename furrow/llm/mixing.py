@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm.common import bounded_labels, documents, labels, saved, texts
+from furrow.llm.common import bounded_labels, documents, labels, saved, texts, word_array
 
 # Domains by the labels of quality and toxicity, and the shares of words they should have.
 TARGETS = {"good": 0.96, "poor": 0.03, "toxic": 0.01}
@@ -34,9 +34,9 @@ def labelled_domains(known: DataFrame) -> DataFrame:
     return known.select("doc_id", domain.alias("domain")).where(F.col("domain").isNotNull())
 
 
-def _word_buckets(text: Column) -> Column:
-    """The counters of a text's distinct words, as cut at blanks."""
-    return F.array_distinct(F.transform(F.split(text, " "), lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int")))
+def _word_buckets(words: Column) -> Column:
+    """The counters of the distinct ones of a text's words."""
+    return F.array_distinct(F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int")))
 
 
 def _add_from(table: Column) -> Callable[[Column, Column], Column]:
@@ -52,7 +52,7 @@ def domain_posteriors(docs: DataFrame, known: DataFrame, domains: Sequence[str])
     rows = texts(docs)
     learned = rows.join(F.broadcast(known), "doc_id")
     of = [F.count_if(F.col("domain") == d).alias(f"d{i}") for i, d in enumerate(domains)]
-    seen = learned.select("domain", F.explode(F.concat(_word_buckets(F.col("text")), F.array(F.lit(-1)))).alias("bucket"))
+    seen = learned.select("domain", F.explode(F.concat(_word_buckets(word_array(F.col("text"))), F.array(F.lit(-1)))).alias("bucket"))
     counts = {r.bucket: r[1:] for r in seen.groupBy("bucket").agg(*of).collect()}
     sizes = counts.get(-1, (0,) * len(domains))
 
@@ -71,7 +71,8 @@ def domain_posteriors(docs: DataFrame, known: DataFrame, domains: Sequence[str])
         table = F.split(F.lit(",".join(f"{log_odds(i, b):.4f}" for b in range(BUCKETS))), ",").cast("array<double>")
         total = F.aggregate("buckets", F.lit(0.0), _add_from(table))
         scores.append(F.lit(math.log((sizes[i] + 0.1) / (sizes[0] + 0.1))) + TEMPER * total)
-    found = rows.select("doc_id", F.size(F.split("text", " ")).cast("long").alias("tokens"), _word_buckets(F.col("text")).alias("buckets"))
+    found = rows.select("doc_id", word_array(F.col("text")).alias("words"))
+    found = found.select("doc_id", F.size("words").cast("long").alias("tokens"), _word_buckets(F.col("words")).alias("buckets"))
     found = found.select("doc_id", "tokens", *[s.alias(f"s{i}") for i, s in enumerate(scores)])
     top = F.greatest(*[F.col(f"s{i}") for i in range(len(domains))])
     likely = [F.exp(F.col(f"s{i}") - top) for i in range(len(domains))]
@@ -147,7 +148,7 @@ def document_rates(docs: DataFrame, known: DataFrame, targets: Mapping[str, floa
 
     ``known`` has labels of quality and toxicity for some documents. Returns (doc_id, tokens, a
     posterior p_<domain> each, rate, copies), one row per row of ``docs``. A null or empty text
-    has one empty word. A null doc_id is mixed like any other. An empty table gives an empty
+    has no words. A null doc_id is mixed like any other. An empty table gives an empty
     result.
     """
     posteriors = saved(domain_posteriors(docs, labelled_domains(bounded_labels(known)), list(targets)))

@@ -73,6 +73,12 @@ def test_copies_thin_a_domain_to_its_rate(spark):
     assert {tuple(r) for r in sure.collect()} == {(0, 1, 2)}
 
 
+def test_mixing_counts_words_on_lines_of_their_own(spark):
+    docs = {1: "a b c d", 2: "a\nb\tc\r\nd", 3: " a  b\n\nc d ", 4: "", 5: None}
+    known = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    assert {r.doc_id: r.tokens for r in document_rates(table(spark, docs), known).collect()} == {1: 4, 2: 4, 3: 4, 4: 0, 5: 0}
+
+
 def test_mixing_odd_rows(spark):
     # Made-up labels and texts.
     docs = {i: prose(i % 40, 60) + (" gronk" if i % 4 == 0 else "") for i in range(80)} | {90: None, 91: ""}
