@@ -18,7 +18,6 @@ FOLDS, HELD_OUT_FOLD = 5, 0
 MIN_CONTEXTS = 5
 # Standard errors by which a term's log-odds of being in a toxic text must exceed even odds.
 MIN_EVIDENCE = 3.0
-MAX_TERMS = 5_000
 # Terms of fewer characters must be spelled exactly.
 MIN_FUZZY = 5
 WINDOW = 4
@@ -153,46 +152,36 @@ def evidence(text: str, terms: ToxicTerms) -> list[float]:
 def learn_terms(labelled: DataFrame) -> dict[str, float]:
     """Terms that mark toxic texts, with their log-odds, from rows (text, toxic).
 
-    Candidates come from the toxic texts; only these are then counted in the other texts.
+    Every word is counted and tested where the rows are; only terms that pass are gathered.
     """
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = set()
-            for doc, text in enumerate(batch.column("text")):
+            found: dict[tuple[str, str | None], list[int]] = {}  # texts of either label by word and, if toxic, the word before
+            for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
                 words = plain_words(text.as_py())
-                found |= {(doc, word, before) for before, word in zip(["", *words], words) if len(word) > 2}
-            doc, word, before = zip(*found) if found else [()] * 3
-            first = set()
-            new = [int(not ((d, w) in first or first.add((d, w)))) for d, w in zip(doc, word)]
-            yield pa.RecordBatch.from_arrays([pa.array(word, pa.string()), pa.array(before, pa.string()), pa.array(new, pa.int64())], names=["word", "before", "texts"])
-
-    toxic = labelled.where("toxic = 1")
-    seen = toxic.select("text").mapInArrow(pairs, "word string, before string, texts long")
-    seen = seen.groupBy("word", "before").agg(F.sum("texts").alias("texts"))
-    terms = seen.groupBy("word").agg(F.sum("texts").alias("toxic"), F.count("*").alias("contexts"))
-    terms = terms.where(F.col("contexts") >= MIN_CONTEXTS).orderBy(F.desc("toxic"), "word").limit(4 * MAX_TERMS)
-    in_toxic = {r.word: r.toxic for r in terms.collect()}
+                first = {}
+                for before, word in zip(["", *words], words):
+                    if len(word) > 2:
+                        first.setdefault(word, before)
+                        if toxic:
+                            found.setdefault((word, before), [0, 0])
+                for word, before in first.items():
+                    found.setdefault((word, before if toxic else None), [0, 0])[toxic] += 1
+            word, before = zip(*found) if found else [()] * 2
+            others, toxic_texts = zip(*found.values()) if found else [()] * 2
+            columns = [pa.array(word, pa.string()), pa.array(before, pa.string()), pa.array(toxic_texts, pa.int64()), pa.array(others, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["word", "before", "n", "m"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[str, int] = dict.fromkeys(in_toxic, 0)
-        for batch in batches:
-            for text in batch.column("text"):
-                for word in in_toxic.keys() & set(plain_words(text.as_py())):
-                    found[word] += 1
-        yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], names=["word", "texts"])
-
-    others = labelled.where("toxic = 0")
-    counts = others.select("text").mapInArrow(count, "word string, texts long").groupBy("word").agg(F.sum("texts").alias("texts"))
-    in_others = {r.word: r.texts for r in counts.collect()}
     sizes = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    found = {}
-    for word, n in in_toxic.items():
-        m = in_others.get(word, 0)
-        cells = n + 0.5, sizes.get(1, 0) - n + 0.5, m + 0.5, sizes.get(0, 0) - m + 0.5
-        odds = math.log(cells[0] * cells[3] / (cells[1] * cells[2])) if min(cells) > 0 else 0.0
-        if odds > MIN_EVIDENCE * math.sqrt(sum(1 / c for c in cells if c > 0)):
-            found[word] = odds
-    return dict(sorted(found.items(), key=lambda x: (-x[1], x[0]))[:MAX_TERMS])
+    seen = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(count, "word string, before string, n long, m long")
+    seen = seen.groupBy("word", "before").agg(F.sum("n").alias("n"), F.sum("m").alias("m"))
+    terms = seen.groupBy("word").agg(F.sum("n").alias("n"), F.sum("m").alias("m"), F.count("before").alias("contexts"))
+    n, m = F.col("n"), F.col("m")
+    cells = n + 0.5, F.lit(sizes.get(1, 0)) - n + 0.5, m + 0.5, F.lit(sizes.get(0, 0)) - m + 0.5
+    odds = F.log(cells[0] * cells[3] / (cells[1] * cells[2]))
+    error = F.sqrt(sum((1 / c for c in cells), F.lit(0.0)))
+    passed = terms.where(F.col("contexts") >= MIN_CONTEXTS).select("word", odds.alias("odds"), error.alias("error"))
+    return {r.word: r.odds for r in passed.where(F.col("odds") > MIN_EVIDENCE * F.col("error")).collect()}
 
 
 def evidence_rows(docs: DataFrame, terms: dict[str, float], *more: str) -> DataFrame:
