@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,11 @@ from furrow.llm.words import BLOCK, Words, other_hashes, slices, text_words
 MAX_WORDS = 5
 # Phrases are counted in steps: those of a later step consist of frequent ones of the step before.
 STEPS = ((0, 1), (2,), (3, 4, 5))
-# Bits of the tables that say which shorter phrases are frequent: a few for each, within these bounds.
-LEAST_BITS, MOST_BITS = 1 << 20, 1 << 30
+# Bits of the tables that say which phrases may be frequent: a few for each, within these bounds.
+LEAST_BITS, MOST_BITS = 1 << 20, 1 << 29
+# Counters lie in tables of so many cells, with one table for so many bytes of text.
+CELLS, TEXT_OF_PART = 1 << 22, 1 << 24
+LEAST_PARTS, MOST_PARTS = 1 << 5, 1 << 16
 
 _BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _SEPARATORS = _BREAKS | np.isin(np.arange(256), list(b" \t"))
@@ -82,46 +86,93 @@ class _Text:
         return b" ".join(self.words.data[b:e].tobytes() for b, e in at).lower().decode()
 
 
-def _frequent_bits(counted: DataFrame) -> np.ndarray:
-    """A table of bits, in which those of the fingerprints in ``counted`` are set.
+class _Frequent(NamedTuple):
+    """Says which phrases of a step may be frequent: all that are, and few others."""
 
-    It takes between 128 KB and 128 MB. If there are so many fingerprints that most bits are
-    set, the table excludes less, and more phrases are counted in full.
+    bits: np.ndarray
+    shift: int
+
+    def __call__(self, fingerprints: np.ndarray) -> np.ndarray:
+        slots = (fingerprints >> np.uint64(self.shift)) & np.uint64(8 * len(self.bits) - 1)
+        return (self.bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _frequent(numbers: DataFrame, shift: int = 0) -> _Frequent:
+    """Sets a bit for each of the fingerprints in ``numbers``, which lack their last ``shift`` bits.
+
+    The table takes from 128 KB to 64 MB. If it is too small for so many fingerprints, it excludes
+    less, and more phrases are counted in full.
     """
-    bits = min(MOST_BITS, max(LEAST_BITS, 1 << (8 * counted.count()).bit_length()))
+    bits = min(MOST_BITS, max(LEAST_BITS, 1 << (8 * numbers.count()).bit_length()))
     slot = F.col("fingerprint").bitwiseAND(bits - 1) + 1
-    rows = counted.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    table = np.zeros((-(-bits // 32768), 4096), np.uint8)
+    rows = numbers.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    table = np.zeros((bits // 32768, 4096), np.uint8)
     for row in rows.toLocalIterator():
         table[row.part - 1] = np.frombuffer(row.bits, np.uint8)
-    return table.ravel()
+    return _Frequent(table.ravel(), shift)
 
 
-def _is_set(table: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
-    slots = fingerprints & np.uint64(8 * len(table) - 1)
-    return (table[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
+def _places(text: _Text, size: int, shorter: int, frequent: np.ndarray | None) -> np.ndarray:
+    """Where phrases of ``size`` words begin whose parts of ``shorter`` words are all frequent."""
+    at = text.places(size)
+    if frequent is not None:
+        for k in range(size - shorter + 1):
+            at = at[frequent[at + k]]
+    return at
 
 
-def _counted(rows: DataFrame, sizes: Sequence[int], known: tuple[int, np.ndarray] | None, least: int, bits: int) -> DataFrame:
-    """Frequent fingerprints of phrases with so many words, each with a place where it occurs.
+def _likely(rows: DataFrame, sizes: Sequence[int], known: _Frequent | None, parts: int, least: int, bits: int) -> _Frequent:
+    """The phrases of so many words that may occur ``least`` times, from counters that several share.
 
-    ``known`` is the size and the table of shorter phrases that a longer one must consist of.
-    Each task counts its own texts before anything is shuffled.
+    The counters lie in ``parts`` tables of ``CELLS``. Tasks send each table what they counted, in
+    four bytes for each counter, and a table adds that up in a fixed amount of memory.
     """
+    part_bits, cell_bits = (parts - 1).bit_length(), (CELLS - 1).bit_length()
+    shift = 64 - part_bits - cell_bits
+    most = (1 << (32 - cell_bits)) - 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in slices(batch, "text"):
+                text = _Text(piece, bits)
+                frequent = known(text.fingerprints(sizes[0] - 1)) if known else None
+                cells = np.sort(np.concatenate([text.fingerprints(n)[_places(text, n, sizes[0] - 1, frequent)] for n in sizes]) >> np.uint64(shift))
+                if not len(cells):
+                    continue
+                first = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1]]))
+                many = np.minimum(np.diff(first, append=len(cells)), most).astype(np.uint32)
+                part = (cells[first] >> np.uint64(cell_bits)).astype(np.int64)
+                packed = (cells[first] & np.uint64(CELLS - 1)).astype(np.uint32) | many << np.uint32(cell_bits)
+                cuts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+                counts = [packed[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(packed)])]
+                yield pa.RecordBatch.from_arrays([pa.array(part[cuts]), pa.array(counts, pa.binary())], names=["part", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, part = np.zeros(CELLS, np.int64), 0
+        for batch in batches:
+            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts")):
+                packed = np.frombuffer(counts.as_buffer(), np.uint32)
+                total[packed & np.uint32(CELLS - 1)] += packed >> np.uint32(cell_bits)
+        found = np.flatnonzero(total >= min(least, most)) + (part << cell_bits)
+        yield pa.RecordBatch.from_arrays([pa.array(found)], names=["fingerprint"])
+
+    counted = rows.mapInArrow(count, "part long, counts binary").groupBy("part").applyInArrow(add, "fingerprint long")
+    return _frequent(saved(counted), shift)
+
+
+def _counted(rows: DataFrame, likely: Sequence[_Frequent], least: int, bits: int) -> DataFrame:
+    """Frequent fingerprints with their counts, a place where each occurs, and the range of
+    independent hashes that its phrases have."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 text = _Text(part, bits)
-                if not len(text.text):
-                    continue
-                others = text.others()
-                frequent = _is_set(known[1], text.fingerprints(known[0])) if known else None
-                found = []
-                for size in sizes:
-                    at = text.places(size)
-                    for k in range(size - known[0] + 1 if known else 0):
-                        at = at[frequent[at + k]]
-                    found.append((text.fingerprints(size)[at], _run_hashes(others, size)[at], at, np.full(len(at), size)))
+                others, found = text.others(), []
+                for sizes, frequent in zip(STEPS, likely):
+                    for size in sizes:
+                        at, prints = text.places(size), text.fingerprints(size)
+                        at = at[frequent(prints[at])]
+                        found.append((prints[at], _run_hashes(others, size)[at], at, np.full(len(at), size)))
                 prints, checks, at, size = (np.concatenate(x) for x in zip(*found))
                 if not len(prints):
                     continue
@@ -135,14 +186,10 @@ def _counted(rows: DataFrame, sizes: Sequence[int], known: tuple[int, np.ndarray
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["fingerprint", "check", "n", "text_key", "place"])
 
     seen = rows.mapInArrow(count, "fingerprint long, check long, n long, text_key long, place long")
-    return saved(_summed(seen.withColumns({"low": F.col("check"), "high": F.col("check")})).where(F.col("n") >= least))
-
-
-def _summed(counts: DataFrame) -> DataFrame:
-    """One row for each fingerprint, with the range of its checks and one of its places."""
-    return counts.groupBy("fingerprint").agg(
-        F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"), F.first("text_key").alias("text_key"), F.first("place").alias("place")
+    sums = seen.groupBy("fingerprint").agg(
+        F.sum("n").alias("n"), F.min("check").alias("low"), F.max("check").alias("high"), F.first("text_key").alias("text_key"), F.first("place").alias("place")
     )
+    return saved(sums.where(F.col("n") >= least))
 
 
 def _materialised(rows: DataFrame, counted: DataFrame, bits: int) -> DataFrame:
@@ -172,7 +219,7 @@ def _materialised(rows: DataFrame, counted: DataFrame, bits: int) -> DataFrame:
 
 def _told_apart(rows: DataFrame, mixed: DataFrame, least: int, bits: int) -> DataFrame:
     """Counts phrases with these fingerprints again, by their text."""
-    table = _frequent_bits(mixed)
+    likely = _frequent(mixed)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,10 +227,10 @@ def _told_apart(rows: DataFrame, mixed: DataFrame, least: int, bits: int) -> Dat
                 text, langs, found = _Text(part, bits), part.column("lang").to_pylist(), {}
                 for size in range(MAX_WORDS + 1):
                     prints = text.fingerprints(size)
-                    for at in text.places(size):
-                        if _is_set(table, prints[at : at + 1])[0]:
-                            key = int(prints[at : at + 1].view(np.int64)[0]), langs[text.text[at]], text.phrase(at, size)
-                            found[key] = found.get(key, 0) + 1
+                    places = text.places(size)
+                    for at in places[likely(prints[places])]:
+                        key = int(prints[at : at + 1].view(np.int64)[0]), langs[text.text[at]], text.phrase(at, size)
+                        found[key] = found.get(key, 0) + 1
                 if found:
                     columns = [*zip(*found), list(found.values())]
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["fingerprint", "lang", "phrase", "n"])
@@ -200,17 +247,19 @@ def frequent_phrases(docs: DataFrame, least: int = 100, bits: int = 64) -> DataF
     does not go past a full stop, comma, colon, semicolon, exclamation or question mark or line
     end. A null language counts as ``und``, a null text as empty.
 
-    Tasks count fingerprints of ``bits`` bits, and only frequent ones are read back as text. Where
-    different phrases share a fingerprint, they are counted again by their text, so counts
-    are right at any number of bits.
+    Phrases are counted by fingerprints of ``bits`` bits. Shared counters first tell which may be
+    frequent, step by step, since every part of a frequent phrase is frequent too. Then tasks
+    count those exactly, and frequent ones are read back as text. Where different phrases share a
+    fingerprint, they are counted again by their text, so counts are right at any number of bits.
     """
     lang, text = F.coalesce("lang", F.lit("und")), F.coalesce("text", F.lit(""))
     rows = docs.select(lang.alias("lang"), text.alias("text"), F.xxhash64(lang).alias("lang_key"), F.xxhash64(lang, text).alias("text_key"))
-    counted, known = [], None
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = min(MOST_PARTS, max(LEAST_PARTS, 1 << (size // TEXT_OF_PART).bit_length()))
+    likely: list[_Frequent] = []
     for sizes in STEPS:
-        counted.append(_counted(rows, sizes, known, least, bits))
-        known = max(sizes), _frequent_bits(counted[-1])
-    everything = _summed(counted[0].unionByName(counted[1]).unionByName(counted[2]))
+        likely.append(_likely(rows, sizes, likely[-1] if likely else None, parts, least, bits))
+    everything = _counted(rows, likely, least, bits)
     phrases = _materialised(rows, everything, bits)
     mixed = saved(everything.join(phrases, "fingerprint", "left_anti"))
     if not mixed.isEmpty():
