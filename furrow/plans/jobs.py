@@ -40,7 +40,7 @@ from furrow.sources.tables import DATED_LISTS, HubTables, hub_tables
 CARD_COLUMNS = ("item", "category", "per", "note", "avg_cost", "p75", "p50", "p25")
 
 
-def _base(spark: SparkSession, job: str, out_dir: str | None, t: HubTables, *parts: str, **parameters) -> str:
+def job_folder(spark: SparkSession, job: str, out_dir: str | None, t: HubTables, *parts: str, **parameters) -> str:
     """The job's output folder; calls with other ``parameters`` than the defaults get their own."""
     root = out_dir or output_dir(spark, job)
     given = {k: f"plan {v.semanticHash()}" if isinstance(v, DataFrame) else str(v) for k, v in parameters.items() if v is not None}
@@ -63,7 +63,7 @@ def dashboard_refresh(spark: SparkSession, root: str, out_dir: str | None = None
     """Start-up job: gate the snapshots, write current lists, stated offers and the weekly series."""
     t = hub_tables(spark, root)
     check_snapshots(t)
-    base = _base(spark, "dashboard_refresh", out_dir, t)
+    base = job_folder(spark, "dashboard_refresh", out_dir, t)
     for name in DATED_LISTS:
         write(current_rows(t, name), posixpath.join(base, f"current_{name}"))
     stated = write(stated_lines(t.farm_produce), posixpath.join(base, "stated_offers"))
@@ -78,7 +78,7 @@ def farm_matrix_report(
     """Availability view: available, ordered and order-rate matrices, long and one wide table each."""
     t = hub_tables(spark, root)
     check_snapshots(t)
-    base = _base(spark, "farm_matrix_report", out_dir, t, start=start, end=end, items=items)
+    base = job_folder(spark, "farm_matrix_report", out_dir, t, start=start, end=end, items=items)
     cells = spark.read.parquet(write(supply.farm_cells(t, start, end, items), posixpath.join(base, "cells")))
     parts = [
         ("available", supply.available_cells(cells, t)),
@@ -105,7 +105,7 @@ def trend_report(
     """Trend view: per-item and combined series, each written, returned together by scope."""
     t = hub_tables(spark, root)
     check_snapshots(t)
-    base = _base(spark, "trend_report", out_dir, t, items=items, start=start, end=end, grain=None if grain == "week" else grain)
+    base = job_folder(spark, "trend_report", out_dir, t, items=items, start=start, end=end, grain=None if grain == "week" else grain)
     rows, start_col = trend_input(t, items, start, end, grain)
     weekly = spark.read.parquet(write(rows, posixpath.join(base, "trend_input")))
     per_item = spark.read.parquet(write(item_trend_rows(weekly, start_col, grain), posixpath.join(base, "item_trend")))
@@ -123,7 +123,7 @@ def item_report(spark: SparkSession, root: str, items: Items = None, out_dir: st
     """Item search: card, price distribution, sales and share histories, text and wide layouts."""
     t = hub_tables(spark, root)
     check_snapshots(t)
-    base = _base(spark, "item_report", out_dir, t, items=items)
+    base = job_folder(spark, "item_report", out_dir, t, items=items)
     chosen = items if items is not None else chosen_catalog_items(t)
     counts = spark.read.parquet(write(price_counts(t, chosen), posixpath.join(base, "price_counts")))
     card = card_rows(t, items, counts).select(*CARD_COLUMNS)
@@ -146,7 +146,7 @@ def legacy_availability_refresh(spark: SparkSession, root: str, out_dir: str | N
     """Older availability dashboard: catalog date check only, plain series and plain matrix."""
     t = hub_tables(spark, root)
     check_snapshots(t, ("master_item_list",))
-    base = _base(spark, "legacy_availability_refresh", out_dir, t)
+    base = job_folder(spark, "legacy_availability_refresh", out_dir, t)
     path = write(plain_frame(t), posixpath.join(base, "plain_series"))
     write(supply.plain_cells(t).select("item", "farm", "value"), posixpath.join(base, "plain_matrix"))
     return spark.read.parquet(path)
@@ -163,7 +163,7 @@ def legacy_item_deepdive(
 ) -> DataFrame:
     """Older single-item dashboard: card, prices, sales and shares of one item, no date check."""
     t = hub_tables(spark, root)
-    base = _base(spark, "legacy_item_deepdive", out_dir, t, f"item={_path_safe(item)}")
+    base = job_folder(spark, "legacy_item_deepdive", out_dir, t, f"item={_path_safe(item)}")
     card = card_text(card_rows(t, [item])).select("entry", "names", "variables")
     path = write(card, posixpath.join(base, "card"))
     prices = distribution_text(distribution(price_counts(t, [item])))

@@ -13,15 +13,19 @@ from furrow.plans import supply
 from furrow.plans.series import weekly_frame
 from furrow.sources.tables import hub_tables
 
-WEEK_FORM = r"^([0-9]+)\.([0-9]+)$"
+WEEK_FORM = r"\A([0-9]+)\.([0-9]+)\z"
+SOLD_FORM = r"\A([0-9]+)/([0-9]+)\z"
 # Matrix cells above this value are highlighted.
 HIGHLIGHT_ABOVE = 1
 
 
 def season_and_week(lines: DataFrame) -> DataFrame:
-    """Lines with season and week as numbers, so 19.7 is 19.07; lines of another form are left out."""
-    part = [F.regexp_extract("season_week", WEEK_FORM, i).cast("int") for i in (1, 2)]
-    return lines.where(F.col("season_week").rlike(WEEK_FORM)).withColumns({"season": part[0], "week": part[1]})
+    """Lines with season and week as numbers, so 19.7 is 19.07.
+
+    Lines of another form are left out, and so are numbers beyond an integer's range.
+    """
+    part = [F.regexp_extract("season_week", WEEK_FORM, i).try_cast("int") for i in (1, 2)]
+    return lines.withColumns({"season": part[0], "week": part[1]}).where("season is not null and week is not null")
 
 
 def taken_rate(ordered: Column, offered: Column) -> Column:
@@ -69,10 +73,10 @@ def price_trend(spark: SparkSession, root: str, items: Items = None) -> DataFram
 
 def store_purchases(spark: SparkSession, root: str) -> DataFrame:
     """Units sold and offered per item and week, from the sales texts that state both."""
-    form = r"^([0-9]+)/([0-9]+)$"
-    sales = hub_tables(spark, root).sales_only.where(F.col("item").isNotNull() & F.col("sold").rlike(form))
-    part = [F.sum(F.regexp_extract("sold", form, i).cast("long")) for i in (1, 2)]
-    found = sales.groupBy("item", "season_week").agg(part[0].alias("units_sold"), part[1].alias("units_offered"))
+    part = [F.regexp_extract("sold", SOLD_FORM, i).try_cast("long") for i in (1, 2)]
+    sales = hub_tables(spark, root).sales_only.where("item is not null").withColumns({"units": part[0], "offered": part[1]})
+    sales = sales.where("units is not null and offered is not null")
+    found = sales.groupBy("item", "season_week").agg(F.sum("units").alias("units_sold"), F.sum("offered").alias("units_offered"))
     return found.withColumn("sell_through", F.try_divide("units_sold", "units_offered"))
 
 
