@@ -54,6 +54,15 @@ def wide_from_map(keyed: DataFrame, index: Sequence[str], headers: Sequence[str]
 
     ``cell`` turns the map's entry for a header (a column, null when absent)
     into the cell value; missing cells become ``fill``.
+
+    A row's entries are first lined up with the headers, so its columns are read by position and
+    its cost grows with the number of weeks, not with its square.
     """
-    cols = [F.coalesce(cell(lookup("by_week", F.lit(h))), F.lit(fill)).alias(str(h)) for h in headers]
-    return keyed.select(*[F.col(c) for c in index], *cols)
+    if not headers:
+        return keyed.select(*index)
+    axis = F.map_from_arrays(F.lit(list(headers)), F.array_repeat(F.lit(None).cast("string"), len(headers)))
+    # Headers come first in the merged map, in their order.
+    lined_up = F.map_values(F.map_zip_with(axis, F.col("by_week"), lambda week, nothing, found: cell(found)))
+    rows = keyed.select(*index, lined_up.alias("__cells"))
+    cols = [F.coalesce(F.get("__cells", F.lit(i)), F.lit(fill)).alias(str(h)) for i, h in enumerate(headers)]
+    return rows.select(*index, *cols)

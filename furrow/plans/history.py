@@ -119,10 +119,12 @@ def share_history_wide(spark: SparkSession, root: str, items: Items = None) -> D
 
 
 def wide_shares(keyed: DataFrame, weeks: list[str]) -> DataFrame:
-    """One row per (group, item) and one column per week with the share's label, or ''."""
-    slugged = keyed.withColumn("item", item_slug("item"))
-    wide = wide_from_map(slugged, ["group_id", "item"], weeks, lambda cell: cell["label"], "")
-    return wide.orderBy("group_id", "item")
+    """One row per (group, item) and one column per week with the share's label, or ''.
+
+    Rows are in the order of the items' own names, and then show their slugs.
+    """
+    wide = wide_from_map(keyed, ["group_id", "item"], weeks, lambda cell: cell["label"], "")
+    return wide.orderBy("group_id", "item").withColumn("item", item_slug("item"))
 
 
 def ranked_active_weeks(t: HubTables) -> DataFrame:

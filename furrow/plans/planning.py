@@ -57,7 +57,7 @@ def share_coverage(spark: SparkSession, root: str) -> DataFrame:
     lists = complete_lines(t).where("season_week is not null").select("item", "season_week", "group_id").distinct()
     counts = lists.join(current_groups(t), "group_id", "left_semi").groupBy("item", "season_week").agg(F.count("*").alias("groups"))
     by_week = counts.groupBy("item").agg(F.map_from_entries(F.collect_list(F.struct("season_week", "groups"))).alias("by_week"))
-    items = produce_items(spark, root).select("item").join(by_week, "item", "left")
+    items = produce_items(spark, t).select("item").join(by_week, "item", "left")
     everyone = current_groups(t).agg(F.count("*")).scalar()
     groups = F.coalesce(F.try_element_at("by_week", "season_week"), F.lit(0))
     dense = expand_over(items, axis(active_week_names(t), "season_week"), "item").select("season_week", "item", groups.alias("groups"))

@@ -51,7 +51,6 @@ def week_item_totals(offers: DataFrame) -> DataFrame:
         F.count(a).alias("stated"),
         F.sum(a).alias("availability"),
         F.when(F.count(o) == F.count(F.when(stated, F.lit(1))), F.sum(o)).alias("order_qty"),
-        F.min(F.when(stated, F.col("date"))).alias("first_date"),
     )
 
 
@@ -89,15 +88,14 @@ def weekly_frame(t: HubTables, items: Items = None, start=None, end=None, carry_
     The archive is read once: per (item, week) totals, then per item the
     'offered' flag and the week map in a single aggregate.  With
     ``carry_first`` each row also carries ``first_date``, the earliest date of
-    any stated line (the default start of the trend views), taken from the
-    same aggregate.
+    any stated line (the default start of the trend views), read together with
+    the as-of date.
     """
     totals = week_item_totals(t.farm_produce)
     stated = totals.withColumn("season_week", F.when(F.col("stated") > 0, F.col("season_week")))
     per_item = stated.groupBy("item").agg(
         F.max("positive").alias("offered"),
         F.map_from_entries(F.collect_list(week_entries("season_week", ["availability", "order_qty"]))).alias("by_week"),
-        F.min("first_date").alias("first_date"),
     )
     extra: tuple[str, ...] = ()
     if carry_first:
@@ -117,15 +115,12 @@ def stated_week_maps(t: HubTables, availability_total: Column) -> DataFrame:
     """Per item with any stated offer (zeros included): a week map of ``availability_total``.
 
     Each row also carries ``first_date``, the earliest date of any stated line
-    of any item (null items included), from the same aggregate.
+    of any item (null items included), read together with the as-of date.
     """
     lines = stated_lines(t.farm_produce)
-    facts = lines.groupBy("item", "season_week").agg(
-        availability_total.alias("availability"), F.min("date").alias("first_date")
-    )
+    facts = lines.groupBy("item", "season_week").agg(availability_total.alias("availability"))
     per_item = facts.groupBy("item").agg(
-        F.map_from_entries(F.collect_list(week_entries("season_week", ["availability"]))).alias("by_week"),
-        F.min("first_date").alias("first_date"),
+        F.map_from_entries(F.collect_list(week_entries("season_week", ["availability"]))).alias("by_week")
     )
     return per_item.withColumn("first_date", F.lit(t.first_stated)).filter(F.col("item").isNotNull())
 

@@ -9,7 +9,7 @@ does not parse as the position's type becomes null instead of failing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,24 +99,14 @@ def scan_skip_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_sheet_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw CSV sheet exports into the export layout (file, line number, eleven text cells).
+    """Read raw CSV sheet exports into the export layout (file, row number, eleven text cells).
 
-    Line numbers need the file's line order, so each file is read as one text
-    value and split into numbered lines inside its task; files are one-season
-    sheets, and a CSV export is read one file per task anyway.  Each line is
-    then parsed with ``from_csv``; missing trailing cells become ''.
+    A quoted cell may hold line breaks and still belongs to one row. Row numbers need the order of
+    a file, which one task reads from its start; missing trailing cells become ''. Wholly empty
+    lines are no rows.
     """
-    cell_schema = T.StructType([T.StructField(c, T.StringType()) for c in CELLS])
-    files = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("sheet_file"), "value")
-    lines = files.select(
-        "sheet_file",
-        F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n")).alias("pos", "line"),
-    )
-    parsed = lines.select(
-        "sheet_file",
-        (F.col("pos") + 1).cast("int").alias("sheet_row"),
-        F.from_csv("line", cell_schema.simpleString(), {"mode": "PERMISSIVE"}).alias("cells"),
-    )
-    return parsed.select(
-        "sheet_file", "sheet_row", *[F.coalesce(F.col(f"cells.{c}"), F.lit("")).alias(c) for c in CELLS]
-    )
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in CELLS])
+    cells = spark.read.schema(schema).option("multiLine", True).option("escape", '"').csv(path)
+    cells = cells.select(F.input_file_name().alias("sheet_file"), F.monotonically_increasing_id().alias("place"), *CELLS)
+    row = F.row_number().over(Window.partitionBy("sheet_file").orderBy("place"))
+    return cells.select("sheet_file", row.alias("sheet_row"), *[F.coalesce(c, F.lit("")).alias(c) for c in CELLS])

@@ -81,12 +81,13 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, name: str, stream: dict[str, str] | None = None) -> DataFrame:
     """Read table ``name`` from CSV exports with a header row, matching columns by header name.
 
     Every cell is read as text, trimmed, and a blank cell becomes null; text
     that does not parse as the column's type becomes null instead of failing
-    the job.  Extra columns are ignored.
+    the job.  Extra columns are ignored.  With ``stream`` (options of the file
+    source) the files are read as a stream.
     """
     from furrow.functions.expressions import blank_to_null, parse_date, parse_double, parse_whole
 
@@ -102,7 +103,11 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
             return F.when(d == F.floor(d), d.cast("long"))
         return parse_date(cell)
 
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    reader = spark.read.option("header", True)
+    if stream is not None:
+        # A stream needs the columns named beforehand; all of them are text.
+        reader = spark.readStream.schema(reader.csv(path).schema).option("header", True).options(**stream)
+    raw = reader.csv(path)
     return raw.select(
         *[parse(F.col(f"`{f.name}`"), f.dataType).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields]
     )

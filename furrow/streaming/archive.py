@@ -20,14 +20,18 @@ from pyspark.sql.streaming import StreamingQuery
 from furrow.operators.offers import stated_lines
 from furrow.operators.totals import totals_by
 from furrow.session import output_dir
-from furrow.sources.tables import SCHEMAS, HubTables
+from furrow.sources.tables import SCHEMAS, HubTables, read_csv_table, table_path
 
 TOTAL_COLUMNS = ("item", "season_week", "availability", "order_qty", "lines")
 
 
-def archive_source(root: str) -> str:
-    """Pattern that only the offer archive under ``root`` matches, a single file or a folder of parts."""
-    return posixpath.join(root, "farm_produce.parque[t]")
+def archive_source(root: str | HubTables) -> str:
+    """Pattern that only the offer archive of ``root`` matches, a single file or a folder of parts."""
+    if isinstance(root, HubTables):
+        path = root.paths.get("farm_produce") or table_path(root.root, "farm_produce", root.fmt)
+    else:
+        path = table_path(root, "farm_produce")
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def archive_totals(lines: DataFrame) -> DataFrame:
@@ -42,6 +46,7 @@ def start_archive_stream(
     out_dir: str,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Start the totals query over the archive files under ``source`` and return it.
 
@@ -50,10 +55,12 @@ def start_archive_stream(
     arrived (in batches of ``max_files_per_trigger`` files if given) and stops.
     Each batch rewrites the complete totals table at ``out_dir``.
     """
-    reader = spark.readStream.schema(SCHEMAS["farm_produce"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    totals = archive_totals(reader.parquet(source))
+    options = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
+    if fmt == "csv":
+        lines = read_csv_table(spark, source, "farm_produce", stream=options)
+    else:
+        lines = spark.readStream.schema(SCHEMAS["farm_produce"]).options(**options).parquet(source)
+    totals = archive_totals(lines)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out_dir)
@@ -69,12 +76,13 @@ def run_archive_stream(
     checkpoint: str,
     out_dir: str,
     max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Process every archive file not yet seen, update the totals and return them.
 
     Calling it again later picks up only the files that arrived since.
     """
-    start_archive_stream(spark, source, checkpoint, out_dir, max_files_per_trigger).awaitTermination()
+    start_archive_stream(spark, source, checkpoint, out_dir, max_files_per_trigger, fmt=fmt).awaitTermination()
     return spark.read.schema(archive_totals_schema(spark)).parquet(out_dir)
 
 
@@ -97,9 +105,10 @@ def offer_archive_stream(
     ``furrow.session.output_dir``), one per source location and output folder, so a
     rerun over the same archive into the same folder resumes its query.
     """
-    source = archive_source(root.root if isinstance(root, HubTables) else root)
+    source = archive_source(root)
+    fmt = root.formats.get("farm_produce", root.fmt) if isinstance(root, HubTables) else "parquet"
     home = posixpath.join(output_dir(spark, "offer_archive_stream"), hashlib.sha1(source.encode()).hexdigest()[:16])
     out_dir = out_dir or posixpath.join(home, "totals")
     # A new output folder starts anew, as it lacks the totals of the files read so far.
     checkpoint = checkpoint or posixpath.join(home, "checkpoints", hashlib.sha1(out_dir.encode()).hexdigest()[:16])
-    return run_archive_stream(spark, source, checkpoint, out_dir, max_files_per_trigger)
+    return run_archive_stream(spark, source, checkpoint, out_dir, max_files_per_trigger, fmt)

@@ -59,3 +59,10 @@ def test_skip_columns_keeps_marked_positions(spark, scratch):
     typed = typed_cells(read_sheet_csv(spark, scratch), "icc-nn--n-D")
     assert typed.columns == ["sheet_file", "sheet_row", "week", "farm", "item", "av_min", "av_max", "cost",
                              "archive_date"]
+
+
+def test_a_note_with_line_breaks_stays_in_its_row(spark, scratch):
+    note = 'first line\nsecond ""line"", with a comma\n\nlast'
+    _write(scratch, "s.csv", f'Season 18\nWeek,Farm\n7,Ash,Leek,lb,,,,,,"{note}",\n8,5" pots,Yam\n')
+    found = rows(read_sheet_csv(spark, scratch), "sheet_row", "c01", "c02", "c10", "c11")
+    assert found[2:] == [(3, "7", "Ash", note.replace('""', '"'), ""), (4, "8", '5" pots', "", "")]

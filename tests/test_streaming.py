@@ -3,7 +3,9 @@
 import os
 
 from furrow.sources.tables import SCHEMAS
-from furrow.streaming.archive import archive_totals, run_archive_stream
+from furrow.sources.tables import HubTables
+from furrow.streaming.archive import TOTAL_COLUMNS, archive_totals, offer_archive_stream, run_archive_stream
+from hub import rows, worked_example, write_hub
 from hub import offer, rows
 
 COLS = ("item", "season_week", "availability", "order_qty", "lines")
@@ -69,3 +71,13 @@ def test_scheduled_stream_keeps_running_until_stopped(spark, scratch):
     finally:
         query.stop()
     assert spark.read.parquet(out).count() >= first
+
+
+def test_the_stream_reads_the_tables_of_a_bundle(spark, scratch):
+    root = write_hub(spark, f"{scratch}/hub", worked_example())
+    spark.read.parquet(f"{root}/farm_produce.parquet").write.option("header", True).csv(f"{scratch}/sheets/farm_produce.csv")
+    expected = rows(offer_archive_stream(spark, root, out_dir=f"{scratch}/a"), *TOTAL_COLUMNS)
+    moved = HubTables(spark, f"{scratch}/none", {"farm_produce": f"{root}/farm_produce.parquet"})
+    assert rows(offer_archive_stream(spark, moved, out_dir=f"{scratch}/b"), *TOTAL_COLUMNS) == expected
+    exported = HubTables(spark, f"{scratch}/sheets", fmt="csv")
+    assert rows(offer_archive_stream(spark, exported, out_dir=f"{scratch}/c"), *TOTAL_COLUMNS) == expected
