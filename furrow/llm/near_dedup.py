@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from furrow.llm.common import documents, spread_join, stored, texts
 from furrow.llm.shingles import minhashes, shingle_set, similar_components
-from furrow.llm.words import text_words
+from furrow.llm.words import slices, text_words
 
 # Each collection has 12 hashes of 3 MinHash values. The 144 pairs of one hash from either are
 # the table keys, for which 72 MinHash values suffice instead of 864. At a similarity of 0.8,
@@ -30,7 +30,7 @@ def _signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     """(doc_id, n, same, left, right): the set's size, its digest and the two hash collections."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         longs = pa.list_(pa.int64())
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "text")):
             sets = _shingle_sets(batch.column("text"), shingle_words)
             full = [i for i, s in enumerate(sets) if len(s)]
             hashes: list = [None] * len(sets)
@@ -58,7 +58,7 @@ def _signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 def _members(docs: DataFrame, shingle_words: int) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "text")):
             sets = [s.view(np.int64) for s in _shingle_sets(batch.column("text"), shingle_words)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["id", "members"])
 

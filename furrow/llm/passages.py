@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from furrow.llm.common import documents, saved, spread_join, stored, texts
 from furrow.llm.shingles import minhashes, similar_components, word_runs
-from furrow.llm.words import Words, text_words
+from furrow.llm.words import Words, slices, text_words
 
 SHINGLE_WORDS, PERCENT = 5, 80
 # A sentence of so many words is a paragraph of its own; shorter ones in a row are put together.
@@ -158,7 +158,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
     Runs of words are only compared exactly: their n is 0, and they have no keys.
     """
     def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "text")):
             words = text_words(batch.column("text"))
             found, exact = paragraphs(words), runs(words)
             if len(exact.id):
@@ -202,7 +202,7 @@ def _members(docs: DataFrame, ids: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(_id_filter(ids))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "text")):
             found = paragraphs(text_words(batch.column("text")))
             if len(found.id):
                 offsets = pa.array(np.append(found.starts, len(found.members)), pa.int32())
@@ -219,7 +219,7 @@ def _placed(docs: DataFrame, ids: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(_id_filter(ids))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "text")):
             words = text_words(batch.column("text"))
             for found in (paragraphs(words), runs(words)):
                 wanted = _passes(shared.value, found.id)

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from furrow.llm.common import components, saved, stored
 
+# The members at which large sets are first compared, and how much less similar they may then be.
+THINNED_SIZE, THINNED_SLACK = 256, 15
+
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -89,8 +92,37 @@ def similar_components(keyed: DataFrame, members: Callable[[DataFrame], DataFram
     more = _links_between(met, found, sets, percent)
     if more.isEmpty():
         return found
-    # Known components are stars already, so only the new links take rounds to settle.
-    return components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    return components(_stars(found).union(more))
+
+
+def _stars(found: DataFrame) -> DataFrame:
+    """Known components as links to their least node, so that only new links take rounds to settle."""
+    return found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+
+def _groups(met: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """The sets that met each least one b: (b, id, n, c, step), c being their component and step
+    that of their size on a logarithmic scale."""
+    scale = math.log(100 / percent) + 1e-9
+    named = found.select(F.col("node").alias("a"), "component")
+    return met.join(named, "a", "left").select(
+        "b", F.col("a").alias("id"), F.col("n_a").alias("n"), F.coalesce("component", "a").alias("c"), F.floor(F.log("n_a") / scale).alias("step")
+    )
+
+
+def _thinned(sets: DataFrame, percent: int) -> DataFrame:
+    """Large sets cut down to the members whose hashes end in ``level`` zero bits.
+
+    That leaves ``THINNED_SIZE`` members or up to twice as many. Sets of similar size have a level in
+    common, for which a set near the next level is returned twice.
+    """
+    def level(size: Column) -> Column:
+        return F.greatest(F.lit(0), F.floor(F.log2(size / THINNED_SIZE)).cast("int"))
+
+    n = F.size("members")
+    levels = F.explode(F.array_distinct(F.array(level(n), level(100 * n / percent)))).alias("level")
+    end = (F.pow(F.lit(2.0), F.col("level")) - 1).cast("long")
+    return sets.select("*", levels).withColumn("members", F.filter("members", lambda m: m.bitwiseAND(end) == 0))
 
 
 def _links_between(met: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -103,29 +135,29 @@ def _links_between(met: DataFrame, found: DataFrame, sets: DataFrame, percent: i
     Members that no other component has come first in each set, then the others from the rarest
     to the most common. Two sets can only be similar if they share a member near the front of
     both, where near copies of different texts hold what sets them apart.
+
+    Of large sets a fixed sample of members is compared at first, with a similarity lower by
+    ``THINNED_SLACK`` percent. That is six standard errors, so hardly a pair in a billion is lost.
     """
-    scale = math.log(100 / percent) + 1e-9
-    named = found.select(F.col("node").alias("a"), "component")
-    groups = met.join(named, "a", "left").select(
-        "b", F.col("a").alias("id"), F.coalesce("component", "a").alias("c"), F.floor(F.log("n_a") / scale).alias("step")
-    )
+    groups = _groups(met, found, percent)
     around = Window.partitionBy("b").orderBy("step").rangeBetween(-1, 1)
     steps = groups.groupBy("b", "step").agg(F.min("c").alias("c0"), F.max("c").alias("c1"))
     steps = steps.select("b", "step", F.min("c0").over(around).alias("c0"), F.max("c1").over(around).alias("c1"))
     near = groups.join(steps.where("c0 < c1").select("b", "step"), ["b", "step"]).select("id", "c").distinct()
-    rows = sets.join(near, "id").select("id", "c", F.size("members").alias("n"), F.explode("members").alias("member"))
-    shared = rows.groupBy("member").agg(F.count("*").alias("often"), F.min("c").alias("c0"), F.max("c").alias("c1"))
-    shared = rows.join(shared.where("c0 < c1").select("member", "often"), "member")
-    mine = Window.partitionBy("id")
+    rows = _thinned(sets.join(near, "id"), percent).select("id", "c", "level", F.size("members").alias("n"), F.explode("members").alias("member"))
+    shared = rows.groupBy("level", "member").agg(F.count("*").alias("often"), F.min("c").alias("c0"), F.max("c").alias("c1"))
+    shared = rows.join(shared.where("c0 < c1").select("level", "member", "often"), ["level", "member"])
+    mine = Window.partitionBy("id", "level")
     place = F.col("n") - F.count("*").over(mine) + F.row_number().over(mine.orderBy("often", "member")) - 1
-    front = shared.select("id", "c", "n", "member", place.alias("place")).where(100 * F.col("place") <= (100 - percent) * F.col("n"))
-    front = saved(front)
+    least = F.when(F.col("level") == 0, percent).otherwise(percent - THINNED_SLACK)
+    front = shared.select("id", "c", "level", "n", "member", place.alias("place"), least.alias("least"))
+    front = saved(front.where(100 * F.col("place") <= (100 - F.col("least")) * F.col("n")))
     x, y = front.alias("x"), front.alias("y")
     # The members that similar sets of these sizes have in common at least.
-    common = F.ceil(percent * (F.col("x.n") + F.col("y.n")) / F.lit(100 + percent))
+    common = F.ceil(F.col("x.least") * (F.col("x.n") + F.col("y.n")) / (100 + F.col("x.least")))
     pairs = x.join(
         y,
-        (F.col("x.member") == F.col("y.member")) & (F.col("x.c") < F.col("y.c"))
+        (F.col("x.level") == F.col("y.level")) & (F.col("x.member") == F.col("y.member")) & (F.col("x.c") < F.col("y.c"))
         & (F.col("x.place") <= F.col("x.n") - common) & (F.col("y.place") <= F.col("y.n") - common),
     )
     return saved(_confirmed(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), sets, percent))
