@@ -21,6 +21,8 @@ LEAST_BITS, MOST_BITS = 1 << 20, 1 << 29
 # Counters lie in tables of so many cells, with one table for so many bytes of text.
 CELLS, TEXT_OF_PART = 1 << 22, 1 << 24
 LEAST_PARTS, MOST_PARTS = 1 << 5, 1 << 16
+# Bytes of text whose phrases a task holds at once; each byte takes about a hundred for their hashes.
+SLICE = 1 << 20
 
 _BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _SEPARATORS = _BREAKS | np.isin(np.arange(256), list(b" \t"))
@@ -133,7 +135,7 @@ def _likely(rows: DataFrame, sizes: Sequence[int], known: _Frequent | None, part
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch, "text"):
+            for piece in slices(batch, "text", 2 * SLICE):
                 text = _Text(piece, bits)
                 frequent = known(text.fingerprints(sizes[0] - 1)) if known else None
                 cells = np.sort(np.concatenate([text.fingerprints(n)[_places(text, n, sizes[0] - 1, frequent)] for n in sizes]) >> np.uint64(shift))
@@ -165,7 +167,7 @@ def _counted(rows: DataFrame, likely: Sequence[_Frequent], least: int, bits: int
     independent hashes that its phrases have."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE):
                 text = _Text(part, bits)
                 others, found = text.others(), []
                 for sizes, frequent in zip(STEPS, likely):
@@ -202,7 +204,7 @@ def _materialised(rows: DataFrame, counted: DataFrame, bits: int) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE):
                 text = _Text(part, bits)
                 prints = [text.fingerprints(size).view(np.int64) for size in range(MAX_WORDS + 1)]
                 out = []
@@ -223,7 +225,7 @@ def _told_apart(rows: DataFrame, mixed: DataFrame, least: int, bits: int) -> Dat
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE):
                 text, langs, found = _Text(part, bits), part.column("lang").to_pylist(), {}
                 for size in range(MAX_WORDS + 1):
                     prints = text.fingerprints(size)
