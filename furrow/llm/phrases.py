@@ -105,7 +105,7 @@ def _frequent(numbers: DataFrame, shift: int = 0) -> _Frequent:
     The table takes from 128 KB to 64 MB. If it is too small for so many fingerprints, it excludes
     less, and more phrases are counted in full.
     """
-    bits = min(MOST_BITS, max(LEAST_BITS, 1 << (8 * numbers.count()).bit_length()))
+    bits = min(MOST_BITS, max(LEAST_BITS, 1 << (64 * numbers.count()).bit_length()))
     slot = F.col("fingerprint").bitwiseAND(bits - 1) + 1
     rows = numbers.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     table = np.zeros((bits // 32768, 4096), np.uint8)
