@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from furrow.llm.common import documents, remainder, saved, texts, tokenizer_dir
 
@@ -130,7 +131,8 @@ def scored_words(words: DataFrame, total: int, types: int, lattice: Lattice) ->
     """``words`` with the log10 probability of each.
 
     A word is either taken whole, as often as it was learned less a discount, or spelled from
-    pieces, in all possible ways; the two add up.
+    pieces, in all possible ways; the two add up. ``total`` also counts the ends of texts, and
+    ``types`` the distinct words learned.
     """
     spelled = DISCOUNT * types / max(total, 1) if types else 1.0
 
@@ -148,16 +150,19 @@ def scored_words(words: DataFrame, total: int, types: int, lattice: Lattice) ->
 def document_sums(docs: DataFrame, common: dict[bytes, tuple]) -> DataFrame:
     """The number of words per document, sums over its common words, and its other words.
 
-    Returns (row, words, known, base, score, word, n): for each document a row with its sums,
-    and one for each of its distinct words that ``common`` lacks.
+    Returns (row, doc_id, words, known, base, score, word, n): for each document a row with its
+    sums, and one without doc_id for each of its distinct words that ``common`` lacks. The number
+    ``row`` keeps documents apart whose doc_id is null or repeated.
     """
     shared = docs.sparkSession.sparkContext.broadcast(common)
+    ids = docs.schema["doc_id"].dataType
+    id_type = to_arrow_type(ids)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         look_up = shared.value.get
         for batch in batches:
             sums, rest = [], []
-            for row, text in zip(batch.column("row").to_pylist(), batch.column("text"), strict=True):
+            for row, doc_id, text in zip(batch.column("row").to_pylist(), batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
                 words = words_of(text.as_py())
                 known, base, score = 0, 0.0, 0.0
                 for word, n in Counter(words).items():
@@ -168,27 +173,28 @@ def document_sums(docs: DataFrame, common: dict[bytes, tuple]) -> DataFrame:
                         base += n * found[1]
                         score += n * found[2]
                 # No word has a blank, so this one matches none; it spreads the rows of the join.
-                sums.append((row, len(words), known, base, score, b" %d" % row))
+                sums.append((row, doc_id, len(words), known, base, score, b" %d" % row))
                 if len(rest) > 500_000:
-                    yield _sums(sums, rest)
+                    yield _sums(sums, rest, id_type)
                     sums, rest = [], []
-            yield _sums(sums, rest)
+            yield _sums(sums, rest, id_type)
 
-    schema = "row long, words long, known long, base double, score double, word binary, n long"
-    return docs.select("row", "text").mapInArrow(add, schema)
+    schema = f"row long, doc_id {ids.simpleString()}, words long, known long, base double, score double, word binary, n long"
+    numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    return numbered.mapInArrow(add, schema)
 
 
-def _sums(sums: list[tuple], rest: list[tuple]) -> pa.RecordBatch:
-    row, words, known, base, score, none = zip(*sums) if sums else [()] * 6
+def _sums(sums: list[tuple], rest: list[tuple], id_type: pa.DataType) -> pa.RecordBatch:
+    row, doc_id, words, known, base, score, none = zip(*sums) if sums else [()] * 7
     rare_row, rare, n = zip(*rest) if rest else [()] * 3
     gap = [0] * len(rest)
     return pa.RecordBatch.from_arrays(
         [
-            pa.array([*row, *rare_row], pa.int64()), pa.array([*words, *gap], pa.int64()), pa.array([*known, *gap], pa.int64()),
+            pa.array([*row, *rare_row], pa.int64()), pa.array([*doc_id, *([None] * len(rest))], id_type), pa.array([*words, *gap], pa.int64()), pa.array([*known, *gap], pa.int64()),
             pa.array([*base, *gap], pa.float64()), pa.array([*score, *gap], pa.float64()),
             pa.array([*none, *rare], pa.binary()), pa.array([*([0] * len(sums)), *n], pa.int64()),
         ],
-        names=["row", "words", "known", "base", "score", "word", "n"],
+        names=["row", "doc_id", "words", "known", "base", "score", "word", "n"],
     )
 
 
@@ -205,13 +211,14 @@ def score_documents(docs: DataFrame, learn: Column, model_file: str) -> DataFram
     model. A null or empty text has just the end. With nothing to learn from, all words are
     spelled from equally likely pieces.
     """
-    rows = texts(docs).withColumns({"learn": F.coalesce(learn, F.lit(False)), "row": F.monotonically_increasing_id()})
+    rows = texts(docs).withColumn("learn", F.coalesce(learn, F.lit(False)))
     words = word_counts(rows).persist()
     ends = rows.where("learn").count()
     n_words, types = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
-    total, types = n_words + ends, types + (ends > 0)
+    total = n_words + ends
     lattice = piece_lattice(piece_counts(words, model_file), ends, model_file)
     table = saved(scored_words(words, total, types, lattice))
+    types += ends > 0
     words.unpersist()
 
     base = F.log10((F.col("c") + 1) / F.lit(float(total + types + 1)))
@@ -225,10 +232,10 @@ def score_documents(docs: DataFrame, learn: Column, model_file: str) -> DataFram
     def both(column: str) -> Column:
         return F.sum(F.col(column) + F.col("n") * F.coalesce(f"word_{column}", F.lit(0))).alias(column)
 
-    found = sums.join(rare, "word", "left").groupBy("row").agg(F.sum("words").alias("words"), *map(both, ("known", "base", "score")))
+    found = sums.join(rare, "word", "left").groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.sum("words").alias("words"), *map(both, ("known", "base", "score")))
     end_base = math.log10((ends + 1) / (total + types + 1))
     end_score = math.log10(max(ends, 1) / max(total, 1))
-    return rows.select("row", "doc_id").join(found, "row").select(
+    return found.select(
         "doc_id",
         (F.col("words") + 1).alias("n_tokens"),
         (F.col("known") + int(ends > 0)).alias("n_known"),
