@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.llm.common import documents, spread_join, stored, texts
@@ -84,12 +84,19 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
         F.any_value("left").alias("left"), F.any_value("right").alias("right"),
     )
     sets = stored(sets.where("id is not null"))
-    keys = F.flatten(F.transform("left", lambda a, i: F.transform("right", lambda b, j: F.xxhash64(a, b, i, j))))
+
+    def numbered(hashes: str) -> Column:
+        return F.transform(hashes, lambda h, i: F.xxhash64(h, i))
+
+    # Sets are shuffled by the first half of their keys only; the second halves travel as short hashes.
+    short = F.transform(numbered("right"), lambda h: h.bitwiseAND(0x7FFFFFFF).cast("int"))
+    halves = sets.select("id", "n", F.explode(numbered("left")).alias("left"), short.alias("right")).repartition("left")
+    keyed = halves.select("id", "n", "left", F.explode("right").alias("right"))
 
     def members(ids: DataFrame) -> DataFrame:
         return _members(rows.join(ids, rows["doc_id"] == ids["id"], "left_semi").dropDuplicates(["doc_id"]), shingle_words)
 
-    found = similar_components(sets.select("id", "n", keys.alias("keys")), members, percent)
+    found = similar_components(keyed, members, percent)
     groups = sets.select("same", "id", "size").join(found, sets["id"] == found["node"], "left")
     groups = groups.where("size > 1 or component is not null").select("same", F.coalesce("component", "id").alias("component_id"))
     named = spread_join(signed.select("doc_id", "n", "same"), groups, ["same"], "doc_id")

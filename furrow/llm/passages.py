@@ -253,7 +253,7 @@ def shared_passages(docs: DataFrame) -> DataFrame:
         )
     )
 
-    near = similar_components(distinct.where("n > 0").select("id", "n", F.array(*KEYS).alias("keys")), lambda ids: _members(rows, ids), PERCENT)
+    near = similar_components(distinct.where("n > 0").select("id", "n", F.explode(F.array(*KEYS)).alias("key")), lambda ids: _members(rows, ids), PERCENT)
     named = distinct.select("id", "first", "last").join(near, F.col("id") == F.col("node"), "left")
     named = saved(named.select("id", "first", "last", "component").where("component is not null or first < last"))
     joint = named.where("component is not null").groupBy("component").agg(F.min("first").alias("first"), F.max("last").alias("last"))

@@ -13,6 +13,8 @@ from furrow.llm.common import components, saved, stored
 
 # The members at which large sets are first compared, and how much less similar they may then be.
 THINNED_SIZE, THINNED_SLACK = 256, 15
+# 64-bit words of a set's outline. Two sets' outlines differ in no more bits than the sets do in members.
+OUTLINE_WORDS = 16
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -71,18 +73,17 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def similar_components(keyed: DataFrame, members: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Connects sets whose Jaccard similarity is at least ``percent``: (node, component).
 
-    ``keyed`` has a row (id, n, keys) for each different set: its size and its table keys, one
-    of which similar sets share almost surely. ``members`` gets a table of ids and returns their
-    full sets (id, members).
+    ``keyed`` has rows (id, n, key) for each different set: its size and each of its table keys, one
+    of which similar sets share almost surely. A key may have several columns, all those after n.
+    ``members`` gets a table of ids and returns their full sets (id, members).
 
     All sets with a key are compared with the least of them only, so a group of n near copies
     makes n pairs for each key and not their square. That can miss a link between two sets
     where the least one is unlike either. So wherever sets that met stay in different
     components, the links between these components are then searched for exactly.
     """
-    rows = keyed.select("id", "n", F.explode("keys").alias("key"))
-    least = F.min(F.struct("id", "n")).over(Window.partitionBy("key"))
-    met = rows.select(F.col("id").alias("a"), F.col("n").alias("n_a"), least.alias("low")).where("a > low.id")
+    least = F.min(F.struct("id", "n")).over(Window.partitionBy(*keyed.columns[2:]))
+    met = keyed.select(F.col("id").alias("a"), F.col("n").alias("n_a"), least.alias("low")).where("a > low.id")
     met = stored(met.select("a", F.col("low.id").alias("b"), "n_a", F.col("low.n").alias("n_b")).distinct())
     likely = met.where(_sizes_allow(F.col("n_a"), F.col("n_b"), percent))
     ids = met.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -125,6 +126,18 @@ def _thinned(sets: DataFrame, percent: int) -> DataFrame:
     return sets.select("*", levels).withColumn("members", F.filter("members", lambda m: m.bitwiseAND(end) == 0))
 
 
+def _outline(members: Column) -> list[Column]:
+    """Each bit tells whether an odd number of members falls on it, by the first bits of their hashes."""
+    def word(k: int) -> Column:
+        def add(bits: Column, m: Column) -> Column:
+            bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(m, 54).bitwiseAND(63).cast("int"))
+            return F.when(F.shiftrightunsigned(m, 60) == k, bits.bitwiseXOR(bit)).otherwise(bits)
+
+        return F.aggregate(members, F.lit(0).cast("long"), add)
+
+    return [word(k).alias(f"outline{k}") for k in range(OUTLINE_WORDS)]
+
+
 def _links_between(met: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between the components of sets that met, by an exact prefix filter.
 
@@ -136,6 +149,9 @@ def _links_between(met: DataFrame, found: DataFrame, sets: DataFrame, percent: i
     to the most common. Two sets can only be similar if they share a member near the front of
     both, where near copies of different texts hold what sets them apart.
 
+    Large groups of near copies can still have many such pairs that are just not similar enough. The
+    join leaves these out by the sets' outlines, so their full sets are not read.
+
     Of large sets a fixed sample of members is compared at first, with a similarity lower by
     ``THINNED_SLACK`` percent. That is six standard errors, so hardly a pair in a billion is lost.
     """
@@ -144,20 +160,24 @@ def _links_between(met: DataFrame, found: DataFrame, sets: DataFrame, percent: i
     steps = groups.groupBy("b", "step").agg(F.min("c").alias("c0"), F.max("c").alias("c1"))
     steps = steps.select("b", "step", F.min("c0").over(around).alias("c0"), F.max("c1").over(around).alias("c1"))
     near = groups.join(steps.where("c0 < c1").select("b", "step"), ["b", "step"]).select("id", "c").distinct()
-    rows = _thinned(sets.join(near, "id"), percent).select("id", "c", "level", F.size("members").alias("n"), F.explode("members").alias("member"))
+    compared = _thinned(sets.join(near, "id"), percent)
+    rows = compared.select("id", "c", "level", F.size("members").alias("n"), F.explode("members").alias("member"))
     shared = rows.groupBy("level", "member").agg(F.count("*").alias("often"), F.min("c").alias("c0"), F.max("c").alias("c1"))
     shared = rows.join(shared.where("c0 < c1").select("level", "member", "often"), ["level", "member"])
     mine = Window.partitionBy("id", "level")
     place = F.col("n") - F.count("*").over(mine) + F.row_number().over(mine.orderBy("often", "member")) - 1
     least = F.when(F.col("level") == 0, percent).otherwise(percent - THINNED_SLACK)
     front = shared.select("id", "c", "level", "n", "member", place.alias("place"), least.alias("least"))
-    front = saved(front.where(100 * F.col("place") <= (100 - F.col("least")) * F.col("n")))
+    front = front.where(100 * F.col("place") <= (100 - F.col("least")) * F.col("n"))
+    front = saved(front.join(compared.select("id", "level", *_outline(F.col("members"))), ["id", "level"]))
     x, y = front.alias("x"), front.alias("y")
     # The members that similar sets of these sizes have in common at least.
     common = F.ceil(F.col("x.least") * (F.col("x.n") + F.col("y.n")) / (100 + F.col("x.least")))
+    apart = sum(F.bit_count(F.col(f"x.outline{k}").bitwiseXOR(F.col(f"y.outline{k}"))) for k in range(OUTLINE_WORDS))
     pairs = x.join(
         y,
         (F.col("x.level") == F.col("y.level")) & (F.col("x.member") == F.col("y.member")) & (F.col("x.c") < F.col("y.c"))
-        & (F.col("x.place") <= F.col("x.n") - common) & (F.col("y.place") <= F.col("y.n") - common),
+        & (F.col("x.place") <= F.col("x.n") - common) & (F.col("y.place") <= F.col("y.n") - common)
+        & (apart <= F.col("x.n") + F.col("y.n") - 2 * common),
     )
     return saved(_confirmed(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), sets, percent))
