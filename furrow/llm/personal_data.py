@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -82,17 +84,39 @@ LOOKALIKES = str.maketrans(
     "аеорсухіјѕкмтвнАЕОРСУХІЈЅКМТВНαορνικτΑΒΕΖΗΙΚΜΝΟΡΤΥΧ",
     "aeopcyxijskmtbhAEOPCYXIJSKMTBHaopviktABEZHIKMNOPTYX",
 )
-DIGIT_NAMES = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
+# In English, Spanish, French and German.
+_DIGIT_WORDS = (
+    "zero one two three four five six seven eight nine",
+    "cero uno dos tres cuatro cinco seis siete ocho nueve",
+    "zéro un deux trois quatre cinq six sept huit neuf",
+    "null eins zwei drei vier fünf sechs sieben acht neun",
+)
+DIGIT_NAMES = {name: str(digit) for names in _DIGIT_WORDS for digit, name in enumerate(names.split())}
+# How each language reads out the marks of an address. They only count in pairs: "at this point" is prose.
+SPOKEN_MARKS = (("at", "dot"), ("arroba", "punto"), ("arobase", "point"), ("at", "punkt"))
+_ATS, _DOTS = ("|".join(dict.fromkeys(marks)) for marks in zip(*SPOKEN_MARKS))
 _DIGIT = "(?a:" + "|".join(DIGIT_NAMES) + ")"
 # Characters that take no room, and marks that may split a number or a name unseen.
 _INVISIBLE = re.compile("[­​-‏⁠﻿]")
 _SPELLED = re.compile(rf"(?i)\b(plus[\x20-]+)?({_DIGIT}(?:[\x20-]+{_DIGIT})*)\b")
 # Blanks are taken from the first of a row on, so that long rows of them cost linear time.
-_BRACKETED = re.compile(r"(?i)(?:(?<!\x20)\x20++)?[\[({<]\x20*(at|@|dot|\.)\x20*[\])}>]\x20*")
-_NAME = r"[A-Za-z0-9_%+-]+"
-_SPOKEN_EMAIL = re.compile(rf"(?i){_NAME}(?:(?:\.|\x20dot\x20){_NAME})*+\x20at\x20[A-Za-z0-9-]+(?:(?:\.|\x20dot\x20)[A-Za-z0-9-]+)*?\x20dot\x20[A-Za-z]{{2,}}\b")
-_SPOKEN_NUMBER = re.compile(r"(?i)[0-9]+(?:\x20dot\x20[0-9]+){3}")
-_SPOKEN_MARK = re.compile(r"(?i)\x20(at|dot)\x20")
+_BRACKETED = re.compile(rf"(?i)(?:(?<!\x20)\x20++)?[\[({{<]\x20*(?:({_ATS}|@)|{_DOTS}|\.)\x20*[\])}}>]\x20*")
+_NAME = "[A-Za-z0-9_%+-]"
+
+
+def _spoken_email(at: str, dot: str) -> re.Pattern:
+    """An address read out; one is only looked for where a row of dotted names begins, which takes linear time."""
+    begin = rf"(?<!{_NAME})(?<!{_NAME}\.)(?<!{_NAME}\x20{dot}\x20)"
+    local = rf"{_NAME}++(?:(?:\.|\x20{dot}\x20){_NAME}++)*+"
+    return re.compile(rf"(?i){begin}{local}\x20{at}\x20[A-Za-z0-9-]++(?:(?:\.|\x20{dot}\x20)[A-Za-z0-9-]++)*?\x20{dot}\x20[A-Za-z]{{2,}}\b")
+
+
+_SPOKEN_EMAILS = [_spoken_email(at, dot) for at, dot in SPOKEN_MARKS]
+_SPOKEN_NUMBER = re.compile(rf"(?i)(?<![0-9])[0-9]++(?:\x20(?:{_DOTS})\x20[0-9]++){{3}}")
+_SPOKEN_MARK = re.compile(rf"(?i)\x20(?:({_ATS})|{_DOTS})\x20")
+_SPOKEN_DOT = re.compile(rf"(?i)\x20(?:{_DOTS})\x20")
+_NUMBER_AFTER = re.compile(rf"(?i)\x20(?:{_DOTS})\x20|[\x20-][0-9]")
+_NUMBER_BEFORE = re.compile(rf"(?i)\x20(?:{_DOTS})\x20$|[0-9][\x20-]$")
 _FOREIGN = re.compile("[­Ͱ-ϿЀ-ӿ٠-٩۰-۹ -⃿℀-⅏①-⓿︀-￯\U0001d400-\U0001d7ff]")
 
 
@@ -143,17 +167,17 @@ def undisguise(text: str) -> Aligned | None:
     """
     foreign = not text.isascii() and _FOREIGN.search(text)
     # Spoken addresses and numbers all have a dot; the other steps tell by their own patterns.
-    if not (foreign or "dot" in text.lower() or _BRACKETED.search(text) or any(_spelled_numbers(text))):
+    if not (foreign or _SPOKEN_DOT.search(text) or _BRACKETED.search(text) or any(_spelled_numbers(text))):
         return None
     new = Aligned(text)
     if foreign:
         new.rewrite((m.start(), m.end(), "") for m in _INVISIBLE.finditer(new.text))
         new.rewrite((m.start(), m.end(), _plain(m[0])) for m in _FOREIGN.finditer(new.text))
     new.rewrite(map(_digits, _spelled_numbers(new.text)))
-    new.rewrite((m.start(), m.end(), "@" if m[1].lower() in ("at", "@") else ".") for m in _BRACKETED.finditer(new.text))
-    for form in (_SPOKEN_EMAIL, _SPOKEN_NUMBER) if "\x20dot\x20" in new.text.lower() else ():
+    new.rewrite((m.start(), m.end(), "@" if m[1] else ".") for m in _BRACKETED.finditer(new.text))
+    for form in (*_SPOKEN_EMAILS, _SPOKEN_NUMBER) if _SPOKEN_DOT.search(new.text) else ():
         marks = [x for m in form.finditer(new.text) for x in _SPOKEN_MARK.finditer(new.text, *m.span())]
-        new.rewrite((x.start(), x.end(), "@" if x[1].lower() == "at" else ".") for x in marks)
+        new.rewrite((x.start(), x.end(), "@" if x[1] else ".") for x in marks)
     return new
 
 
@@ -163,7 +187,12 @@ def _spelled_numbers(text: str) -> Iterator[re.Match]:
 
 
 def _beside_number(text: str, m: re.Match) -> bool:
-    return bool(re.match(r"(?i)\x20dot\x20|[\x20-][0-9]", text[m.end() : m.end() + 5]) or re.search(r"(?i)\x20dot\x20$|[0-9][\x20-]$", text[max(0, m.start() - 5) : m.start()]))
+    return bool(_NUMBER_AFTER.match(text, m.end()) or _NUMBER_BEFORE.search(text[max(0, m.start() - 7) : m.start()]))
+
+
+def _overlapping(spans: list[Span], start: int, end: int) -> list[Span]:
+    """Those of ``spans``, which are in order and apart, that overlap a span."""
+    return spans[bisect_right(spans, start, key=itemgetter(1)) : bisect_left(spans, end, key=itemgetter(0))]
 
 
 def all_identifiers(text: str) -> tuple[dict[str, list[Span]], dict[str, list[Span]]]:
@@ -171,11 +200,10 @@ def all_identifiers(text: str) -> tuple[dict[str, list[Span]], dict[str, list[Sp
     plain = identifiers(text)
     more: dict[str, list[Span]] = {kind: [] for kind in KINDS}
     if (new := undisguise(text)) is not None:
-        taken = sorted(span for spans in plain.values() for span in spans)
         for kind, spans in identifiers(new.text).items():
             for start, end in map(new.source, spans):
                 # What was found before stays; a wider span, of which it showed only a part, is new.
-                inside = [(a, b) for a, b in taken if a < end and start < b]
+                inside = [span for known in plain.values() for span in _overlapping(known, start, end)]
                 if (start, end) not in inside and all(start <= a and b <= end for a, b in inside):
                     more[kind].append((start, end))
     return plain, more
