@@ -17,8 +17,8 @@ from furrow.llm.common import documents, texts, tokenizer_dir
 WINDOW = 2048
 # Ends every document. It is an ordinary id of the vocabulary.
 END_ID = 1
-# Documents whose last pieces are packed together; 2,000 windows or so waste next to nothing.
-BLOCK_DOCUMENTS = 8192
+# So many documents, or so much text, are packed together; 2,000 windows or so waste next to nothing.
+BLOCK_DOCUMENTS, BLOCK_BYTES = 8192, 1 << 26
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_CACHED_WORDS = 400_000
 
@@ -147,19 +147,18 @@ def best_fit(lengths: list[int], window: int) -> list[tuple[int, int]]:
     return places
 
 
-def pack_pieces(pieces: DataFrame, documents_in_all: int, window: int = WINDOW, block: int = BLOCK_DOCUMENTS) -> DataFrame:
+def pack_pieces(pieces: DataFrame, blocks: int, window: int = WINDOW) -> DataFrame:
     """Put pieces of at most ``window`` tokens into sequences of at most ``window`` tokens.
 
-    Pieces are dealt at random into blocks of about ``block`` documents, however many there
-    are, and each block is packed by itself. The other columns of ``pieces`` are kept. Adds
+    Pieces are dealt at random into ``blocks`` of about the same size, and each block is packed
+    by itself. The other columns of ``pieces`` are kept. Adds
     sequence_id and offset, the place in the sequence, without gaps from 0.
     """
-    blocks = max(1, math.ceil(documents_in_all / block))
     names = pieces.columns
 
     def pack(table: pa.Table) -> pa.Table:
         # The order of arrival may differ when a task runs again; the result must not.
-        table = table.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
+        table = table.sort_by([("length", "descending"), *[(name, "ascending") for name in names if name != "length"]])
         places = best_fit(table.column("length").to_pylist(), window)
         first = table.column("_block")[0].as_py() << 32
         return table.select(names).append_column(
@@ -167,7 +166,7 @@ def pack_pieces(pieces: DataFrame, documents_in_all: int, window: int = WINDOW,
         ).append_column("offset", pa.array([offset for _, offset in places], pa.int64()))
 
     schema = pieces.withColumn("sequence_id", F.lit(0).cast("long")).withColumn("offset", F.lit(0).cast("long")).schema
-    dealt = pieces.withColumn("_block", F.pmod(F.xxhash64("doc_id", "start"), F.lit(blocks)))
+    dealt = pieces.withColumn("_block", F.pmod(F.xxhash64(*names), F.lit(blocks)))
     return dealt.groupBy("_block").applyInArrow(pack, schema)
 
 
@@ -183,7 +182,9 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     there. Rows that repeat a doc_id are packed like other documents, a null doc_id stays
     null, and an empty table gives an empty result.
     """
-    return pack_pieces(cut_pieces(docs, ranks_file(tokenizer)), docs.count())
+    size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    blocks = max(1, *map(math.ceil, (size[0] / BLOCK_DOCUMENTS, size[1] / BLOCK_BYTES)))
+    return pack_pieces(cut_pieces(docs, ranks_file(tokenizer)), blocks)
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -191,4 +192,4 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = documents(spark, sf_dir)
     pieces = cut_pieces(docs, ranks_file())
     pieces = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack_pieces(pieces, docs.count())
+    return pack_pieces(pieces, max(1, math.ceil(docs.count() / BLOCK_DOCUMENTS)))
