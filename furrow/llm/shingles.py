@@ -11,11 +11,6 @@ from pyspark.sql import functions as F
 
 from furrow.llm.common import components, saved, stored
 
-# The members at which large sets are first compared, and how much less similar they may then be.
-THINNED_SIZE, THINNED_SLACK = 256, 15
-# 64-bit words of a set's outline. Two sets' outlines differ in no more bits than the sets do in members.
-OUTLINE_WORDS = 16
-
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -111,73 +106,51 @@ def _groups(met: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _thinned(sets: DataFrame, percent: int) -> DataFrame:
-    """Large sets cut down to the members whose hashes end in ``level`` zero bits.
-
-    That leaves ``THINNED_SIZE`` members or up to twice as many. Sets of similar size have a level in
-    common, for which a set near the next level is returned twice.
-    """
-    def level(size: Column) -> Column:
-        return F.greatest(F.lit(0), F.floor(F.log2(size / THINNED_SIZE)).cast("int"))
-
-    n = F.size("members")
-    levels = F.explode(F.array_distinct(F.array(level(n), level(100 * n / percent)))).alias("level")
-    end = (F.pow(F.lit(2.0), F.col("level")) - 1).cast("long")
-    return sets.select("*", levels).withColumn("members", F.filter("members", lambda m: m.bitwiseAND(end) == 0))
-
-
-def _outline(members: Column) -> list[Column]:
-    """Each bit tells whether an odd number of members falls on it, by the first bits of their hashes."""
-    def word(k: int) -> Column:
-        def add(bits: Column, m: Column) -> Column:
-            bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(m, 54).bitwiseAND(63).cast("int"))
-            return F.when(F.shiftrightunsigned(m, 60) == k, bits.bitwiseXOR(bit)).otherwise(bits)
-
-        return F.aggregate(members, F.lit(0).cast("long"), add)
-
-    return [word(k).alias(f"outline{k}") for k in range(OUTLINE_WORDS)]
-
-
 def _links_between(met: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between the components of sets that met, by an exact prefix filter.
+    """Links between the components of sets that met, by their differences from the least one.
 
     Each set was compared with the least of every key it has. Left to compare are sets that met
     the same least one, lie in different components, and have sizes that allow a link: sizes in
     the same step of a logarithmic scale or in the next.
 
-    Members that no other component has come first in each set, then the others from the rarest
-    to the most common. Two sets can only be similar if they share a member near the front of
-    both, where near copies of different texts hold what sets them apart.
-
-    Large groups of near copies can still have many such pairs that are just not similar enough. The
-    join leaves these out by the sets' outlines, so their full sets are not read.
+    A set's difference is what it has more or less than the least one. At least one set of such a
+    pair is not similar to the least one, and it can only be similar to the other set if it
+    shares nearly half of that one's difference or more. Near copies of a text each differ from it in
+    their own way. So a large group of them makes few candidates, even beside many sets
+    that are just not similar enough, whereas whole sets would share most members.
 
-    Of large sets a fixed sample of members is compared at first, with a similarity lower by
-    ``THINNED_SLACK`` percent. That is six standard errors, so hardly a pair in a billion is lost.
+    That is an exact prefix filter on the differences: members that no other component has come
+    first, then the others from the rarest to the most common.
     """
     groups = _groups(met, found, percent)
     around = Window.partitionBy("b").orderBy("step").rangeBetween(-1, 1)
     steps = groups.groupBy("b", "step").agg(F.min("c").alias("c0"), F.max("c").alias("c1"))
     steps = steps.select("b", "step", F.min("c0").over(around).alias("c0"), F.max("c1").over(around).alias("c1"))
-    near = groups.join(steps.where("c0 < c1").select("b", "step"), ["b", "step"]).select("id", "c").distinct()
-    compared = _thinned(sets.join(near, "id"), percent)
-    rows = compared.select("id", "c", "level", F.size("members").alias("n"), F.explode("members").alias("member"))
-    shared = rows.groupBy("level", "member").agg(F.count("*").alias("often"), F.min("c").alias("c0"), F.max("c").alias("c1"))
-    shared = rows.join(shared.where("c0 < c1").select("level", "member", "often"), ["level", "member"])
-    mine = Window.partitionBy("id", "level")
-    place = F.col("n") - F.count("*").over(mine) + F.row_number().over(mine.orderBy("often", "member")) - 1
-    least = F.when(F.col("level") == 0, percent).otherwise(percent - THINNED_SLACK)
-    front = shared.select("id", "c", "level", "n", "member", place.alias("place"), least.alias("least"))
-    front = front.where(100 * F.col("place") <= (100 - F.col("least")) * F.col("n"))
-    front = saved(front.join(compared.select("id", "level", *_outline(F.col("members"))), ["id", "level"]))
-    x, y = front.alias("x"), front.alias("y")
-    # The members that similar sets of these sizes have in common at least.
-    common = F.ceil(F.col("x.least") * (F.col("x.n") + F.col("y.n")) / (100 + F.col("x.least")))
-    apart = sum(F.bit_count(F.col(f"x.outline{k}").bitwiseXOR(F.col(f"y.outline{k}"))) for k in range(OUTLINE_WORDS))
+    near = groups.join(steps.where("c0 < c1").select("b", "step"), ["b", "step"]).select("b", "id", "c")
+    least = sets.select(F.col("id").alias("b"), F.col("members").alias("low"))
+    changes = F.concat(F.array_except("members", "low"), F.array_except("low", "members"))
+    changed = near.join(sets, "id").join(least, "b").select("b", "id", "c", F.size("members").alias("n"), F.size("low").alias("m"), changes.alias("changes"))
+    rows = stored(changed.select("b", "id", "c", "n", "m", F.size("changes").alias("d"), F.explode("changes").alias("member")))
+    shared = rows.groupBy("b", "member").agg(F.count("*").alias("often"), F.min("c").alias("c0"), F.max("c").alias("c1"))
+    shared = rows.join(shared.where("c0 < c1").select("b", "member", "often"), ["b", "member"])
+    mine = Window.partitionBy("b", "id")
+    place = F.col("d") - F.count("*").over(mine) + F.row_number().over(mine.orderBy("often", "member")) - 1
+    # Similar sets of n and m members differ in at most alike / total * (n + m) members.
+    alike, total = 100 - percent, 100 + percent
+    far = total * F.col("d") > alike * (F.col("n") + F.col("m"))
+    front = 2 * total * F.col("place") <= total * F.col("d") + alike * (F.col("n") - F.col("m"))
+    shared = shared.withColumn("place", place).withColumns({"far": far, "front": front})
+    shared = stored(shared.where("far or front").drop("m", "often"))
+    x, y = shared.where("front").alias("x"), shared.where("far").alias("y")
+
+    def early(one: str, other: str) -> Column:
+        """Whether the member comes early enough in one set's difference for the two to be similar."""
+        most = total * (F.col(f"{one}.d") - F.col(f"{other}.d")) + alike * (F.col("x.n") + F.col("y.n"))
+        return 2 * total * F.col(f"{one}.place") <= most
+
     pairs = x.join(
         y,
-        (F.col("x.level") == F.col("y.level")) & (F.col("x.member") == F.col("y.member")) & (F.col("x.c") < F.col("y.c"))
-        & (F.col("x.place") <= F.col("x.n") - common) & (F.col("y.place") <= F.col("y.n") - common)
-        & (apart <= F.col("x.n") + F.col("y.n") - 2 * common),
+        (F.col("x.b") == F.col("y.b")) & (F.col("x.member") == F.col("y.member")) & (F.col("x.c") != F.col("y.c"))
+        & (~F.col("x.far") | (F.col("x.id") < F.col("y.id"))) & early("x", "y") & early("y", "x"),
     )
     return saved(_confirmed(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), sets, percent))

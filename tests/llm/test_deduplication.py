@@ -8,6 +8,7 @@ from itertools import combinations
 from documents import prose, table
 from pyspark.sql import functions as F
 
+from furrow.llm import shingles
 from furrow.llm.common import components, keep_documents
 from furrow.llm.exact_dedup import exact_groups
 from furrow.llm.near_dedup import near_groups
@@ -80,6 +81,33 @@ def test_near_groups_match_brute_force(spark):
     assert found == {i: (len(sets[i]), reach[i], reach[i] == i) for i in docs}
 
 
+def test_large_groups_of_near_copies_make_few_candidates(spark, monkeypatch):
+    picked = random.Random(11)
+
+    def changed(members, many):
+        gone = set(picked.sample(sorted(members), many))
+        return (members - gone) | {picked.getrandbits(62) for _ in gone}
+
+    base = {picked.getrandbits(62) for _ in range(600)}
+    # Sets 1 to 40 are similar to set 0. Sets 41 to 80 are not quite, nor to each other.
+    sets = {0: base} | {i: changed(base, 20 if i <= 40 else 90) for i in range(1, 81)}
+    # Set 82 is similar to set 81 only, and that one to set 0.
+    sets[81] = changed(base, 50)
+    sets[82] = changed(sets[81], 60)
+    confirmed, compared = shingles._confirmed, []
+
+    def counted(pairs, *more):
+        compared.append(pairs.distinct().count())
+        return confirmed(pairs, *more)
+
+    monkeypatch.setattr(shingles, "_confirmed", counted)
+    keyed = spark.createDataFrame([(i, len(s), 7) for i, s in sets.items()], "id long, n long, key long")
+    members = spark.createDataFrame([(i, list(s)) for i, s in sets.items()], "id long, members array<long>")
+    found = shingles.similar_components(keyed, lambda ids: members.join(ids, "id", "left_semi"), 80)
+    assert {r.node: r.component for r in found.collect()} == dict.fromkeys([*range(41), 81, 82], 0)
+    assert compared[0] == len(sets) - 1 and compared[1] < len(sets)
+
+
 def test_shared_passages_leave_other_documents_alone(spark):
     passage = prose(1000, 55)
     docs = {i: f"{prose(i, 40)} {passage} {prose(100 + i, 30)}" if i % 3 == 0 else prose(i, 90) for i in range(12)}
