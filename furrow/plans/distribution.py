@@ -16,6 +16,8 @@ from furrow.sources.tables import HubTables, hub_tables
 
 # Shorter stretches of a running total come from rounding.
 LEAST_QUANTITY = 1e-9
+# What a need may seem to grow by when the same quantities are added up in another order.
+ROUNDING = 1e-6
 
 
 def share_candidates(spark: SparkSession, root: str) -> DataFrame:
@@ -56,29 +58,39 @@ def share_needs(t: HubTables) -> DataFrame:
     return needs.where("quantity > 0")
 
 
+def within_reach(offers: DataFrame, needs: DataFrame) -> DataFrame:
+    """The offers of each week and item up to the highest price at which cheaper ones don't yet fill all needs."""
+    key = ["season_week", "item"]
+    cheaper = F.sum("quantity").over(Window.partitionBy(*key).orderBy("cost").rowsBetween(Window.unboundedPreceding, -1))
+    prices = offers.groupBy(*key, "cost").agg(F.sum("quantity").alias("quantity")).withColumn("cheaper", F.coalesce(cheaper, F.lit(0.0)))
+    wanted = needs.groupBy(*key).agg((F.sum("quantity") * (1 + ROUNDING)).alias("wanted"))
+    highest = prices.join(wanted, key).where("cheaper <= wanted").groupBy(*key).agg(F.max("cost").alias("highest"))
+    return offers.join(highest, key).where("cost <= highest").drop("highest")
+
+
 def allocated(offers: DataFrame, needs: DataFrame) -> DataFrame:
     """Fills each need of a week and item from the cheapest offers that are left.
 
     ``offers`` has (season_week, item, line_id, farm, cost, quantity) and ``needs`` has
     (season_week, item, group_id, quantity). Offers in order of cost and needs in order of group
     lie end to end on one line; each stretch between two borders belongs to one offer and
-    one need. So the work grows with their number, not with the pairs of both.
+    one need. So the work grows with their number, not with the pairs of both. Offers too dear
+    to be needed are left out before any are put in order.
     """
     key = ["season_week", "item"]
     source, wanted = F.struct("line_id", "farm", "cost"), F.struct("group_id")
 
     def borders(rows: DataFrame, order: list[str], value: str, other: str) -> DataFrame:
         """Where each row begins on the line, and an empty value where the last one ends."""
-        so_far = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        ends = rows.withColumn("end", F.sum("quantity").over(so_far))
-        begins = ends.withColumn("start", F.coalesce(F.lag("end").over(Window.partitionBy(*key).orderBy(*order)), F.lit(0.0)))
-        last = ends.groupBy(*key).agg(F.max("end").alias("start"))
-        kind = rows.select(value).schema[value].dataType
-        nothing = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in kind])
-        both = begins.select(*key, "start", value).unionByName(last.select(*key, "start", nothing.alias(value)))
+        along = Window.partitionBy(*key).orderBy(*order)
+        ends = rows.withColumn("end", F.sum("quantity").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+        ends = ends.withColumns({"start": F.coalesce(F.lag("end").over(along), F.lit(0.0)), "last": F.lead("end").over(along).isNull()})
+        nothing = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema[value].dataType])
+        begin, finish = F.struct("start", value), F.struct(F.col("end").alias("start"), nothing.alias(value))
+        both = ends.select(*key, F.inline(F.when(F.col("last"), F.array(begin, finish)).otherwise(F.array(begin))))
         return both.withColumn(other, F.lit(None))
 
-    offers = offers.withColumn("source", source)
+    offers = within_reach(offers, needs).withColumn("source", source)
     needs = needs.withColumn("wanted", wanted)
     supply = borders(offers, ["cost", "line_id"], "source", "wanted").withColumn("wanted", F.lit(None).cast(needs.schema["wanted"].dataType))
     demand = borders(needs, ["group_id"], "wanted", "source").withColumn("source", F.lit(None).cast(offers.schema["source"].dataType))

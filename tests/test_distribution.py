@@ -72,3 +72,11 @@ def test_allocation_equals_a_greedy_loop(spark):
     demand = spark.createDataFrame(needs, "season_week string, item string, group_id string, quantity double")
     found = rows(distribution.allocated(supply, demand), "season_week", "item", "group_id", "line_id", "farm", "cost", "quantity")
     assert found == sorted(expected, key=lambda t: tuple((v is not None, v) for v in t))
+
+
+def test_only_offers_cheap_enough_to_be_needed_are_put_in_order(spark):
+    offers = [("14.01", "Leek", i, "Ash", float(i // 10), 1.0) for i in range(100)] + [("14.02", "Leek", 100, "Ash", 1.0, 1.0)]
+    supply = spark.createDataFrame(offers, "season_week string, item string, line_id long, farm string, cost double, quantity double")
+    demand = spark.createDataFrame([("14.01", "Leek", "A", 9.0), ("14.01", "Leek", "B", 6.0)], "season_week string, item string, group_id string, quantity double")
+    assert sorted(r.line_id for r in distribution.within_reach(supply, demand).collect()) == list(range(20))
+    assert sorted(r.line_id for r in distribution.allocated(supply, demand).collect()) == list(range(15))
