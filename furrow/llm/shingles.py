@@ -106,16 +106,30 @@ def _groups(met: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _centred(changed: DataFrame) -> DataFrame:
+    """``changed`` with differences from the members that most sets of a group have, not from its least one.
+
+    What the least one alone has or lacks is in every difference from it, so these have much in common.
+    """
+    often = changed.select("b", F.explode("changes").alias("member")).groupBy("b", "member").agg(F.count("*").alias("often"))
+    usual = often.join(changed.groupBy("b").agg(F.count("*").alias("sets")), "b").where("2 * often > sets")
+    usual = usual.groupBy("b").agg(F.collect_list("member").alias("usual"))
+    other = F.concat(F.array_except("changes", "usual"), F.array_except("usual", "changes"))
+    return changed.join(usual, "b", "left").withColumn("changes", F.when(F.col("usual").isNull(), F.col("changes")).otherwise(other)).drop("usual")
+
+
 def _links_between(met: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between the components of sets that met, by their differences from the least one.
+    """Links between the components of sets that met, by their differences from what is usual there.
 
     Each set was compared with the least of every key it has. Left to compare are sets that met
     the same least one, lie in different components, and have sizes that allow a link: sizes in
     the same step of a logarithmic scale or in the next.
 
-    A set's difference is what it has more or less than the least one. At least one set of such a
-    pair is not similar to the least one, and it can only be similar to the other set if it
-    shares nearly half of that one's difference or more. Near copies of a text each differ from it in
+    A set's difference is what it has more or less than the members that most sets of its group
+    have. Two sets differ by no more than their differences together. So all sets that are surely
+    similar to the one with the least difference for its size are linked to it at once. Of any
+    other similar pair at least one is far from the usual members, and the two
+    share nearly half of either's difference or more. Near copies of a text each differ from it in
     their own way. So a large group of them makes few candidates, even beside many sets
     that are just not similar enough, whereas whole sets would share most members.
 
@@ -129,18 +143,27 @@ def _links_between(met: DataFrame, found: DataFrame, sets: DataFrame, percent: i
     near = groups.join(steps.where("c0 < c1").select("b", "step"), ["b", "step"]).select("b", "id", "c")
     least = sets.select(F.col("id").alias("b"), F.col("members").alias("low"))
     changes = F.concat(F.array_except("members", "low"), F.array_except("low", "members"))
-    changed = near.join(sets, "id").join(least, "b").select("b", "id", "c", F.size("members").alias("n"), F.size("low").alias("m"), changes.alias("changes"))
-    rows = stored(changed.select("b", "id", "c", "n", "m", F.size("changes").alias("d"), F.explode("changes").alias("member")))
+    changed = stored(near.join(sets, "id").join(least, "b").select("b", "id", "c", F.size("members").alias("n"), changes.alias("changes")))
+    # Similar sets of n and m members differ in at most alike / total * (n + m) members. So sets
+    # are surely similar if their spare differences add up to 0 or more.
+    alike, total = 100 - percent, 100 + percent
+    centred = _centred(changed).withColumn("d", F.size("changes"))
+    centred = stored(centred.withColumn("spare", alike * F.col("n") - total * F.col("d")))
+    best = centred.groupBy("b").agg(F.max(F.struct("spare", "id", "c")).alias("best"))
+    centred = centred.join(best, "b").withColumn("sure", F.col("spare") + F.col("best.spare") >= 0)
+    sure = centred.where("sure and c <> best.c").select(F.col("id").alias("a"), F.col("best.id").alias("b"))
+    centred = centred.withColumn("c", F.when(F.col("sure"), F.col("best.c")).otherwise(F.col("c")))
+    rows = stored(
+        centred.select("b", "id", "c", "n", "d", (F.col("c") != F.col("best.c")).alias("far"), F.col("best.spare").alias("most"), F.explode("changes").alias("member"))
+    )
     shared = rows.groupBy("b", "member").agg(F.count("*").alias("often"), F.min("c").alias("c0"), F.max("c").alias("c1"))
     shared = rows.join(shared.where("c0 < c1").select("b", "member", "often"), ["b", "member"])
     mine = Window.partitionBy("b", "id")
     place = F.col("d") - F.count("*").over(mine) + F.row_number().over(mine.orderBy("often", "member")) - 1
-    # Similar sets of n and m members differ in at most alike / total * (n + m) members.
-    alike, total = 100 - percent, 100 + percent
-    far = total * F.col("d") > alike * (F.col("n") + F.col("m"))
-    front = 2 * total * F.col("place") <= total * F.col("d") + alike * (F.col("n") - F.col("m"))
-    shared = shared.withColumn("place", place).withColumns({"far": far, "front": front})
-    shared = stored(shared.where("far or front").drop("m", "often"))
+    # One set of each pair is far, and has less to spare than the best one lacks.
+    front = 2 * total * F.col("place") < total * F.col("d") + alike * F.col("n") - F.col("most")
+    shared = shared.withColumn("place", place).withColumn("front", front)
+    shared = stored(shared.where("far or front").drop("most", "often"))
     x, y = shared.where("front").alias("x"), shared.where("far").alias("y")
 
     def early(one: str, other: str) -> Column:
@@ -153,4 +176,5 @@ def _links_between(met: DataFrame, found: DataFrame, sets: DataFrame, percent: i
         (F.col("x.b") == F.col("y.b")) & (F.col("x.member") == F.col("y.member")) & (F.col("x.c") != F.col("y.c"))
         & (~F.col("x.far") | (F.col("x.id") < F.col("y.id"))) & early("x", "y") & early("y", "x"),
     )
-    return saved(_confirmed(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), sets, percent))
+    likely = _confirmed(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), sets, percent)
+    return saved(likely.union(sure).distinct())

@@ -108,6 +108,29 @@ def test_large_groups_of_near_copies_make_few_candidates(spark, monkeypatch):
     assert compared[0] == len(sets) - 1 and compared[1] < len(sets)
 
 
+def test_a_least_set_unlike_the_others_makes_few_candidates(spark, monkeypatch):
+    picked = random.Random(12)
+
+    def changed(members, many):
+        return set(picked.sample(sorted(members), len(members) - many)) | {picked.getrandbits(62) for _ in range(many)}
+
+    base = {picked.getrandbits(62) for _ in range(600)}
+    # Sets 1 to 40 are not similar to each other, but all are to set 41. Sets 42 to 80 are similar to none.
+    sets = {0: changed(base, 90)} | {i: changed(base, 50 if i <= 40 else 90) for i in range(1, 81)} | {41: changed(base, 10)}
+    confirmed, compared = shingles._confirmed, []
+
+    def counted(pairs, *more):
+        compared.append(pairs.distinct().count())
+        return confirmed(pairs, *more)
+
+    monkeypatch.setattr(shingles, "_confirmed", counted)
+    keyed = spark.createDataFrame([(i, len(s), 7) for i, s in sets.items()], "id long, n long, key long")
+    members = spark.createDataFrame([(i, list(s)) for i, s in sets.items()], "id long, members array<long>")
+    found = shingles.similar_components(keyed, lambda ids: members.join(ids, "id", "left_semi"), 80)
+    assert {r.node: r.component for r in found.collect()} == dict.fromkeys(range(1, 42), 1)
+    assert compared[0] == len(sets) - 1 and compared[1] < len(sets)
+
+
 def test_shared_passages_leave_other_documents_alone(spark):
     passage = prose(1000, 55)
     docs = {i: f"{prose(i, 40)} {passage} {prose(100 + i, 30)}" if i % 3 == 0 else prose(i, 90) for i in range(12)}
