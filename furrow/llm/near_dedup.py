@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.llm.common import documents, spread_join, stored, texts
-from furrow.llm.shingles import minhashes, shingle_set, similar_components
+from furrow.llm.shingles import id_filter, minhashes, passes, shingle_set, similar_components
 from furrow.llm.words import slices, text_words
 
 # Each collection has 12 hashes of 3 MinHash values. The 144 pairs of one hash from either are
@@ -56,13 +56,21 @@ def _signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.mapInArrow(sign, "doc_id long, n long, same binary, left array<long>, right array<long>")
 
 
-def _members(docs: DataFrame, shingle_words: int) -> DataFrame:
+def _members(docs: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
+    """(id, members): the shingle sets of the documents in ``ids``.
+
+    Tasks leave out nearly all other documents by themselves, so their texts are not shuffled.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(id_filter(ids))
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, "text")):
-            sets = [s.view(np.int64) for s in _shingle_sets(batch.column("text"), shingle_words)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["id", "members"])
+        for whole in batches:
+            wanted = whole.filter(pa.array(passes(shared.value, whole.column("doc_id").to_numpy())))
+            for batch in slices(wanted, "text"):
+                sets = [s.view(np.int64) for s in _shingle_sets(batch.column("text"), shingle_words)]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["id", "members"])
 
-    return docs.mapInArrow(read, "id long, members array<long>")
+    return docs.where("doc_id is not null").mapInArrow(read, "id long, members array<long>").join(ids, "id", "left_semi").dropDuplicates(["id"])
 
 
 def near_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -93,10 +101,7 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     halves = sets.select("id", "n", F.explode(numbered("left")).alias("left"), short.alias("right")).repartition("left")
     keyed = halves.select("id", "n", "left", F.explode("right").alias("right"))
 
-    def members(ids: DataFrame) -> DataFrame:
-        return _members(rows.join(ids, rows["doc_id"] == ids["id"], "left_semi").dropDuplicates(["doc_id"]), shingle_words)
-
-    found = similar_components(keyed, members, percent)
+    found = similar_components(keyed, lambda ids: _members(rows, ids, shingle_words), percent)
     groups = sets.select("same", "id", "size").join(found, sets["id"] == found["node"], "left")
     groups = groups.where("size > 1 or component is not null").select("same", F.coalesce("component", "id").alias("component_id"))
     named = spread_join(signed.select("doc_id", "n", "same"), groups, ["same"], "doc_id")

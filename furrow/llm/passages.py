@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.llm.common import documents, saved, spread_join, stored, texts
-from furrow.llm.shingles import minhashes, similar_components, word_runs
+from furrow.llm.shingles import id_filter, minhashes, passes, similar_components, word_runs
 from furrow.llm.words import Words, slices, text_words
 
 SHINGLE_WORDS, PERCENT = 5, 80
@@ -148,8 +148,6 @@ def runs(found: Words) -> Runs:
 
 
 KEYS = [f"key{band}" for band in range(BANDS)]
-# Bits of the filter that tells which paragraphs are worth reading in full: 8 MB at any input.
-FILTER_BITS = 1 << 26
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -178,28 +176,13 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(key, ", ".join(f"{name} long" for name in ("id", "doc_id", "n", *KEYS)))
 
 
-def _id_filter(ids: DataFrame) -> np.ndarray:
-    """A bit for each id's remainder, in bytes: a filter that lets every one of ``ids`` pass."""
-    place = F.pmod("id", F.lit(FILTER_BITS)) + 1
-    parts = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    found = np.zeros((FILTER_BITS >> 15, 1 << 12), np.uint8)
-    for row in parts.collect():
-        found[row.part - 1] = np.frombuffer(row.bits, np.uint8)
-    return found.ravel()
-
-
-def _passes(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    place = ids % FILTER_BITS
-    return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
-
-
 def _members(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """(id, members): the shingle sets of the paragraphs in ``ids``.
 
     Tasks leave out nearly all other paragraphs by themselves, so neither texts nor their sets
     are shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_id_filter(ids))
+    shared = docs.sparkSession.sparkContext.broadcast(id_filter(ids))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
@@ -207,7 +190,7 @@ def _members(docs: DataFrame, ids: DataFrame) -> DataFrame:
             if len(found.id):
                 offsets = pa.array(np.append(found.starts, len(found.members)), pa.int32())
                 sets = pa.ListArray.from_arrays(offsets, pa.array(found.members.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([pa.array(found.id), sets], names=["id", "members"]).filter(pa.array(_passes(shared.value, found.id)))
+                yield pa.RecordBatch.from_arrays([pa.array(found.id), sets], names=["id", "members"]).filter(pa.array(passes(shared.value, found.id)))
 
     return docs.mapInArrow(read, "id long, members array<long>").join(ids, "id", "left_semi").dropDuplicates(["id"])
 
@@ -216,13 +199,13 @@ def _placed(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """(doc_id, first_word, words, id) for the paragraphs and runs of each document that are in
     ``ids``, and for a few others."""
     names = ("first_word", "words", "id")
-    shared = docs.sparkSession.sparkContext.broadcast(_id_filter(ids))
+    shared = docs.sparkSession.sparkContext.broadcast(id_filter(ids))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
             words = text_words(batch.column("text"))
             for found in (paragraphs(words), runs(words)):
-                wanted = _passes(shared.value, found.id)
+                wanted = passes(shared.value, found.id)
                 if wanted.any():
                     columns = [pa.array(getattr(found, name)[wanted], pa.int64()) for name in names]
                     yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(found.text[wanted])), *columns], names=["doc_id", *names])

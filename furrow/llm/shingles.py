@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from furrow.llm.common import components, saved, stored
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Bits of the filter that tells which sets are worth reading in full: 8 MB at any input.
+FILTER_BITS = 1 << 26
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -47,6 +49,22 @@ def minhashes(values: np.ndarray, starts: np.ndarray, functions: int) -> np.ndar
     return out
 
 
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """A bit for each id's remainder, in bytes: a filter that lets every one of ``ids`` pass."""
+    place = F.pmod("id", F.lit(FILTER_BITS)) + 1
+    parts = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    found = np.zeros((FILTER_BITS >> 15, 1 << 12), np.uint8)
+    for row in parts.collect():
+        found[row.part - 1] = np.frombuffer(row.bits, np.uint8)
+    return found.ravel()
+
+
+def passes(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which of ``ids`` the filter lets pass: all that it was made of and a few others."""
+    place = ids % FILTER_BITS
+    return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+
 def _similar(common: Column, n: Column, m: Column, percent: int) -> Column:
     """Whether sets of n and m members with so many in common have that Jaccard similarity."""
     return 100 * common >= percent * (n + m - common)

@@ -8,7 +8,7 @@ from itertools import combinations
 from documents import prose, table
 from pyspark.sql import functions as F
 
-from furrow.llm import shingles
+from furrow.llm import near_dedup, shingles
 from furrow.llm.common import components, keep_documents
 from furrow.llm.exact_dedup import exact_groups
 from furrow.llm.near_dedup import near_groups
@@ -131,6 +131,24 @@ def test_a_least_set_unlike_the_others_makes_few_candidates(spark, monkeypatch):
     assert compared[0] == len(sets) - 1 and compared[1] < len(sets)
 
 
+def test_full_sets_are_read_before_documents_are_shuffled(spark, monkeypatch, capsys):
+    search = near_dedup.similar_components
+
+    def explained(keyed, members, percent):
+        def shown(ids):
+            found = members(ids)
+            found.explain()
+            return found
+
+        return search(keyed, shown, percent)
+
+    monkeypatch.setattr(near_dedup, "similar_components", explained)
+    docs = {1: prose(1, 60), 2: prose(1, 60) + " more", 3: prose(2, 60)}
+    assert {r.doc_id: r.component_id for r in near_groups(table(spark, docs), 2).collect()} == {1: 1, 2: 1, 3: 3}
+    plan = capsys.readouterr().out
+    assert 0 < plan.index("LeftSemi") < plan.index("MapInArrow")
+
+
 def test_shared_passages_leave_other_documents_alone(spark):
     passage = prose(1000, 55)
     docs = {i: f"{prose(i, 40)} {passage} {prose(100 + i, 30)}" if i % 3 == 0 else prose(i, 90) for i in range(12)}
